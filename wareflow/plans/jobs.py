@@ -21,7 +21,7 @@ from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wareflow.model import (
@@ -41,7 +41,7 @@ from wareflow.operators.merge import upsert
 from wareflow.operators.quality import RULE_REPORT_SCHEMA, run_rules
 from wareflow.plans import star
 from wareflow.sources import fs
-from wareflow.sources.landing import LandedBatch, preview, read_landing, write_landing
+from wareflow.sources.landing import LandedBatch, preview, read_landing, write_exact, write_landing
 from wareflow.sources.tables import table_path
 from wareflow.sources.warehouse import Warehouse
 
@@ -229,13 +229,8 @@ def land_staged_batches(spark: SparkSession, wh: Warehouse, batches: Mapping[str
     info = {}
     for table, batch in batches.items():
         spec = RAW_TABLES[table]
-        obs = Observation(f"land_{table}")
-        metrics = [F.count(F.lit(1)).alias("rows")]
-        if spec.cursor:
-            metrics.append(F.max(spec.cursor).alias("max_cursor"))
-        batch.select(*spec.columns).observe(obs, *metrics).write.mode("errorifexists").parquet(f"{run}/{table}")
-        got = obs.get
-        info[table] = {"rows": int(got.get("rows", 0) or 0), "max_cursor": mark_text(got.get("max_cursor"))}
+        landed = write_exact(batch.select(*spec.columns), f"{run}/{table}", spec.cursor)
+        info[table] = {"rows": landed.rows, "max_cursor": mark_text(landed.max_cursor)}
     fs.touch(spark, f"{run}/_LANDED", json.dumps(info))
     log.info("refresh %s: landed %s", run_id, info)
     return run_id

@@ -24,6 +24,7 @@ from wareflow.plans.jobs import (
     load_raw_table,
     open_warehouse,
 )
+from wareflow.queries.cleaning import CLEANED_STAGED_CUSTOMERS_SQL
 from wareflow.queries.inputs import table
 from wareflow.session import work_dir
 from wareflow.sources.warehouse import Warehouse
@@ -265,3 +266,64 @@ def merge_fact_sales(spark: SparkSession, folder: str) -> DataFrame:
                     on_duplicate="unique", unique_target=True)
     wh.write(PROCESSED_ZONE, "fact_sales", merged)
     return wh.read(PROCESSED_ZONE, "fact_sales")
+
+
+# The customer dimension from raw customers, upserted with cleaned staged customers.
+DIM_CUSTOMERS_AFTER_MERGE_SQL = """
+WITH d AS (""" + CLEANED_STAGED_CUSTOMERS_SQL.replace("FROM staged_customers", "FROM customers") + """),
+     s AS (""" + CLEANED_STAGED_CUSTOMERS_SQL + """)
+SELECT * FROM s
+UNION ALL
+SELECT * FROM d WHERE customerNumber NOT IN (SELECT customerNumber FROM s)
+"""
+
+# The product dimension built from raw products, upserted with the one built from
+# staged products.
+DIM_PRODUCTS_AFTER_MERGE_SQL = """
+WITH p AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY productCode ORDER BY
+      productName ASC NULLS LAST, productLine ASC NULLS LAST, productScale ASC NULLS LAST,
+      productVendor ASC NULLS LAST, productDescription ASC NULLS LAST,
+      quantityInStock ASC NULLS LAST, buyPrice ASC NULLS LAST, MSRP ASC NULLS LAST) AS rn
+    FROM products WHERE productCode IS NOT NULL) t WHERE rn = 1),
+sp AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY productCode ORDER BY
+      productName ASC NULLS LAST, productLine ASC NULLS LAST, productScale ASC NULLS LAST,
+      productVendor ASC NULLS LAST, productDescription ASC NULLS LAST,
+      quantityInStock ASC NULLS LAST, buyPrice ASC NULLS LAST, MSRP ASC NULLS LAST) AS rn
+    FROM staged_products WHERE productCode IS NOT NULL) t WHERE rn = 1),
+pl AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY productLine ORDER BY textDescription ASC NULLS LAST) AS rn
+    FROM product_lines WHERE productLine IS NOT NULL) t WHERE rn = 1),
+d AS (SELECT p.productCode, p.productName, p.productLine, p.productScale, p.productVendor, p.productDescription,
+             p.quantityInStock, p.buyPrice, p.MSRP, pl.textDescription AS textDescriptionProductLine
+      FROM p LEFT JOIN pl ON p.productLine = pl.productLine),
+s AS (SELECT sp.productCode, sp.productName, sp.productLine, sp.productScale, sp.productVendor,
+             sp.productDescription, sp.quantityInStock, sp.buyPrice, sp.MSRP,
+             pl.textDescription AS textDescriptionProductLine
+      FROM sp LEFT JOIN pl ON sp.productLine = pl.productLine)
+SELECT * FROM s
+UNION ALL
+SELECT * FROM d WHERE productCode NOT IN (SELECT productCode FROM s)
+"""
+
+
+def fact_sales_over(orders: str, lines: str) -> str:
+    """Reference SQL of the sales fact over the named order and order-line relations."""
+    from wareflow.queries.warehouse import FACT_SALES_SQL
+    return (FACT_SALES_SQL.replace("FROM order_headers WHERE", f"FROM {orders} WHERE")
+            .replace("FROM order_lines WHERE", f"FROM {lines} WHERE"))
+
+
+# The sales fact rebuilt after loading the staged order batches, upserted into the
+# fact built before the load.
+FACT_SALES_AFTER_MERGE_SQL = """
+WITH merged_orders AS (""" + RAW_ORDERS_AFTER_LOAD_SQL + """),
+merged_lines AS (""" + RAW_ORDER_LINES_AFTER_LOAD_SQL + """),
+before AS (""" + fact_sales_over("order_headers", "order_lines") + """),
+after AS (""" + fact_sales_over("merged_orders", "merged_lines") + """)
+SELECT * FROM after
+UNION ALL
+SELECT * FROM before b WHERE NOT EXISTS (
+  SELECT 1 FROM after a WHERE a.orderNumber = b.orderNumber AND a.productCode = b.productCode)
+"""

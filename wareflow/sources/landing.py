@@ -71,6 +71,21 @@ def write_landing(df: DataFrame, path: str, cursor: str | None = None) -> Landed
     return LandedBatch(path=path, rows=int(got.get("rows", 0) or 0), max_cursor=got.get("max_cursor"))
 
 
+def write_exact(df: DataFrame, path: str, cursor: str | None = None) -> LandedBatch:
+    """Land ``df`` losslessly as typed Parquet under the new folder ``path``.
+
+    Used for batches that are already typed (staging tables, backfill runs) where
+    the CSV dialect's text rules would change values.  Count and greatest cursor
+    value are observed during the write."""
+    obs = Observation("landing_exact")
+    metrics = [F.count(F.lit(1)).alias("rows")]
+    if cursor is not None:
+        metrics.append(F.max(F.col(cursor)).alias("max_cursor"))
+    df.observe(obs, *metrics).write.mode("errorifexists").parquet(path)
+    got = obs.get
+    return LandedBatch(path=path, rows=int(got.get("rows", 0) or 0), max_cursor=got.get("max_cursor"))
+
+
 def _text_schema(schema: T.StructType) -> T.StructType:
     """The schema a landing file is read with: binary columns arrive as hex text."""
     return T.StructType([
@@ -175,9 +190,9 @@ def read_landing_quarantine(
             problems.append(F.when(bad, F.lit(f"{f.name} is not an integer")))
             typed.append(c.try_cast(f.dataType).alias(f.name))
         elif isinstance(f.dataType, T.DateType):
-            bad = c.isNotNull() & (~c.rlike(DATE_TEXT) | F.try_to_date(c, F.lit("yyyy-MM-dd")).isNull())
+            bad = c.isNotNull() & (~c.rlike(DATE_TEXT) | F.try_to_date(c, "yyyy-MM-dd").isNull())
             problems.append(F.when(bad, F.lit(f"{f.name} is not a YYYY-MM-DD date")))
-            typed.append(F.try_to_date(c, F.lit("yyyy-MM-dd")).alias(f.name))
+            typed.append(F.try_to_date(c, "yyyy-MM-dd").alias(f.name))
         elif isinstance(f.dataType, T.DecimalType):
             bad = c.isNotNull() & c.try_cast(f.dataType).isNull()
             problems.append(F.when(bad, F.lit(f"{f.name} is not a {f.dataType.simpleString()}")))
