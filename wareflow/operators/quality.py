@@ -140,17 +140,18 @@ def _unpivot(df: DataFrame, labels: Sequence[tuple[str, Column]], label: str, va
     return agg.select(F.explode(arr).alias("r")).select("r.*")
 
 
-# The three range rules on products, as labelled in reports.
+# The three range rules on products: report label and predicate.
 PRODUCT_RANGE_RULES = [
-    ("quantityInStock < 0", F.col("quantityInStock") < 0),
-    ("buyPrice <= 0", F.col("buyPrice") <= 0),
-    ("MSRP <= 0", F.col("MSRP") <= 0),
+    ("quantityInStock < 0", "quantityInStock < 0"),
+    ("buyPrice <= 0", "buyPrice <= 0"),
+    ("MSRP <= 0", "MSRP <= 0"),
 ]
 
 
-def range_violations(df: DataFrame, rules: Sequence[tuple[str, Column]] = PRODUCT_RANGE_RULES) -> DataFrame:
+def range_violations(df: DataFrame, rules: Sequence[tuple[str, str | Column]] = PRODUCT_RANGE_RULES) -> DataFrame:
     """Rows where each predicate is true (null is never a violation), in one scan."""
-    return _unpivot(df, [(n, F.count_if(p).cast("bigint")) for n, p in rules], "rule", "violations")
+    preds = [(n, F.expr(p) if isinstance(p, str) else p) for n, p in rules]
+    return _unpivot(df, [(n, F.count_if(p).cast("bigint")) for n, p in preds], "rule", "violations")
 
 
 def text_length_violations(tables: Mapping[str, tuple[DataFrame, Mapping[str, int]]]) -> DataFrame:
