@@ -83,7 +83,7 @@ class Warehouse:
     def _repoint_catalog(self, zone: str, table: str, path: str) -> None:
         if not self.spark.catalog.databaseExists(zone):
             return
-        if not self.spark.catalog.tableExists(table, zone):
+        if not self.spark.catalog.tableExists(f"{zone}.{table}"):
             return
         self.spark.sql(f"ALTER TABLE `{zone}`.`{table}` SET LOCATION '{fs.qualify(self.spark, path)}'")
         self.spark.catalog.refreshTable(f"`{zone}`.`{table}`")
@@ -92,7 +92,7 @@ class Warehouse:
         """Create the zone (a catalog database) and an empty typed table in it, if
         absent.  Returns True when the table was created, False when it existed."""
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{zone}` LOCATION '{fs.qualify(self.spark, self.root + '/' + zone)}'")
-        if self.spark.catalog.tableExists(table, zone):
+        if self.spark.catalog.tableExists(f"{zone}.{table}"):
             return False
         path = self.current_path(zone, table)
         if path is None:
