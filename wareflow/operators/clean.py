@@ -57,7 +57,10 @@ def dedup(df: DataFrame, keys: Sequence[str], order: Sequence[str] = ()) -> Data
 def clean(df: DataFrame, spec: TableSpec) -> DataFrame:
     """The cleaned relation of a raw table: null keys dropped, one row per key, the
     table's processed columns in order.  Values are never trimmed, recased or filled."""
-    out = dedup(drop_null_keys(df, spec.keys), spec.keys, spec.clean_order)
+    # Only output and ranking columns are read: rows equal in all of them give the same
+    # output row, so nothing else is needed to break ties.
+    needed = list(dict.fromkeys([*spec.keys, *spec.clean_order, *spec.clean_columns]))
+    out = dedup(drop_null_keys(df.select(*needed), spec.keys), spec.keys, spec.clean_order)
     return out.select(*spec.clean_columns)
 
 

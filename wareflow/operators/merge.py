@@ -11,11 +11,13 @@ Semantics:
 * source rows with a null key part, and source rows whose key is absent from the
   target, are appended whole.  Nothing is ever deleted.
 
-Plan: the source is cut to one row per key (or checked for repeats); updated target
-rows come from a left join on the key, which adaptive execution can turn into a
-broadcast join when the batch is small or split when a target key is skewed; new
-rows come from an anti join against the *distinct* target keys, which are reduced
-map-side first so a key held by many target rows never reaches one task whole.  When
+Plan: the source is cut to one row per key (or checked for repeats).  Updated target
+rows come from a left join of the target with the cut source; when the batch is small
+Spark broadcasts it and the target is rewritten without being shuffled, otherwise
+adaptive execution splits partitions of a skewed target key.  New rows are the
+source keys that no target row holds: the target's keys are semi-joined to the cut
+source and reduced to distinct keys map-side, so a key held by many target rows never
+reaches one task whole and the target's key set is never aggregated in full.  When
 both sides hold one row per key (processed tables) a single full outer join does it.
 """
 
@@ -113,8 +115,10 @@ def upsert(
         else F.col(c)
         for c in columns
     ])
-    target_keys = keyed_target.select(*keys).distinct()
-    inserted = keyed_source.join(target_keys, keys, "left_anti").select(*columns)
+    # Batch keys that some target row holds: the target's keys are probed against the
+    # (deduplicated, usually small) batch, so only batch-sized data is aggregated.
+    matched_keys = keyed_target.select(*keys).join(keyed_source.select(*keys), keys, "left_semi").distinct()
+    inserted = keyed_source.join(matched_keys, keys, "left_anti").select(*columns)
     return (updated.unionByName(null_key_target)
             .unionByName(inserted)
             .unionByName(null_key_source))

@@ -28,6 +28,7 @@ def local_session(cores: int = 8, app: str = "wareflow") -> SparkSession:
     """A local session for development and tests (no UI)."""
     builder = (SparkSession.builder.master(f"local[{cores}]").appName(app)
                .config("spark.ui.enabled", "false")
+               .config("spark.ui.showConsoleProgress", "false")
                .config("spark.sql.shuffle.partitions", str(cores)))
     for k, v in RECOMMENDED_CONF.items():
         builder = builder.config(k, v)
