@@ -123,3 +123,21 @@ def test_zone_tables_listing(spark, small, duck):
     assert rows(warehouse.create_zone_tables(spark, small)) == rows(listing)
     assert spark.catalog.tableExists("processed_zone.fact_sales")
     assert spark.table("processed_zone.fact_sales").count() == 0
+
+
+def test_rejected_landing_records(spark, small, duck):
+    rejected = landing.landing_rejects(spark, small)
+    assert rejected.count() == duck.execute(landing.ORDERS_REJECTED_COUNT_SQL).fetchone()[0]
+    assert rejected.where("reason = '' OR line_no < 2").count() == 0
+
+
+def test_refresh_quality_report_covers_every_rule_with_sql(spark, small, duck):
+    report = {r["rule_id"]: r for r in warehouse.refresh_quality_report(spark, small).collect()}
+    with_sql = {r[0] for r in duck.execute("SELECT rule_id FROM quality_rules WHERE sql IS NOT NULL").fetchall()}
+    assert set(report) == with_sql
+    broken = duck.execute("SELECT rule_id FROM quality_rules WHERE sql LIKE '%discountRate%' "
+                          "OR sql NOT LIKE 'SELECT COUNT(*)%'").fetchall()
+    for (rule_id,) in broken:
+        assert report[rule_id]["failed"] and report[rule_id]["issue_count"] is None
+    after = [r for r in report.values() if r["stage"] == "after" and not r["failed"]]
+    assert after and all(r["issue_count"] == 0 for r in after if "repeated" in r["rule"])

@@ -56,6 +56,13 @@ WHERE orderNumber IS NOT NULL AND orderDate IS NOT NULL AND requiredDate IS NOT
 """
 
 
+# Staged orders a quarantining read rejects: null numbers and empty statuses.
+ORDERS_REJECTED_COUNT_SQL = """
+SELECT count(*) AS rejected FROM staged_orders
+WHERE orderNumber IS NULL OR coalesce(status, '') = ''
+"""
+
+
 def landing_write_csv(spark: SparkSession, folder: str) -> DataFrame:
     """All orders landed as CSV; returns the data lines of the landed files."""
     path = work_dir(spark, "landing-orders")
@@ -83,6 +90,18 @@ def landing_read_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     return accepted
 
 
+def landing_rejects(spark: SparkSession, folder: str) -> DataFrame:
+    """The staged-order records a quarantining read sets aside, with file, line number
+    and reason."""
+    base = work_dir(spark, "landing-rejects")
+    write_landing(table(spark, folder, "staged_orders"), f"{base}/landing")
+    _, rejected = read_landing_quarantine(
+        spark, f"{base}/landing", ORDER_HEADERS.schema,
+        required=("orderNumber", "orderDate", "requiredDate", "status", "customerNumber"),
+        quarantine_path=f"{base}/quarantine")
+    return rejected
+
+
 def landing_preview_of(spark: SparkSession, landed_path: str) -> DataFrame:
     """The first five lines (header and four records) of a landed file."""
     return preview(spark, landed_path, 5)
