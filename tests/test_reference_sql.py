@@ -63,6 +63,7 @@ CASES = [
     (warehouse.refresh_warehouse, warehouse.REFRESHED_FACT_SALES_SQL),
     (warehouse.refresh_after_failure, warehouse.REFRESHED_FACT_SALES_SQL),
     (warehouse.refresh_rerun_unchanged, warehouse.REFRESHED_FACT_SALES_SQL),
+    (warehouse.load_warehouse_from_source, warehouse.INITIAL_LOAD_FACT_SALES_SQL),
     (streams.stream_load_raw_orders, merges.RAW_ORDERS_AFTER_LOAD_SQL),
     (streams.stream_extract_past_mark, streams.ORDERS_STREAMED_PAST_MARK_SQL),
     (streams.stream_fact_sales, warehouse.FACT_SALES_SQL),

@@ -69,3 +69,18 @@ def test_empty_incremental_extract_keeps_the_mark(spark, small):
     assert again.landing.rows == 0 and again.new_mark is None
     _, mark = watermarks.lookup(wh.read(CONTROL_ZONE, "load_marks"), "order_headers")
     assert mark.isoformat() == first.new_mark
+
+
+def test_staging_is_emptied_only_for_runs_landed_by_the_same_call(spark, small):
+    from wareflow.sources import fs
+    wh = open_warehouse(spark, work_dir(spark, "purge"), small)
+    first = refresh_warehouse(spark, wh, batches(spark, small), resume=False)
+    run = f"{wh.root}/landing/{first.run_id}"
+    assert [n for n in fs.list_names(spark, run) if not n.startswith("_")] == []
+    assert fs.exists(spark, f"{run}/_LOADED")
+
+    other = open_warehouse(spark, work_dir(spark, "kept"), small)
+    landed = land_staged_batches(spark, other, batches(spark, small))
+    refresh_warehouse(spark, other, batches(spark, small), resume=True)
+    kept = [n for n in fs.list_names(spark, f"{other.root}/landing/{landed}") if not n.startswith("_")]
+    assert sorted(kept) == sorted(STAGED_BATCHES)

@@ -45,8 +45,10 @@ def source_conflicts(target: DataFrame, source: DataFrame, keys: Sequence[str])
     repeated = (source.where(all_present(keys)).groupBy(*keys)
                 .agg(F.count(F.lit(1)).alias("source_rows"))
                 .where(F.col("source_rows") > 1))
-    target_keys = target.where(all_present(keys)).select(*keys).distinct()
-    return repeated.join(target_keys, keys, "left_semi")
+    # Probe the target's keys against the (small) repeated batch keys, so the target's
+    # key set is never aggregated in full.
+    held = target.where(all_present(keys)).select(*keys).join(repeated.select(*keys), keys, "left_semi").distinct()
+    return repeated.join(held, keys, "left_semi")
 
 
 def _prefixed(c: str) -> str:

@@ -107,9 +107,11 @@ def extract_to_landing(
     source: Mapping[str, DataFrame],
     load_type: str = "incremental",
     run_id: str | None = None,
+    store_mark: bool = True,
 ) -> Extract:
     """Extract ``table`` (full or past its mark), land it as CSV in a new run folder
-    and, after a non-empty incremental landing, store the new mark.
+    and, after a non-empty incremental landing, store the new mark (unless
+    ``store_mark`` is False, for callers that store it once the batch is loaded).
 
     The new mark is the greatest cursor value among the rows actually landed,
     observed during the landing write (no second scan of a source that may change)."""
@@ -120,7 +122,8 @@ def extract_to_landing(
     new_mark = None
     if load_type == "incremental" and landed.rows > 0:
         new_mark = mark_text(landed.max_cursor)
-        wh.write(CONTROL_ZONE, "load_marks", watermarks.advance(control, {table: new_mark}))
+        if store_mark:
+            wh.write(CONTROL_ZONE, "load_marks", watermarks.advance(control, {table: new_mark}))
     log.info("extract %s (%s): %d row(s) to %s, mark %s -> %s",
              table, load_type, landed.rows, landed.path, mark, new_mark)
     return Extract(table, landed, cursor, mark, new_mark)
@@ -140,7 +143,8 @@ def load_raw_table(spark: SparkSession, wh: Warehouse, table: str, landing_path:
     spec = RAW_TABLES[table]
     batch = read_landing(spark, landing_path, spec.schema)
     preview(spark, landing_path)
-    merged = merge_into_raw(wh.read(RAW_ZONE, table), batch, spec)
+    target = wh.read(RAW_ZONE, table) if wh.exists(RAW_ZONE, table) else spark.createDataFrame([], spec.schema)
+    merged = merge_into_raw(target, batch, spec)
     wh.write(RAW_ZONE, table, merged)
     return wh.read(RAW_ZONE, table)
 
@@ -226,11 +230,14 @@ def land_staged_batches(spark: SparkSession, wh: Warehouse, batches: Mapping[str
     folder is what a resumed refresh loads from."""
     run_id = run_id or new_run_id()
     run = f"{wh.root}/landing/{run_id}"
-    info = {}
-    for table, batch in batches.items():
+
+    def land(table: str) -> tuple[str, dict]:
         spec = RAW_TABLES[table]
-        landed = write_exact(batch.select(*spec.columns), f"{run}/{table}", spec.cursor)
-        info[table] = {"rows": landed.rows, "max_cursor": mark_text(landed.max_cursor)}
+        landed = write_exact(batches[table].select(*spec.columns), f"{run}/{table}", spec.cursor)
+        return table, {"rows": landed.rows, "max_cursor": mark_text(landed.max_cursor)}
+
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        info = dict(pool.map(land, list(batches)))
     fs.touch(spark, f"{run}/_LANDED", json.dumps(info))
     log.info("refresh %s: landed %s", run_id, info)
     return run_id
@@ -273,6 +280,47 @@ def load_landed_run(spark: SparkSession, wh: Warehouse, run_id: str) -> None:
     fs.touch(spark, f"{run}/_LOADED", json.dumps(new_marks))
 
 
+def purge_staging(spark: SparkSession, wh: Warehouse, run_id: str) -> None:
+    """Empty the staging area of a fully loaded run: delete the batch folders this
+    process landed for it, keeping the run's marker files as its record.  Only call
+    this for a run landed by the same process."""
+    run = f"{wh.root}/landing/{run_id}"
+    if not fs.exists(spark, f"{run}/_LOADED"):
+        raise RuntimeError(f"run {run_id} is not loaded; its staging area stays")
+    for name in fs.list_names(spark, run):
+        if not name.startswith("_"):
+            fs.delete(spark, f"{run}/{name}")
+
+
+def load_from_source(spark: SparkSession, wh: Warehouse, source: Mapping[str, DataFrame]) -> RefreshResult:
+    """The data flow from source tables: extract each raw table (past its mark when
+    it has a cursor, in full otherwise) to CSV landing in one run folder, load each
+    landed batch into the raw zone, store the new marks once the raw tables are
+    committed, then build the processed zone.
+
+    ``source`` maps raw table names (and ``order_headers`` for the order-lines child
+    extract) to the source DataFrames."""
+    control = wh.read(CONTROL_ZONE, "load_marks")
+    incremental = {r["table_name"] for r in control.where(F.col("load_column").isNotNull()).collect()}
+    run_id = new_run_id()
+
+    def extract_and_load(table: str) -> Extract:
+        load_type = "incremental" if table in incremental else "full"
+        ex = extract_to_landing(spark, wh, table, source, load_type, run_id=run_id, store_mark=False)
+        load_raw_table(spark, wh, table, ex.landing.path)
+        return ex
+
+    with ThreadPoolExecutor(max_workers=len(RAW_TABLES)) as pool:
+        extracts = list(pool.map(extract_and_load, list(RAW_TABLES)))
+    new_marks = {ex.table: ex.new_mark for ex in extracts if ex.new_mark is not None}
+    if new_marks:
+        wh.write(CONTROL_ZONE, "load_marks", watermarks.advance(wh.read(CONTROL_ZONE, "load_marks"), new_marks))
+    fs.touch(spark, f"{wh.root}/landing/{run_id}/_LOADED", json.dumps(new_marks))
+    result = build_processed_zone(spark, wh)
+    result.run_id = run_id
+    return result
+
+
 def build_processed_zone(spark: SparkSession, wh: Warehouse) -> RefreshResult:
     """Build both dimensions (concurrently: they share nothing) and then the fact."""
     rules = rule_set(wh)
@@ -293,11 +341,14 @@ def refresh_warehouse(spark: SparkSession, wh: Warehouse, batches: Mapping[str,
     With ``resume`` a run that was landed but not loaded is finished first from its
     landed batches instead of landing the batches again."""
     run_id = pending_run(spark, wh) if resume else None
-    if run_id is None:
+    landed_here = run_id is None
+    if landed_here:
         run_id = land_staged_batches(spark, wh, batches)
     else:
         log.info("refresh: resuming landed run %s", run_id)
     load_landed_run(spark, wh, run_id)
+    if landed_here:
+        purge_staging(spark, wh, run_id)
     result = build_processed_zone(spark, wh)
     result.run_id = run_id
     return result

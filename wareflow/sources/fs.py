@@ -63,3 +63,9 @@ def qualify(spark: SparkSession, path: str) -> str:
     """Fully qualified form of ``path`` (scheme and authority included)."""
     p, fs = _path(spark, path)
     return str(fs.makeQualified(p).toString())
+
+
+def delete(spark: SparkSession, path: str) -> None:
+    """Delete ``path`` recursively.  Callers pass only paths they created themselves."""
+    p, fs = _path(spark, path)
+    fs.delete(p, True)
