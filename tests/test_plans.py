@@ -23,3 +23,14 @@ def test_fact_plan_has_no_python_evaluation(spark, small):
     text = plan(warehouse.build_fact_sales(spark, small))
     for python_node in ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas"):
         assert python_node not in text
+
+
+def test_small_batch_merge_does_not_shuffle_the_target(spark, small):
+    from wareflow.model import ORDER_LINES
+    from wareflow.plans.jobs import merge_into_raw
+    from wareflow.queries.inputs import table
+    df = merge_into_raw(table(spark, small, "order_lines"), table(spark, small, "staged_order_lines"), ORDER_LINES)
+    text = df._jdf.queryExecution().sparkPlan().toString()
+    assert "BroadcastHashJoin" in text and "LeftSemi" in text
+    # The only shuffles are of the batch (its deduplication) and of matched batch keys.
+    assert "SortMergeJoin" not in text

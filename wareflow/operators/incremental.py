@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -71,19 +71,14 @@ def cursor_rank(df: DataFrame, cursor: str, rank_column: str = "cursor_rank",
     counted size allows it, and shuffled otherwise (hot dates are then split by
     adaptive execution)."""
     values = df.select(cursor).where(F.col(cursor).isNotNull()).distinct()
-    ranked = values.select(cursor, F.row_number().over(
-        _desc_window(cursor)).cast(T.IntegerType()).alias(rank_column))
+    newest_first = Window.orderBy(F.col(cursor).desc())
+    ranked = values.select(cursor, F.row_number().over(newest_first).cast(T.IntegerType()).alias(rank_column))
     n_values = values.count()
     if n_values <= broadcast_limit:
         ranked = F.broadcast(ranked)
     return df.join(ranked, cursor, "left").select(*df.columns, rank_column)
 
 
-def _desc_window(cursor: str):
-    from pyspark.sql import Window
-    return Window.orderBy(F.col(cursor).desc())
-
-
 def newest_value(df: DataFrame, cursor: str):
     """The greatest non-null ``cursor`` value of ``df`` (None when there is none)."""
     return df.agg(F.max(F.col(cursor)).alias("m")).collect()[0]["m"]
