@@ -23,6 +23,7 @@ from wareflow.plans.jobs import (
     load_landed_run,
     load_raw_table,
     open_warehouse,
+    purge_staging,
 )
 from wareflow.queries.cleaning import CLEANED_STAGED_CUSTOMERS_SQL
 from wareflow.queries.inputs import table
@@ -195,6 +196,7 @@ def _load_staged(spark: SparkSession, folder: str, raw_table: str) -> DataFrame:
     batch = table(spark, folder, STAGED_BATCHES[raw_table])
     run_id = land_staged_batches(spark, wh, {raw_table: batch})
     load_landed_run(spark, wh, run_id)
+    purge_staging(spark, wh, run_id)
     return wh.read(RAW_ZONE, raw_table)
 
 

@@ -202,11 +202,15 @@ def read_landing_quarantine(
         if f.name in required:
             problems.append(F.when(c.isNull(), F.lit(f"{f.name} is empty")))
     checked = parsed.withColumn("reason", F.concat_ws("; ", *problems))
-    rejected = (checked.where(F.col("reason") != "")
+    # Both counts are observed while the rejected records are written: one pass.
+    counts = Observation("quarantine")
+    observed = checked.observe(counts, F.count_if(F.col("reason") == "").alias("accepted"),
+                               F.count_if(F.col("reason") != "").alias("rejected"))
+    rejected = (observed.where(F.col("reason") != "")
                 .select("line", "file", F.col("line_no").cast("bigint").alias("line_no"), "reason"))
     rejected.write.mode("errorifexists").parquet(quarantine_path)
-    rejected_back = spark.read.parquet(quarantine_path)
+    got = counts.get
+    log.info("landing %s: %s record(s) accepted, %s rejected to %s", path, got.get("accepted"),
+             got.get("rejected"), quarantine_path)
     accepted = checked.where(F.col("reason") == "").select(*typed)
-    n_bad = rejected_back.count()
-    log.info("landing %s: %d record(s) rejected to %s", path, n_bad, quarantine_path)
-    return accepted, rejected_back
+    return accepted, spark.read.parquet(quarantine_path)
