@@ -84,3 +84,38 @@ def test_staging_is_emptied_only_for_runs_landed_by_the_same_call(spark, small):
     refresh_warehouse(spark, other, batches(spark, small), resume=True)
     kept = [n for n in fs.list_names(spark, f"{other.root}/landing/{landed}") if not n.startswith("_")]
     assert sorted(kept) == sorted(STAGED_BATCHES)
+
+
+def test_incremental_build_equals_full_build(spark, small):
+    from pyspark.sql import functions as F
+    from wareflow.plans import star
+    wh = open_warehouse(spark, work_dir(spark, "incremental"), small)
+    full = batches(spark, small)
+    # A first refresh with part of each batch, then a second with all of it: the second
+    # rebuilds only what its batches touch.
+    part = {t: df.where(F.hash(*df.columns[:1]) % 3 == 0) for t, df in full.items()}
+    refresh_warehouse(spark, wh, part, resume=False)
+    second = refresh_warehouse(spark, wh, full, resume=False)
+    raw = {t: wh.read(RAW_ZONE, t) for t in ("order_headers", "order_lines", "customers", "products",
+                                             "product_lines")}
+    assert rows(second.fact_sales) == rows(star.fact_sales(raw["order_lines"], raw["order_headers"]))
+    assert rows(second.dim_customers) == rows(star.dim_customers(raw["customers"]))
+    assert rows(second.dim_products) == rows(star.dim_products(raw["products"], raw["product_lines"]))
+
+
+def test_changes_of_a_run_stopped_before_its_build_reach_the_next_build(spark, small):
+    from pyspark.sql import functions as F
+    from wareflow.plans import star
+    from wareflow.plans.jobs import load_landed_run, unbuilt_runs
+    wh = open_warehouse(spark, work_dir(spark, "unbuilt"), small)
+    full = batches(spark, small)
+    refresh_warehouse(spark, wh, {t: df.limit(0) for t, df in full.items()}, resume=False)
+    half = {t: df.where(F.hash(*df.columns[:1]) % 2 == 0) for t, df in full.items()}
+    other = {t: df.where(F.hash(*df.columns[:1]) % 2 != 0) for t, df in full.items()}
+    stopped = land_staged_batches(spark, wh, half)
+    load_landed_run(spark, wh, stopped)  # merged into raw, then the run stops before its build
+    assert unbuilt_runs(spark, wh) == [stopped]
+    result = refresh_warehouse(spark, wh, other, resume=False)
+    raw = {t: wh.read(RAW_ZONE, t) for t in ("order_headers", "order_lines")}
+    assert rows(result.fact_sales) == rows(star.fact_sales(raw["order_lines"], raw["order_headers"]))
+    assert unbuilt_runs(spark, wh) == []

@@ -189,22 +189,73 @@ def _report(spark: SparkSession, rules: DataFrame | None, views: Mapping[str, Da
     return run_rules(spark, rules, views)
 
 
+# What a change to a raw table can touch in each processed table: for every raw table
+# that feeds it, the column of that raw table that names the processed rows to rebuild
+# and the raw tables to narrow to those rows.
+AFFECTED_BY = {
+    "dim_customers": {"customers": "customerNumber"},
+    "dim_products": {"products": "productCode"},
+    "fact_sales": {"order_headers": "orderNumber", "order_lines": "orderNumber"},
+}
+
+
+def affected_inputs(name: str, inputs: Mapping[str, DataFrame],
+                    changed: Mapping[str, DataFrame]) -> dict[str, DataFrame] | None:
+    """The raw inputs of ``name`` narrowed to the rows a batch can have changed, or
+    None when only a full build is safe.
+
+    A processed row depends only on raw rows sharing its key (customer, product) or
+    its order number (fact).  A raw merge changes only rows whose key is in the batch
+    (null-key rows it appends are dropped by cleaning), so rebuilding the keys the
+    batch names and upserting them gives the same table as a full build.  A change to
+    a raw input without a key mapping here (product lines) needs a full build."""
+    touched = [t for t in BUILD_INPUTS[name] if t in changed]
+    if not touched:
+        return {}
+    if any(t not in AFFECTED_BY[name] for t in touched):
+        return None
+    column = next(iter(AFFECTED_BY[name].values()))
+    keys = None
+    for t in touched:
+        k = changed[t].select(AFFECTED_BY[name][t]).where(F.col(AFFECTED_BY[name][t]).isNotNull())
+        k = k.withColumnRenamed(AFFECTED_BY[name][t], column)
+        keys = k if keys is None else keys.unionByName(k)
+    keys = keys.distinct()
+    # Inputs keyed by the column are narrowed; lookups (product lines) stay whole.
+    return {t: df.join(keys, column, "left_semi") if column in df.columns else df for t, df in inputs.items()}
+
+
 def build_processed_table(spark: SparkSession, wh: Warehouse, name: str,
-                          rules: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+                          rules: DataFrame | None = None,
+                          changed: Mapping[str, DataFrame] | None = None) -> tuple[DataFrame, DataFrame]:
     """Build one processed table from the current raw zone and upsert it into the
     processed zone by key (into an empty table the first time).
 
-    The table's "before" rules run on its raw inputs and its "after" rules on the
+    With ``changed`` (the batches just merged into the raw zone, by raw table name)
+    and an existing processed table, only the rows those batches can affect are
+    rebuilt and upserted: the work then follows the batch, not the warehouse.  The
+    table's "before" rules run on its raw inputs and its "after" rules on the
     committed result; findings are reported, never raised.  Returns the committed
     table and the report."""
     spec = PROCESSED_TABLES[name]
     inputs = {t: wh.read(RAW_ZONE, t) for t in BUILD_INPUTS[name]}
     before = _report(spark, _rules_for(rules, inputs, "before"), inputs)
-    built = _builder(name)(inputs)
-    if wh.exists(PROCESSED_ZONE, name):
-        built = upsert(wh.read(PROCESSED_ZONE, name), built, spec.keys, spec.update_columns,
+    exists = wh.exists(PROCESSED_ZONE, name)
+    narrowed = affected_inputs(name, inputs, changed) if (exists and changed is not None) else None
+    if narrowed == {}:
+        log.info("%s: no input changed; kept as it is", name)
+        built = None
+    elif narrowed is not None:
+        log.info("%s: rebuilding the rows the batches touched", name)
+        built = upsert(wh.read(PROCESSED_ZONE, name), _builder(name)(narrowed), spec.keys, spec.update_columns,
+                       on_duplicate="unique")
+    elif exists:
+        built = upsert(wh.read(PROCESSED_ZONE, name), _builder(name)(inputs), spec.keys, spec.update_columns,
                        on_duplicate="unique", unique_target=True)
-    wh.write(PROCESSED_ZONE, name, built)
+    else:
+        built = _builder(name)(inputs)
+    if built is not None:
+        wh.write(PROCESSED_ZONE, name, built)
     result = wh.read(PROCESSED_ZONE, name)
     after = _report(spark, _rules_for(rules, [name], "after"), {name: result})
     return result, before.unionByName(after)
@@ -272,6 +323,8 @@ def load_landed_run(spark: SparkSession, wh: Warehouse, run_id: str) -> None:
 
     with ThreadPoolExecutor(max_workers=4) as pool:
         list(pool.map(merge_one, list(info)))
+    for table in info:
+        batch_keys(spark, run, table)
     control = wh.read(CONTROL_ZONE, "load_marks")
     incremental = {r["table_name"] for r in control.where(F.col("load_column").isNotNull()).collect()}
     new_marks = {t: i["max_cursor"] for t, i in info.items() if t in incremental and i["rows"] > 0}
@@ -280,6 +333,40 @@ def load_landed_run(spark: SparkSession, wh: Warehouse, run_id: str) -> None:
     fs.touch(spark, f"{run}/_LOADED", json.dumps(new_marks))
 
 
+def batch_keys(spark: SparkSession, run: str, table: str) -> DataFrame:
+    """The distinct keys of a landed batch, written once beside the run's markers so
+    they outlive the batch itself."""
+    spec = RAW_TABLES[table]
+    path = fs.write_once(spark, f"{run}/_KEYS_{table}", f"{run}/_keys/{table}",
+                         lambda p: spark.read.schema(spec.schema).parquet(f"{run}/{table}")
+                         .select(*spec.keys).distinct().write.parquet(p))
+    return spark.read.parquet(path)
+
+
+def unbuilt_runs(spark: SparkSession, wh: Warehouse) -> list[str]:
+    """Runs merged into the raw zone whose changes have not reached the processed zone."""
+    base = f"{wh.root}/landing"
+    return [r for r in fs.list_names(spark, base)
+            if fs.exists(spark, f"{base}/{r}/_LOADED") and not fs.exists(spark, f"{base}/{r}/_BUILT")]
+
+
+def changed_keys(spark: SparkSession, wh: Warehouse, runs: list[str]) -> dict[str, DataFrame] | None:
+    """Keys each raw table received in ``runs``, by raw table; None (rebuild in full)
+    when a run did not record its keys."""
+    out: dict[str, DataFrame] = {}
+    for run_id in runs:
+        run = f"{wh.root}/landing/{run_id}"
+        if not fs.exists(spark, f"{run}/_LANDED"):
+            return None
+        for table in json.loads(fs.read_text(spark, f"{run}/_LANDED")):
+            marker = f"{run}/_KEYS_{table}"
+            if not fs.exists(spark, marker):
+                return None
+            keys = spark.read.parquet(fs.read_text(spark, marker).strip())
+            out[table] = keys if table not in out else out[table].unionByName(keys)
+    return out
+
+
 def purge_staging(spark: SparkSession, wh: Warehouse, run_id: str) -> None:
     """Empty the staging area of a fully loaded run: delete the batch folders this
     process landed for it, keeping the run's marker files as its record.  Only call
@@ -317,18 +404,22 @@ def load_from_source(spark: SparkSession, wh: Warehouse, source: Mapping[str, Da
         wh.write(CONTROL_ZONE, "load_marks", watermarks.advance(wh.read(CONTROL_ZONE, "load_marks"), new_marks))
     fs.touch(spark, f"{wh.root}/landing/{run_id}/_LOADED", json.dumps(new_marks))
     result = build_processed_zone(spark, wh)
+    for done in unbuilt_runs(spark, wh):
+        fs.touch(spark, f"{wh.root}/landing/{done}/_BUILT")
     result.run_id = run_id
     return result
 
 
-def build_processed_zone(spark: SparkSession, wh: Warehouse) -> RefreshResult:
-    """Build both dimensions (concurrently: they share nothing) and then the fact."""
+def build_processed_zone(spark: SparkSession, wh: Warehouse,
+                         changed: Mapping[str, DataFrame] | None = None) -> RefreshResult:
+    """Build both dimensions (concurrently: they share nothing) and then the fact.
+    ``changed`` narrows rebuilds of existing tables to what the batches touched."""
     rules = rule_set(wh)
     with ThreadPoolExecutor(max_workers=2) as pool:
-        cust = pool.submit(build_processed_table, spark, wh, "dim_customers", rules)
-        prod = pool.submit(build_processed_table, spark, wh, "dim_products", rules)
+        cust = pool.submit(build_processed_table, spark, wh, "dim_customers", rules, changed)
+        prod = pool.submit(build_processed_table, spark, wh, "dim_products", rules, changed)
         (dim_c, rep_c), (dim_p, rep_p) = cust.result(), prod.result()
-    fact, rep_f = build_processed_table(spark, wh, "fact_sales", rules)
+    fact, rep_f = build_processed_table(spark, wh, "fact_sales", rules, changed)
     return RefreshResult("", fact, dim_c, dim_p, rep_c.unionByName(rep_p).unionByName(rep_f))
 
 
@@ -349,6 +440,9 @@ def refresh_warehouse(spark: SparkSession, wh: Warehouse, batches: Mapping[str,
     load_landed_run(spark, wh, run_id)
     if landed_here:
         purge_staging(spark, wh, run_id)
-    result = build_processed_zone(spark, wh)
+    pending = unbuilt_runs(spark, wh)
+    result = build_processed_zone(spark, wh, changed_keys(spark, wh, pending))
+    for done in pending:
+        fs.touch(spark, f"{wh.root}/landing/{done}/_BUILT")
     result.run_id = run_id
     return result

@@ -69,3 +69,16 @@ def delete(spark: SparkSession, path: str) -> None:
     """Delete ``path`` recursively.  Callers pass only paths they created themselves."""
     p, fs = _path(spark, path)
     fs.delete(p, True)
+
+
+def write_once(spark: SparkSession, marker: str, base: str, write) -> str:
+    """Run ``write(path)`` into a fresh folder under ``base`` and record that path in
+    ``marker``, unless an earlier attempt already did; return the recorded path.
+    Attempts never overwrite one another, so a retried step never removes data."""
+    import uuid
+    if exists(spark, marker):
+        return read_text(spark, marker).strip()
+    path = f"{base}-{uuid.uuid4().hex[:12]}"
+    write(path)
+    touch(spark, marker, path)
+    return path

@@ -25,7 +25,6 @@ from __future__ import annotations
 
 
 import logging
-import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -57,13 +56,8 @@ def _run(stream_writer, checkpoint: str):
 def commit_once(spark: SparkSession, base: str, batch_id: int, write) -> str:
     """Run ``write(path)`` for ``batch_id`` unless an earlier attempt committed; return
     the committed attempt's path.  Attempts never overwrite one another."""
-    marker = f"{base}/batch={batch_id}/{COMMITTED}"
-    if fs.exists(spark, marker):
-        return fs.read_text(spark, marker).strip()
-    path = f"{base}/batch={batch_id}/attempt={uuid.uuid4().hex[:12]}"
-    write(path)
-    fs.touch(spark, marker, path)
-    return path
+    return fs.write_once(spark, f"{base}/batch={batch_id}/{COMMITTED}", f"{base}/batch={batch_id}/attempt",
+                         write)
 
 
 def committed_paths(spark: SparkSession, base: str) -> list[str]:
