@@ -68,3 +68,16 @@ def test_cursor_rank_is_dense_and_newest_first(spark):
                                 (4, dt.date(2024, 1, 2))], "id int, d date")
     got = {r["id"]: r["cursor_rank"] for r in cursor_rank(df, "d").collect()}
     assert got == {1: 1, 3: 1, 4: 2, 2: 3}
+
+
+def test_cursor_rank_across_many_ranges_equals_dense_rank(spark):
+    import random
+    rnd = random.Random(5)
+    base = dt.date(2020, 1, 1)
+    data = [(i, base + dt.timedelta(days=rnd.randint(0, 700)) if i % 50 else None) for i in range(3000)]
+    data += [(3000 + i, base) for i in range(1000)]  # one hot date holding a quarter of the rows
+    df = spark.createDataFrame(data, "id int, d date").repartition(7)
+    got = {r["id"]: r["cursor_rank"] for r in cursor_rank(df, "d").collect()}
+    distinct_desc = sorted({d for _, d in data if d is not None}, reverse=True)
+    rank = {d: i + 1 for i, d in enumerate(distinct_desc)}
+    assert got == {i: (rank[d] if d is not None else None) for i, d in data}

@@ -65,16 +65,28 @@ def cursor_rank(df: DataFrame, cursor: str, rank_column: str = "cursor_rank",
     """``df`` plus a dense rank of ``cursor``, newest first (rows sharing a value share
     a rank).
 
-    Ranking needs a total order, but only over the *distinct* cursor values, which
-    for a date cursor number a few thousand however large the extract.  They are
-    ranked on their own and joined back; the ranked values are broadcast when their
-    counted size allows it, and shuffled otherwise (hot dates are then split by
-    adaptive execution)."""
+    Only the distinct cursor values are ranked, and never in one task: they are
+    range-partitioned newest first (pinned with a reliable checkpoint so each value
+    keeps its range), ranked within each range, and offset by the sizes of the ranges
+    before it, a table of one row per partition.  The ranked values are joined back,
+    broadcast when their counted number allows it and shuffled otherwise (a hot
+    value is then split by adaptive execution)."""
+    from wareflow.session import shared_dir
+
+    spark = df.sparkSession
+    shared_dir(spark)
     values = df.select(cursor).where(F.col(cursor).isNotNull()).distinct()
-    newest_first = Window.orderBy(F.col(cursor).desc())
-    ranked = values.select(cursor, F.row_number().over(newest_first).cast(T.IntegerType()).alias(rank_column))
-    n_values = values.count()
-    if n_values <= broadcast_limit:
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ranged = (values.repartitionByRange(parts, F.col(cursor).desc())
+              .withColumn("__part", F.spark_partition_id())
+              .checkpoint(eager=True))
+    local = ranged.withColumn("__local", F.row_number().over(
+        Window.partitionBy("__part").orderBy(F.col(cursor).desc())))
+    sizes = ranged.groupBy("__part").agg(F.count(F.lit(1)).alias("__n"))
+    offsets = sizes.select("__part", (F.sum("__n").over(Window.orderBy("__part")) - F.col("__n")).alias("__offset"))
+    ranked = local.join(F.broadcast(offsets), "__part").select(
+        cursor, (F.col("__offset") + F.col("__local")).cast(T.IntegerType()).alias(rank_column))
+    if ranged.count() <= broadcast_limit:
         ranked = F.broadcast(ranked)
     return df.join(ranked, cursor, "left").select(*df.columns, rank_column)
 
