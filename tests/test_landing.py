@@ -93,3 +93,12 @@ def test_preview_shows_header_and_four_lines(spark, scratch):
 
 def test_preview_of_a_missing_file_gives_no_rows(spark, scratch):
     assert preview(spark, f"{scratch}/missing").count() == 0
+
+
+def test_empty_text_can_stay_empty(spark, scratch):
+    df = spark.createDataFrame([(1, "", None, None, None), (2, None, Decimal("1.00"), dt.date(2024, 1, 1), b"\x01")],
+                               SCHEMA)
+    write_landing(df, f"{scratch}/keep")
+    got = rows(read_landing(spark, f"{scratch}/keep", df.schema, empty_text_as_null=False))
+    # Null and empty text land alike, so both come back as empty text.
+    assert got == rows([(1, "", None, None, None), (2, "", "1.00", dt.date(2024, 1, 1), "01")])

@@ -82,11 +82,10 @@ def landing_read_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     """Staged orders landed as CSV and loaded back, malformed records set aside."""
     base = work_dir(spark, "landing-quarantine")
     write_landing(table(spark, folder, "staged_orders"), f"{base}/landing")
-    accepted, rejected = read_landing_quarantine(
+    accepted, _ = read_landing_quarantine(
         spark, f"{base}/landing", ORDER_HEADERS.schema,
         required=("orderNumber", "orderDate", "requiredDate", "status", "customerNumber"),
         quarantine_path=f"{base}/quarantine")
-    log.info("quarantining read of %s: %d rejected", base, rejected.count())
     return accepted
 
 

@@ -94,10 +94,33 @@ def _text_schema(schema: T.StructType) -> T.StructType:
     ])
 
 
-def read_landing(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+# A null marker that landing text never holds, used when empty text must stay empty.
+NEVER_NULL = "\u0000"
+
+
+def read_landing(spark: SparkSession, path: str, schema: T.StructType, empty_text_as_null: bool = True) -> DataFrame:
     """Typed rows of the landing files under ``path``, matched to ``schema`` by column
     position (the header is skipped, never used to infer anything).  A record that
-    does not fit the schema fails the read."""
+    does not fit the schema fails the read.
+
+    Null and empty text land alike; by default both read back as null.  With
+    ``empty_text_as_null=False`` text columns keep ``""`` and other columns read an
+    empty field as null."""
+    if not empty_text_as_null:
+        text = T.StructType([T.StructField(f.name, T.StringType(), True) for f in schema.fields])
+        raw = (spark.read.schema(text)
+               .options(mode="FAILFAST", enforceSchema="true", nullValue=NEVER_NULL, **CSV_OPTIONS)
+               .csv(path))
+        out = []
+        for f in schema.fields:
+            c = F.col(f.name)
+            if isinstance(f.dataType, T.StringType):
+                out.append(c)
+            elif isinstance(f.dataType, T.BinaryType):
+                out.append(F.unhex(F.when(c != "", c)).alias(f.name))
+            else:
+                out.append(F.when(c != "", c).cast(f.dataType).alias(f.name))
+        return raw.select(*out)
     df = (spark.read.schema(_text_schema(schema))
           .options(mode="FAILFAST", enforceSchema="true", **CSV_OPTIONS)
           .csv(path))
