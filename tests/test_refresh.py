@@ -119,3 +119,12 @@ def test_changes_of_a_run_stopped_before_its_build_reach_the_next_build(spark, s
     raw = {t: wh.read(RAW_ZONE, t) for t in ("order_headers", "order_lines")}
     assert rows(result.fact_sales) == rows(star.fact_sales(raw["order_lines"], raw["order_headers"]))
     assert unbuilt_runs(spark, wh) == []
+
+
+def test_zone_tables_are_queryable_by_name(spark, small):
+    wh = open_warehouse(spark, work_dir(spark, "views"), small)
+    refresh_warehouse(spark, wh, batches(spark, small))
+    frames = wh.register_views(PROCESSED_ZONE)
+    assert sorted(frames) == ["dim_customers", "dim_products", "fact_sales"]
+    assert spark.sql("SELECT count(*) FROM fact_sales").collect()[0][0] == frames["fact_sales"].count()
+    assert "order_headers" in wh.tables(RAW_ZONE)

@@ -88,6 +88,20 @@ class Warehouse:
         self.spark.sql(f"ALTER TABLE `{zone}`.`{table}` SET LOCATION '{fs.qualify(self.spark, path)}'")
         self.spark.catalog.refreshTable(f"`{zone}`.`{table}`")
 
+    def tables(self, zone: str) -> list[str]:
+        """Tables of ``zone`` that have a committed version or an origin."""
+        names = set(fs.list_names(self.spark, f"{self.root}/{zone}")) | {t for z, t in self.origins if z == zone}
+        return sorted(t for t in names if self.exists(zone, t))
+
+    def register_views(self, zone: str) -> dict[str, DataFrame]:
+        """Register the current version of every table of ``zone`` as a temp view under
+        its own name, so SQL (quality rules, ad-hoc queries) can refer to it; returns
+        the DataFrames by name."""
+        frames = {t: self.read(zone, t) for t in self.tables(zone)}
+        for name, df in frames.items():
+            df.createOrReplaceTempView(name)
+        return frames
+
     def create_table(self, zone: str, table: str, schema: T.StructType) -> bool:
         """Create the zone (a catalog database) and an empty typed table in it, if
         absent.  Returns True when the table was created, False when it existed."""
