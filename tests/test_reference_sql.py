@@ -94,7 +94,16 @@ def test_stored_rules_match_running_them_in_duckdb(spark, small, duck):
             assert got["issue_count"] == expected[0][0]
 
 
-def test_approx_distinct_keys_within_three_percent(spark, small, duck):
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01"])
+def test_approx_distinct_keys_within_three_percent(spark, data_root, scale):
+    import os
+
+    import duckdb
+    folder = os.path.join(data_root, scale)
+    duck = duckdb.connect()
+    for name in ("customers", "products", "product_lines", "order_headers", "order_lines", "payments"):
+        duck.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{folder}/{name}.parquet')")
+    small = folder
     exact = dict(duck.execute("""
         SELECT 'customers', count(DISTINCT customerNumber) FROM customers
         UNION ALL SELECT 'products', count(DISTINCT productCode) FROM products

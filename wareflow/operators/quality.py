@@ -170,16 +170,21 @@ def text_length_violations(tables: Mapping[str, tuple[DataFrame, Mapping[str, in
     return _union_all(frames)
 
 
-def approx_distinct_keys(tables: Mapping[str, tuple[DataFrame, Sequence[str]]], rsd: float = 0.01) -> DataFrame:
-    """Per table, a HyperLogLog++ estimate of distinct non-null keys.
-
-    Sketches merge map-side, so the cost is one scan of the key columns and a few
-    kilobytes of shuffle per partition whatever the table size.  ``rsd`` is the
-    relative standard deviation of the estimate."""
+def approx_distinct_keys(tables: Mapping[str, tuple[DataFrame, Sequence[str]]], lg_config_k: int = 16) -> DataFrame:
+    """Per table, a HyperLogLog estimate of distinct non-null keys.
+
+    Uses the DataSketches HLL aggregate: sketches merge map-side, so the cost is one
+    scan of the key columns and a few kilobytes of shuffle per partition whatever the
+    table size.  With ``lg_config_k`` = 16 (65,536 buckets) the relative standard error
+    is about 0.4%.  A single integer or text key is sketched as it is; a composite key
+    is first hashed to 64 bits (collisions are negligible below billions of keys)."""
     frames = []
     for name, (df, keys) in tables.items():
-        key = F.col(keys[0]) if len(keys) == 1 else F.struct(*keys)
+        single = len(keys) == 1 and isinstance(df.schema[keys[0]].dataType, (T.LongType, T.IntegerType,
+                                                                             T.StringType, T.BinaryType))
+        key = F.col(keys[0]) if single else F.xxhash64(*keys)
         frames.append(df.where(all_present(keys))
-                      .agg(F.approx_count_distinct(key, rsd).cast("double").alias("approx_keys"))
+                      .agg(F.hll_sketch_estimate(F.hll_sketch_agg(key, lg_config_k)).cast("double")
+                           .alias("approx_keys"))
                       .select(F.lit(name).alias("table_name"), "approx_keys"))
     return _union_all(frames)

@@ -163,7 +163,7 @@ def validate_text_lengths(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_distinct_keys(spark: SparkSession, folder: str) -> DataFrame:
-    """Estimated distinct non-null keys per raw table (HyperLogLog++, 1% deviation)."""
+    """Estimated distinct non-null keys per raw table (HyperLogLog sketches, ~0.4% error)."""
     names = RAW_KEYED + ("payments",)
     return quality.approx_distinct_keys(_keyed_tables(spark, folder, names, {**RAW_TABLES, "payments": PAYMENTS}))
 
