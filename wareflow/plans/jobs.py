@@ -225,21 +225,18 @@ def affected_inputs(name: str, inputs: Mapping[str, DataFrame],
     return {t: df.join(keys, column, "left_semi") if column in df.columns else df for t, df in inputs.items()}
 
 
-def build_processed_table(spark: SparkSession, wh: Warehouse, name: str,
-                          rules: DataFrame | None = None,
-                          changed: Mapping[str, DataFrame] | None = None) -> tuple[DataFrame, DataFrame]:
-    """Build one processed table from the current raw zone and upsert it into the
-    processed zone by key (into an empty table the first time).
-
-    With ``changed`` (the batches just merged into the raw zone, by raw table name)
-    and an existing processed table, only the rows those batches can affect are
-    rebuilt and upserted: the work then follows the batch, not the warehouse.  The
-    table's "before" rules run on its raw inputs and its "after" rules on the
-    committed result; findings are reported, never raised.  Returns the committed
-    table and the report."""
+def update_processed_table(spark: SparkSession, wh: Warehouse, name: str,
+                           changed: Mapping[str, DataFrame] | None = None,
+                           inputs: Mapping[str, DataFrame] | None = None) -> DataFrame:
+    """Bring processed table ``name`` up to date with the raw zone and commit it.
+
+    The first time (no table yet) it is built from the whole raw zone.  Afterwards,
+    with ``changed`` (keys of the batches merged since the last build, by raw table),
+    only the rows those keys can affect are rebuilt and upserted; without it the whole
+    table is rebuilt and upserted by key.  Returns the committed table."""
     spec = PROCESSED_TABLES[name]
-    inputs = {t: wh.read(RAW_ZONE, t) for t in BUILD_INPUTS[name]}
-    before = _report(spark, _rules_for(rules, inputs, "before"), inputs)
+    if inputs is None:
+        inputs = {t: wh.read(RAW_ZONE, t) for t in BUILD_INPUTS[name]}
     exists = wh.exists(PROCESSED_ZONE, name)
     narrowed = affected_inputs(name, inputs, changed) if (exists and changed is not None) else None
     if narrowed == {}:
@@ -256,7 +253,24 @@ def build_processed_table(spark: SparkSession, wh: Warehouse, name: str,
         built = _builder(name)(inputs)
     if built is not None:
         wh.write(PROCESSED_ZONE, name, built)
-    result = wh.read(PROCESSED_ZONE, name)
+    return wh.read(PROCESSED_ZONE, name)
+
+
+def build_processed_table(spark: SparkSession, wh: Warehouse, name: str,
+                          rules: DataFrame | None = None,
+                          changed: Mapping[str, DataFrame] | None = None) -> tuple[DataFrame, DataFrame]:
+    """Build one processed table from the current raw zone and upsert it into the
+    processed zone by key (into an empty table the first time).
+
+    With ``changed`` (the batches just merged into the raw zone, by raw table name)
+    and an existing processed table, only the rows those batches can affect are
+    rebuilt and upserted: the work then follows the batch, not the warehouse.  The
+    table's "before" rules run on its raw inputs and its "after" rules on the
+    committed result; findings are reported, never raised.  Returns the committed
+    table and the report."""
+    inputs = {t: wh.read(RAW_ZONE, t) for t in BUILD_INPUTS[name]}
+    before = _report(spark, _rules_for(rules, inputs, "before"), inputs)
+    result = update_processed_table(spark, wh, name, changed, inputs)
     after = _report(spark, _rules_for(rules, [name], "after"), {name: result})
     return result, before.unionByName(after)
 

@@ -8,7 +8,6 @@ from wareflow.model import (
     CUSTOMERS,
     DIM_CUSTOMERS,
     DIM_PRODUCTS,
-    FACT_SALES,
     ORDER_HEADERS,
     PROCESSED_ZONE,
     RAW_ZONE,
@@ -18,12 +17,14 @@ from wareflow.operators.clean import clean
 from wareflow.operators.merge import source_conflicts, upsert
 from wareflow.plans import star
 from wareflow.plans.jobs import (
+    changed_keys,
     extract_to_landing,
     land_staged_batches,
     load_landed_run,
     load_raw_table,
     open_warehouse,
     purge_staging,
+    update_processed_table,
 )
 from wareflow.queries.cleaning import CLEANED_STAGED_CUSTOMERS_SQL
 from wareflow.queries.inputs import table
@@ -256,18 +257,15 @@ def merge_fact_sales(spark: SparkSession, folder: str) -> DataFrame:
     """The fact rebuilt after loading the staged order batches, upserted into the fact
     built before the load; lines whose order arrived late get its attributes."""
     wh = _warehouse(spark, folder, "merge-fact_sales")
-    before = star.fact_sales(wh.read(RAW_ZONE, "order_lines"), wh.read(RAW_ZONE, "order_headers"))
-    wh.write(PROCESSED_ZONE, "fact_sales", before)
+    update_processed_table(spark, wh, "fact_sales")  # the fact before the load
     run_id = land_staged_batches(spark, wh, {
         "order_headers": table(spark, folder, "staged_orders"),
         "order_lines": table(spark, folder, "staged_order_lines"),
     })
     load_landed_run(spark, wh, run_id)
-    after = star.fact_sales(wh.read(RAW_ZONE, "order_lines"), wh.read(RAW_ZONE, "order_headers"))
-    merged = upsert(wh.read(PROCESSED_ZONE, "fact_sales"), after, FACT_SALES.keys, FACT_SALES.update_columns,
-                    on_duplicate="unique", unique_target=True)
-    wh.write(PROCESSED_ZONE, "fact_sales", merged)
-    return wh.read(PROCESSED_ZONE, "fact_sales")
+    # Upserting the rebuilt rows of the orders the batches touched gives the same table
+    # as upserting a rebuild of the whole fact: no other fact row can change.
+    return update_processed_table(spark, wh, "fact_sales", changed_keys(spark, wh, [run_id]))
 
 
 # The customer dimension from raw customers, upserted with cleaned staged customers.
