@@ -4,10 +4,12 @@ zone, and the whole refresh.
 State lives in a :class:`~wareflow.sources.warehouse.Warehouse`: the raw, processed
 and control zones are versioned tables and every landing run has its own folder
 under ``<root>/landing/<run_id>/``.  A refresh records its progress with marker files
-in that folder (``_LANDED``, one ``_LOADED_<table>`` per merged raw table, then
-``_LOADED``), so a run that stops at any point resumes without losing a batch row or
-applying one twice, and marks move only after the raw tables they cover are
-committed.
+in that folder: ``_LANDED`` once every batch landed, ``_LOADED_<table>`` per merged
+raw table, ``_KEYS_<table>`` pointing at the keys each batch held, ``_LOADED`` once
+the marks moved, and ``_BUILT`` once the processed zone reflects the run.  So a run
+that stops at any point resumes without losing a batch row or applying one twice,
+marks move only after the raw tables they cover are committed, and the next build
+still picks up the changes of a run that stopped before its own build.
 """
 
 from __future__ import annotations
@@ -329,16 +331,15 @@ def load_landed_run(spark: SparkSession, wh: Warehouse, run_id: str) -> None:
     def merge_one(table: str) -> None:
         if fs.exists(spark, f"{run}/_LOADED_{table}"):
             log.info("refresh %s: %s already merged", run_id, table)
-            return
-        spec = RAW_TABLES[table]
-        batch = spark.read.schema(spec.schema).parquet(f"{run}/{table}")
-        path = wh.write(RAW_ZONE, table, merge_into_raw(wh.read(RAW_ZONE, table), batch, spec))
-        fs.touch(spark, f"{run}/_LOADED_{table}", path)
+        else:
+            spec = RAW_TABLES[table]
+            batch = spark.read.schema(spec.schema).parquet(f"{run}/{table}")
+            path = wh.write(RAW_ZONE, table, merge_into_raw(wh.read(RAW_ZONE, table), batch, spec))
+            fs.touch(spark, f"{run}/_LOADED_{table}", path)
+        batch_keys(spark, run, table)
 
     with ThreadPoolExecutor(max_workers=4) as pool:
         list(pool.map(merge_one, list(info)))
-    for table in info:
-        batch_keys(spark, run, table)
     control = wh.read(CONTROL_ZONE, "load_marks")
     incremental = {r["table_name"] for r in control.where(F.col("load_column").isNotNull()).collect()}
     new_marks = {t: i["max_cursor"] for t, i in info.items() if t in incremental and i["rows"] > 0}
