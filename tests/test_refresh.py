@@ -128,3 +128,31 @@ def test_zone_tables_are_queryable_by_name(spark, small):
     assert sorted(frames) == ["dim_customers", "dim_products", "fact_sales"]
     assert spark.sql("SELECT count(*) FROM fact_sales").collect()[0][0] == frames["fact_sales"].count()
     assert "order_headers" in wh.tables(RAW_ZONE)
+
+
+def test_failure_during_raw_merges_then_resume_equals_uninterrupted(spark, small, monkeypatch):
+    import wareflow.plans.jobs as jobs
+    straight = open_warehouse(spark, work_dir(spark, "straight2"), small)
+    refresh_warehouse(spark, straight, batches(spark, small))
+    expected = snapshot(straight)
+
+    wh = open_warehouse(spark, work_dir(spark, "broken"), small)
+    real = jobs.merge_into_raw
+
+    def failing(target, batch, spec):
+        if spec.name == "order_lines":
+            raise RuntimeError("simulated executor loss during the order-lines merge")
+        return real(target, batch, spec)
+
+    monkeypatch.setattr(jobs, "merge_into_raw", failing)
+    try:
+        refresh_warehouse(spark, wh, batches(spark, small))
+        raise AssertionError("the refresh should have failed")
+    except RuntimeError as exc:
+        assert "simulated" in str(exc)
+    monkeypatch.setattr(jobs, "merge_into_raw", real)
+    # Marks have not moved and nothing was built.
+    assert rows(wh.read(CONTROL_ZONE, "load_marks")) == rows(table(spark, small, "load_marks"))
+    assert not wh.exists(PROCESSED_ZONE, "fact_sales")
+    refresh_warehouse(spark, wh, batches(spark, small))
+    assert snapshot(wh) == expected

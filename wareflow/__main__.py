@@ -53,14 +53,18 @@ def main(argv: list[str] | None = None) -> int:
     p.add_argument("--root", required=True)
     p.add_argument("--table", required=True)
     p.add_argument("--full", action="store_true")
+    for name in ("refresh", "build", "extract"):
+        sub.choices[name].add_argument("--ui", action="store_true", help="start Spark's web UI")
     p = sub.add_parser("job")
     p.add_argument("name")
     p.add_argument("--inputs", required=True)
     p.add_argument("--rows", type=int, default=20)
+    p.add_argument("--ui", action="store_true", help="start Spark's web UI")
     args = parser.parse_args(argv)
 
     logging.basicConfig(level=logging.INFO, format="%(asctime)s %(levelname)s %(name)s: %(message)s")
-    spark = SparkSession.builder.appName(f"wareflow-{args.command}").getOrCreate()
+    spark = (SparkSession.builder.appName(f"wareflow-{args.command}")
+             .config("spark.ui.enabled", "true" if args.ui else "false").getOrCreate())
     if args.command == "refresh":
         wh = open_warehouse(spark, args.root, args.inputs)
         batches = {raw: table(spark, args.inputs, staged) for raw, staged in STAGED_BATCHES.items()}
