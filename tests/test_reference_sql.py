@@ -76,6 +76,28 @@ def test_job_matches_reference_sql(spark, small, duck, job, sql):
     assert rows(job(spark, small)) == rows(duck.execute(sql).fetchall())
 
 
+@pytest.fixture(scope="module")
+def dirty(data_root):
+    """A small copy of the tables with nulls, repeated rows and repeated keys, when present."""
+    import os
+
+    import duckdb
+    folder = os.path.join(data_root, "odd")
+    if not os.path.isdir(folder):
+        pytest.skip("no dirty copy of the tables")
+    con = duckdb.connect()
+    for f in sorted(os.listdir(folder)):
+        if f.endswith(".parquet"):
+            con.execute(f"CREATE VIEW {f[:-8]} AS SELECT * FROM read_parquet('{folder}/{f}')")
+    return folder, con
+
+
+@pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
+def test_job_matches_reference_sql_on_dirty_tables(spark, dirty, job, sql):
+    folder, con = dirty
+    assert rows(job(spark, folder)) == rows(con.execute(sql).fetchall())
+
+
 def test_stored_rules_match_running_them_in_duckdb(spark, small, duck):
     report = {r["rule_id"]: r for r in quality.dq_run_rules(spark, small).collect()}
     rules = duck.execute("SELECT rule_id, sql FROM quality_rules WHERE stage = 'before'").fetchall()
