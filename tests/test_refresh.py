@@ -156,3 +156,13 @@ def test_failure_during_raw_merges_then_resume_equals_uninterrupted(spark, small
     assert not wh.exists(PROCESSED_ZONE, "fact_sales")
     refresh_warehouse(spark, wh, batches(spark, small))
     assert snapshot(wh) == expected
+
+
+def test_an_uncommitted_version_is_never_read(spark, small):
+    from wareflow.sources import fs
+    wh = open_warehouse(spark, work_dir(spark, "versions"), small)
+    first = wh.write(RAW_ZONE, "customers", table(spark, small, "customers").limit(3))
+    # A newer version folder without a commit marker, as a write that died halfway leaves.
+    fs.touch(spark, f"{wh.table_dir(RAW_ZONE, 'customers')}/v99999999999999999999/part-0.parquet")
+    assert wh.current_path(RAW_ZONE, "customers") == first
+    assert wh.read(RAW_ZONE, "customers").count() == 3

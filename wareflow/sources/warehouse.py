@@ -50,9 +50,12 @@ class Warehouse:
                 if v.startswith("v") and fs.exists(self.spark, f"{base}/{v}/{SUCCESS}")]
 
     def current_path(self, zone: str, table: str) -> str | None:
-        vs = self.versions(zone, table)
-        if vs:
-            return f"{self.table_dir(zone, table)}/{vs[-1]}"
+        """The newest committed version (newest first, stopping at the first commit
+        found, so reads stay cheap however many versions are kept), else the origin."""
+        base = self.table_dir(zone, table)
+        for v in reversed(fs.list_names(self.spark, base)):
+            if v.startswith("v") and fs.exists(self.spark, f"{base}/{v}/{SUCCESS}"):
+                return f"{base}/{v}"
         return self.origins.get((zone, table))
 
     def exists(self, zone: str, table: str) -> bool:
