@@ -41,8 +41,10 @@ def new_rows_behind_mark(staged: DataFrame, existing: DataFrame, key: str, curso
     if mark is None:
         return new.limit(0)
     new = new.where(F.col(cursor) <= F.lit(mark))
-    existing_keys = existing.select(key).where(F.col(key).isNotNull()).distinct()
-    return new.join(existing_keys, key, "left_anti")
+    # Existing keys are probed against the (small) staged candidates rather than
+    # aggregated in full.
+    held = existing.select(key).where(F.col(key).isNotNull()).join(new.select(key), key, "left_semi").distinct()
+    return new.join(held, key, "left_anti")
 
 
 def insert_only_drift(staged: DataFrame, existing: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
