@@ -167,8 +167,10 @@ def stream_fact(spark: SparkSession, lines: DataFrame, orders: DataFrame, wh: Wa
         rows = lines_with_orders(changed.withColumn("totalPrices", line_total()), kept_orders)
         rows = rows.select(*FACT_SALES.columns)
         if wh.exists(zone, FACT_SALES.name):
+            # A micro-batch changes few keys: the fact is probed against them (a
+            # broadcast when small) instead of being joined in full.
             rows = upsert(wh.read(zone, FACT_SALES.name), rows, FACT_SALES.keys, FACT_SALES.update_columns,
-                          on_duplicate="unique", unique_target=True)
+                          on_duplicate="unique")
         wh.write(zone, FACT_SALES.name, rows)
         log.info("stream fact: batch %d applied", batch_id)
 
