@@ -166,3 +166,13 @@ def test_an_uncommitted_version_is_never_read(spark, small):
     fs.touch(spark, f"{wh.table_dir(RAW_ZONE, 'customers')}/v99999999999999999999/part-0.parquet")
     assert wh.current_path(RAW_ZONE, "customers") == first
     assert wh.read(RAW_ZONE, "customers").count() == 3
+
+
+def test_each_refresh_keeps_its_quality_report(spark, small):
+    from wareflow.plans.jobs import quality_history
+    wh = open_warehouse(spark, work_dir(spark, "reports"), small)
+    first = refresh_warehouse(spark, wh, batches(spark, small), resume=False)
+    second = refresh_warehouse(spark, wh, batches(spark, small), resume=False)
+    history = quality_history(spark, wh)
+    assert {r["run_id"] for r in history.select("run_id").distinct().collect()} == {first.run_id, second.run_id}
+    assert history.where(history.run_id == first.run_id).count() == first.report.count() > 0

@@ -460,4 +460,21 @@ def refresh_warehouse(spark: SparkSession, wh: Warehouse, batches: Mapping[str,
     for done in pending:
         fs.touch(spark, f"{wh.root}/landing/{done}/_BUILT")
     result.run_id = run_id
+    result.report = save_report(spark, wh, run_id, result.report)
     return result
+
+
+def save_report(spark: SparkSession, wh: Warehouse, run_id: str, report: DataFrame) -> DataFrame:
+    """Keep a run's quality report under ``<root>/quality_reports/run_id=<run_id>/``
+    (written once per run), so every run's findings can be read back as one dataset
+    partitioned by run; returns the stored report."""
+    base = f"{wh.root}/quality_reports/run_id={run_id}"
+    path = fs.write_once(spark, f"{base}/_STORED", f"{base}/report", lambda p: report.write.parquet(p))
+    return spark.read.schema(RULE_REPORT_SCHEMA).parquet(path)
+
+
+def quality_history(spark: SparkSession, wh: Warehouse) -> DataFrame:
+    """Every stored quality report, with the run that produced it."""
+    return (spark.read.option("recursiveFileLookup", "false")
+            .option("basePath", f"{wh.root}/quality_reports")
+            .parquet(f"{wh.root}/quality_reports/run_id=*/report-*"))
