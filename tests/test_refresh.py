@@ -176,3 +176,31 @@ def test_each_refresh_keeps_its_quality_report(spark, small):
     history = quality_history(spark, wh)
     assert {r["run_id"] for r in history.select("run_id").distinct().collect()} == {first.run_id, second.run_id}
     assert history.where(history.run_id == first.run_id).count() == first.report.count() > 0
+
+
+def test_a_merge_committed_but_not_recorded_is_not_applied_twice(spark, small):
+    from wareflow.model import RAW_TABLES
+    from wareflow.plans.jobs import merge_into_raw
+
+    def with_null_key():
+        # A made-up customer row without a number: appended on every merge, so a
+        # batch applied twice would show it twice.
+        b = batches(spark, small)
+        extra = spark.createDataFrame([(None, "Nameless", "Doe", "Jo", "555", "1 Way", None, "Town", None, None,
+                                        "Nowhere", None, None)], RAW_TABLES["customers"].schema)
+        b["customers"] = b["customers"].unionByName(extra)
+        return b
+
+    straight = open_warehouse(spark, work_dir(spark, "straight3"), small)
+    refresh_warehouse(spark, straight, with_null_key())
+    expected = snapshot(straight)
+
+    wh = open_warehouse(spark, work_dir(spark, "unrecorded"), small)
+    run_id = land_staged_batches(spark, wh, with_null_key())
+    # The customers merge commits, then the run stops before recording it.
+    run = f"{wh.root}/landing/{run_id}"
+    spec = RAW_TABLES["customers"]
+    batch = spark.read.schema(spec.schema).parquet(f"{run}/customers")
+    wh.write(RAW_ZONE, "customers", merge_into_raw(wh.read(RAW_ZONE, "customers"), batch, spec), tag=run_id)
+    refresh_warehouse(spark, wh, with_null_key(), resume=True)
+    assert snapshot(wh) == expected

@@ -331,10 +331,13 @@ def load_landed_run(spark: SparkSession, wh: Warehouse, run_id: str) -> None:
     def merge_one(table: str) -> None:
         if fs.exists(spark, f"{run}/_LOADED_{table}"):
             log.info("refresh %s: %s already merged", run_id, table)
+        elif wh.current_tag(RAW_ZONE, table) == run_id:
+            # The merge committed but the run stopped before recording it.
+            fs.touch(spark, f"{run}/_LOADED_{table}", wh.current_path(RAW_ZONE, table))
         else:
             spec = RAW_TABLES[table]
             batch = spark.read.schema(spec.schema).parquet(f"{run}/{table}")
-            path = wh.write(RAW_ZONE, table, merge_into_raw(wh.read(RAW_ZONE, table), batch, spec))
+            path = wh.write(RAW_ZONE, table, merge_into_raw(wh.read(RAW_ZONE, table), batch, spec), tag=run_id)
             fs.touch(spark, f"{run}/_LOADED_{table}", path)
         batch_keys(spark, run, table)
 

@@ -69,12 +69,22 @@ class Warehouse:
         reader = self.spark.read if schema is None else self.spark.read.schema(schema)
         return reader.parquet(path)
 
-    def write(self, zone: str, table: str, df: DataFrame) -> str:
+    def current_tag(self, zone: str, table: str) -> str | None:
+        """The tag the current version was written with (see :meth:`write`)."""
+        path = self.current_path(zone, table)
+        if path is None or path == self.origins.get((zone, table)):
+            return None
+        name = path.rsplit("/", 1)[-1]
+        return name.split("_", 1)[1] if "_" in name else None
+
+    def write(self, zone: str, table: str, df: DataFrame, tag: str | None = None) -> str:
         """Write ``df`` as the table's next version and return its path.
 
         The new version is computed fully (it may read the current one) before it is
-        committed, so a table can be rewritten from itself."""
-        version = f"v{time.time_ns():020d}"
+        committed, so a table can be rewritten from itself.  ``tag`` (for example the
+        id of the run writing it) becomes part of the version's name, so the commit
+        itself records who wrote it."""
+        version = f"v{time.time_ns():020d}" + (f"_{tag}" if tag else "")
         path = f"{self.table_dir(zone, table)}/{version}"
         df.write.mode("errorifexists").parquet(path)
         if not fs.exists(self.spark, f"{path}/{SUCCESS}"):
