@@ -204,3 +204,36 @@ def test_a_merge_committed_but_not_recorded_is_not_applied_twice(spark, small):
     wh.write(RAW_ZONE, "customers", merge_into_raw(wh.read(RAW_ZONE, "customers"), batch, spec), tag=run_id)
     refresh_warehouse(spark, wh, with_null_key(), resume=True)
     assert snapshot(wh) == expected
+
+
+def test_initial_load_resumes_without_applying_a_batch_twice(spark, small, monkeypatch):
+    import wareflow.plans.jobs as jobs
+    from wareflow.model import RAW_TABLES
+    from wareflow.operators import watermarks as marks
+
+    def fresh(label):
+        wh = open_warehouse(spark, work_dir(spark, label))
+        wh.origins[(CONTROL_ZONE, "quality_rules")] = f"{small}/quality_rules.parquet"
+        wh.write(CONTROL_ZONE, "load_marks", marks.seed(None, marks.defaults(spark)))
+        return wh
+
+    source = {name: table(spark, small, name) for name in RAW_TABLES}
+    straight = fresh("initial-straight")
+    jobs.load_from_source(spark, straight, source)
+    expected = snapshot(straight)
+
+    wh = fresh("initial-broken")
+    real = jobs.load_raw_table
+
+    def failing(spark_, wh_, t, path, tag=None):
+        if t == "order_lines":
+            raise RuntimeError("simulated stop while loading order lines")
+        return real(spark_, wh_, t, path, tag=tag)
+
+    monkeypatch.setattr(jobs, "load_raw_table", failing)
+    with __import__("pytest").raises(RuntimeError):
+        jobs.load_from_source(spark, wh, source)
+    monkeypatch.setattr(jobs, "load_raw_table", real)
+    assert rows(wh.read(CONTROL_ZONE, "load_marks")) == rows(marks.seed(None, marks.defaults(spark)))
+    jobs.load_from_source(spark, wh, source)
+    assert snapshot(wh) == expected

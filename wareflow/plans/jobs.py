@@ -139,15 +139,17 @@ def merge_into_raw(target: DataFrame, batch: DataFrame, spec: TableSpec) -> Data
     return upsert(target, batch, spec.keys, spec.update_columns, spec.merge_order, on_duplicate="first")
 
 
-def load_raw_table(spark: SparkSession, wh: Warehouse, table: str, landing_path: str) -> DataFrame:
+def load_raw_table(spark: SparkSession, wh: Warehouse, table: str, landing_path: str,
+                   tag: str | None = None) -> DataFrame:
     """Load a landed CSV batch into the raw table: read it by position with the
-    table's schema (failing on a malformed record), log a preview, merge, commit."""
+    table's schema (failing on a malformed record), log a preview, merge, commit
+    (the new version tagged with ``tag``)."""
     spec = RAW_TABLES[table]
     batch = read_landing(spark, landing_path, spec.schema)
     preview(spark, landing_path)
     target = wh.read(RAW_ZONE, table) if wh.exists(RAW_ZONE, table) else spark.createDataFrame([], spec.schema)
     merged = merge_into_raw(target, batch, spec)
-    wh.write(RAW_ZONE, table, merged)
+    wh.write(RAW_ZONE, table, merged, tag=tag)
     return wh.read(RAW_ZONE, table)
 
 
@@ -397,33 +399,55 @@ def purge_staging(spark: SparkSession, wh: Warehouse, run_id: str) -> None:
             fs.delete(spark, f"{run}/{name}")
 
 
-def load_from_source(spark: SparkSession, wh: Warehouse, source: Mapping[str, DataFrame]) -> RefreshResult:
+def load_from_source(spark: SparkSession, wh: Warehouse, source: Mapping[str, DataFrame],
+                     resume: bool = True) -> RefreshResult:
     """The data flow from source tables: extract each raw table (past its mark when
     it has a cursor, in full otherwise) to CSV landing in one run folder, load each
     landed batch into the raw zone, store the new marks once the raw tables are
     committed, then build the processed zone.
 
     ``source`` maps raw table names (and ``order_headers`` for the order-lines child
-    extract) to the source DataFrames."""
+    extract) to the source DataFrames.  With ``resume``, a run that stopped before its
+    marks were stored is finished from what it already landed: landed batches are
+    loaded rather than extracted again, and raw tables it already merged are skipped."""
+    base = f"{wh.root}/landing"
+    run_id = None
+    if resume:
+        for r in reversed(fs.list_names(spark, base)):
+            if fs.exists(spark, f"{base}/{r}/_FROM_SOURCE") and not fs.exists(spark, f"{base}/{r}/_LOADED"):
+                run_id = r
+                log.info("load from source: resuming run %s", run_id)
+                break
+    if run_id is None:
+        run_id = new_run_id()
+        fs.touch(spark, f"{base}/{run_id}/_FROM_SOURCE")
+    run = f"{base}/{run_id}"
     control = wh.read(CONTROL_ZONE, "load_marks")
     incremental = {r["table_name"] for r in control.where(F.col("load_column").isNotNull()).collect()}
-    run_id = new_run_id()
 
-    def extract_and_load(table: str) -> Extract:
-        load_type = "incremental" if table in incremental else "full"
-        ex = extract_to_landing(spark, wh, table, source, load_type, run_id=run_id, store_mark=False)
-        load_raw_table(spark, wh, table, ex.landing.path)
-        return ex
+    def extract_and_load(table: str) -> str | None:
+        marker = f"{run}/_EXTRACTED_{table}"
+        if fs.exists(spark, marker):
+            info = json.loads(fs.read_text(spark, marker))
+        else:
+            load_type = "incremental" if table in incremental else "full"
+            ex = extract_to_landing(spark, wh, table, source, load_type, run_id=run_id, store_mark=False)
+            info = {"path": ex.landing.path, "new_mark": ex.new_mark}
+            fs.touch(spark, marker, json.dumps(info))
+        if not fs.exists(spark, f"{run}/_LOADED_{table}") and wh.current_tag(RAW_ZONE, table) != run_id:
+            load_raw_table(spark, wh, table, info["path"], tag=run_id)
+        fs.touch(spark, f"{run}/_LOADED_{table}")
+        return info["new_mark"]
 
     with ThreadPoolExecutor(max_workers=len(RAW_TABLES)) as pool:
-        extracts = list(pool.map(extract_and_load, list(RAW_TABLES)))
-    new_marks = {ex.table: ex.new_mark for ex in extracts if ex.new_mark is not None}
+        marks = dict(zip(RAW_TABLES, pool.map(extract_and_load, list(RAW_TABLES))))
+    new_marks = {t: m for t, m in marks.items() if m is not None}
     if new_marks:
         wh.write(CONTROL_ZONE, "load_marks", watermarks.advance(wh.read(CONTROL_ZONE, "load_marks"), new_marks))
-    fs.touch(spark, f"{wh.root}/landing/{run_id}/_LOADED", json.dumps(new_marks))
+    fs.touch(spark, f"{run}/_LOADED", json.dumps(new_marks))
     result = build_processed_zone(spark, wh)
     for done in unbuilt_runs(spark, wh):
-        fs.touch(spark, f"{wh.root}/landing/{done}/_BUILT")
+        fs.touch(spark, f"{base}/{done}/_BUILT")
     result.run_id = run_id
     return result
 
