@@ -29,6 +29,7 @@ CASES = [
     (quality.late_rows_behind_mark, quality.LATE_NEW_ORDERS_SQL),
     (quality.insert_only_drift, quality.INSERT_ONLY_DRIFT_SQL),
     (quality.full_load_change_summary, quality.CUSTOMER_CHANGE_SUMMARY_SQL),
+    (quality.referential_misses, quality.REFERENTIAL_MISSES_SQL),
     (extracts.extract_full, extracts.ALL_PRODUCTS_SQL),
     (extracts.extract_incremental, extracts.ORDERS_PAST_MARK_SQL),
     (extracts.extract_incremental_child, extracts.LINES_PAST_MARK_SQL),

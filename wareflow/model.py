@@ -271,3 +271,14 @@ DEFAULT_LOAD_MARKS = [
 
 # Incremental child tables: child -> (parent table, join key, parent cursor column).
 INCREMENTAL_PARENTS = {"order_lines": ("order_headers", "orderNumber", "orderDate")}
+
+# Declared relations between source tables (child table, child column, parent table,
+# parent column).  None is enforced; each may have misses.
+RELATIONS = [
+    ("order_headers", "customerNumber", "customers", "customerNumber"),
+    ("staged_orders", "customerNumber", "customers", "customerNumber"),
+    ("payments", "customerNumber", "customers", "customerNumber"),
+    ("order_lines", "orderNumber", "order_headers", "orderNumber"),
+    ("order_lines", "productCode", "products", "productCode"),
+    ("products", "productLine", "product_lines", "productLine"),
+]

@@ -98,3 +98,15 @@ def change_summary(changes: DataFrame, count_name: str) -> DataFrame:
 
 def keyed(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     return df.where(all_present(keys))
+
+
+def missing_parents(child: DataFrame, child_column: str, parent: DataFrame, parent_column: str) -> DataFrame:
+    """How many distinct non-null ``child_column`` values match no ``parent_column``
+    value exactly, and how many child rows hold them: ``missing_keys, orphan_rows``.
+    The child is counted per key map-side first, then anti-joined to distinct parent keys."""
+    per_key = (child.where(F.col(child_column).isNotNull()).groupBy(F.col(child_column).alias("__k"))
+               .agg(F.count(F.lit(1)).alias("__n")))
+    known = parent.select(F.col(parent_column).alias("__k")).where(F.col("__k").isNotNull()).distinct()
+    return (per_key.join(known, "__k", "left_anti")
+            .agg(F.count(F.lit(1)).cast("bigint").alias("missing_keys"),
+                 F.coalesce(F.sum("__n"), F.lit(0)).cast("bigint").alias("orphan_rows")))

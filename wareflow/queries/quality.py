@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
-from wareflow.model import PAYMENTS, PRODUCTS, RAW_TABLES
+from wareflow.model import PAYMENTS, PRODUCTS, RAW_TABLES, RELATIONS
 from wareflow.operators import profiling, quality, watermarks
 from wareflow.operators.clean import clean
 from wareflow.queries.inputs import table
@@ -128,6 +129,46 @@ UNION ALL SELECT 'payments', 'checkNumber', 50, count(*) FILTER (WHERE length(ch
 """
 
 
+# Per declared relation: distinct child values with no parent, and the rows holding them.
+REFERENTIAL_MISSES_SQL = """
+SELECT 'order_headers.customerNumber -> customers.customerNumber' AS relation,
+       count(*) AS missing_keys, coalesce(sum(n), 0) AS orphan_rows
+FROM (SELECT customerNumber k, count(*) n FROM order_headers WHERE customerNumber IS NOT NULL GROUP BY 1) c
+WHERE k NOT IN (SELECT customerNumber FROM customers WHERE customerNumber IS NOT NULL)
+UNION ALL
+SELECT 'staged_orders.customerNumber -> customers.customerNumber', count(*), coalesce(sum(n), 0)
+FROM (SELECT customerNumber k, count(*) n FROM staged_orders WHERE customerNumber IS NOT NULL GROUP BY 1) c
+WHERE k NOT IN (SELECT customerNumber FROM customers WHERE customerNumber IS NOT NULL)
+UNION ALL
+SELECT 'payments.customerNumber -> customers.customerNumber', count(*), coalesce(sum(n), 0)
+FROM (SELECT customerNumber k, count(*) n FROM payments WHERE customerNumber IS NOT NULL GROUP BY 1) c
+WHERE k NOT IN (SELECT customerNumber FROM customers WHERE customerNumber IS NOT NULL)
+UNION ALL
+SELECT 'order_lines.orderNumber -> order_headers.orderNumber', count(*), coalesce(sum(n), 0)
+FROM (SELECT orderNumber k, count(*) n FROM order_lines WHERE orderNumber IS NOT NULL GROUP BY 1) c
+WHERE k NOT IN (SELECT orderNumber FROM order_headers WHERE orderNumber IS NOT NULL)
+UNION ALL
+SELECT 'order_lines.productCode -> products.productCode', count(*), coalesce(sum(n), 0)
+FROM (SELECT productCode k, count(*) n FROM order_lines WHERE productCode IS NOT NULL GROUP BY 1) c
+WHERE k NOT IN (SELECT productCode FROM products WHERE productCode IS NOT NULL)
+UNION ALL
+SELECT 'products.productLine -> product_lines.productLine', count(*), coalesce(sum(n), 0)
+FROM (SELECT productLine k, count(*) n FROM products WHERE productLine IS NOT NULL GROUP BY 1) c
+WHERE k NOT IN (SELECT productLine FROM product_lines WHERE productLine IS NOT NULL)
+"""
+
+
+def referential_misses(spark: SparkSession, folder: str) -> DataFrame:
+    """For every declared relation between the tables, the distinct child values that
+    match no parent row and the child rows holding them."""
+    out = None
+    for child, ccol, parent, pcol in RELATIONS:
+        one = profiling.missing_parents(table(spark, folder, child), ccol, table(spark, folder, parent), pcol)
+        one = one.select(F.lit(f"{child}.{ccol} -> {parent}.{pcol}").alias("relation"), "missing_keys", "orphan_rows")
+        out = one if out is None else out.unionByName(one)
+    return out
+
+
 def dq_null_keys(spark: SparkSession, folder: str) -> DataFrame:
     """Rows with a missing key column, per raw table."""
     return quality.null_key_rows(_keyed_tables(spark, folder))
