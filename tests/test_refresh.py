@@ -237,3 +237,37 @@ def test_initial_load_resumes_without_applying_a_batch_twice(spark, small, monke
     assert rows(wh.read(CONTROL_ZONE, "load_marks")) == rows(marks.seed(None, marks.defaults(spark)))
     jobs.load_from_source(spark, wh, source)
     assert snapshot(wh) == expected
+
+
+def test_month_partitioned_raw_tables_match_and_rewrite_only_touched_months(spark, small):
+    from pyspark.sql import functions as F
+    from wareflow.sources import fs
+    full = batches(spark, small)
+    part = {t: df.where(F.hash(*df.columns[:1]) % 3 == 0) for t, df in full.items()}
+    plain = open_warehouse(spark, work_dir(spark, "plain"), small)
+    monthly = open_warehouse(spark, work_dir(spark, "monthly"), small, month_partitions=True)
+    for wh in (plain, monthly):
+        refresh_warehouse(spark, wh, part, resume=False)
+        refresh_warehouse(spark, wh, full, resume=False)
+    assert snapshot(monthly) == snapshot(plain)
+    for name in ("order_headers", "order_lines"):
+        base = monthly.table_dir(RAW_ZONE, name)
+        versions = [v for v in fs.list_names(spark, base) if v.startswith("v")]
+        assert ".full" in versions[0] and all(".full" not in v for v in versions[1:])
+        months = [len([m for m in fs.list_names(spark, f"{base}/{v}") if "=" in m]) for v in versions]
+        assert months[-1] < months[0]
+
+
+def test_month_partitioned_stream_load_matches(spark, small):
+    from wareflow.model import ORDER_HEADERS
+    from wareflow.plans.jobs import merge_into_raw
+    from wareflow.queries.streams import table_stream
+    from wareflow.queries.inputs import STAGED_SCHEMAS
+    from wareflow.streaming import jobs as streams
+    wh = open_warehouse(spark, work_dir(spark, "monthly-stream"), small, month_partitions=True)
+    wh.write(RAW_ZONE, "order_headers", table(spark, small, "order_headers"))
+    stream = table_stream(spark, small, "staged_orders", STAGED_SCHEMAS["staged_orders"])
+    out = streams.stream_upsert(spark, stream, wh, RAW_ZONE, ORDER_HEADERS, f"{wh.root}/ck")
+    expected = merge_into_raw(table(spark, small, "order_headers"), table(spark, small, "staged_orders"),
+                              ORDER_HEADERS)
+    assert rows(out) == rows(expected)

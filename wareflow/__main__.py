@@ -55,6 +55,8 @@ def main(argv: list[str] | None = None) -> int:
     p.add_argument("--full", action="store_true")
     for name in ("refresh", "build", "extract"):
         sub.choices[name].add_argument("--ui", action="store_true", help="start Spark's web UI")
+        sub.choices[name].add_argument("--whole-raw-tables", action="store_true",
+                                       help="store raw order tables unpartitioned (every merge rewrites them)")
     p = sub.add_parser("job")
     p.add_argument("name")
     p.add_argument("--inputs", required=True)
@@ -65,17 +67,18 @@ def main(argv: list[str] | None = None) -> int:
     logging.basicConfig(level=logging.INFO, format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     spark = (SparkSession.builder.appName(f"wareflow-{args.command}")
              .config("spark.ui.enabled", "true" if args.ui else "false").getOrCreate())
+    monthly = not getattr(args, "whole_raw_tables", False)
     if args.command == "refresh":
-        wh = open_warehouse(spark, args.root, args.inputs)
+        wh = open_warehouse(spark, args.root, args.inputs, month_partitions=monthly)
         batches = {raw: table(spark, args.inputs, staged) for raw, staged in STAGED_BATCHES.items()}
         result = refresh_warehouse(spark, wh, batches, resume=not args.no_resume)
         result.report.show(100, truncate=False)
     elif args.command == "build":
-        wh = open_warehouse(spark, args.root, args.inputs)
+        wh = open_warehouse(spark, args.root, args.inputs, month_partitions=monthly)
         _, report = build_processed_table(spark, wh, args.table, rule_set(wh))
         report.show(100, truncate=False)
     elif args.command == "extract":
-        wh = open_warehouse(spark, args.root, args.inputs)
+        wh = open_warehouse(spark, args.root, args.inputs, month_partitions=monthly)
         names = {args.table, "order_headers"} if args.table == "order_lines" else {args.table}
         source = {n: table(spark, args.inputs, n) for n in names}
         ex = extract_to_landing(spark, wh, args.table, source, "full" if args.full else "incremental")

@@ -39,6 +39,7 @@ from wareflow.model import (
 )
 from wareflow.operators import watermarks
 from wareflow.operators.incremental import child_past_mark, mark_text, past_mark
+from wareflow.operators.clean import all_present
 from wareflow.operators.merge import upsert
 from wareflow.operators.quality import RULE_REPORT_SCHEMA, run_rules
 from wareflow.plans import star
@@ -54,9 +55,17 @@ def new_run_id() -> str:
     return time.strftime("%Y%m%dT%H%M%S", time.gmtime()) + "-" + uuid.uuid4().hex[:8]
 
 
-def open_warehouse(spark: SparkSession, root: str, inputs: str | None = None) -> Warehouse:
+# Raw tables that can be stored by month of an insert-only date: a row never changes
+# month, so a merge only rewrites the months its batch touches.
+MONTH_PARTITIONED_RAW = {"order_headers": "orderDate", "order_lines": "orderDate"}
+
+
+def open_warehouse(spark: SparkSession, root: str, inputs: str | None = None,
+                   month_partitions: bool = False) -> Warehouse:
     """A warehouse under ``root`` whose raw and control tables start, until first
-    written, from the Parquet tables in the ``inputs`` folder."""
+    written, from the Parquet tables in the ``inputs`` folder.  With
+    ``month_partitions`` the raw order tables are stored by order month, so each merge
+    rewrites only the months its batch touches instead of the whole table."""
     origins = {}
     if inputs is not None:
         for name in RAW_TABLES:
@@ -66,7 +75,7 @@ def open_warehouse(spark: SparkSession, root: str, inputs: str | None = None) ->
     schemas = {**{n: s.schema for n, s in RAW_TABLES.items()},
                **{n: s.schema for n, s in PROCESSED_TABLES.items()},
                "load_marks": LOAD_MARKS.schema, "quality_rules": QUALITY_RULES_SCHEMA}
-    return Warehouse(spark, root, origins, schemas)
+    return Warehouse(spark, root, origins, schemas, MONTH_PARTITIONED_RAW if month_partitions else None)
 
 
 # ---------------------------------------------------------------- extract
@@ -139,6 +148,30 @@ def merge_into_raw(target: DataFrame, batch: DataFrame, spec: TableSpec) -> Data
     return upsert(target, batch, spec.keys, spec.update_columns, spec.merge_order, on_duplicate="first")
 
 
+def merge_batch_into_raw(spark: SparkSession, wh: Warehouse, table: str, batch: DataFrame,
+                         tag: str | None = None) -> str:
+    """Upsert ``batch`` into raw table ``table`` and commit the result; returns the
+    new version's path.
+
+    For a month-partitioned table only the months that can change are read and
+    rewritten: the months of the target rows whose key the batch holds (the date is
+    insert-only, so they stay in their month) and the months of the batch's own rows
+    (where new rows land).  The list of months is small: at most one per month of data."""
+    spec = RAW_TABLES[table]
+    if not wh.has_full_month_layout(RAW_ZONE, table):
+        target = wh.read(RAW_ZONE, table) if wh.exists(RAW_ZONE, table) else spark.createDataFrame([], spec.schema)
+        return wh.write(RAW_ZONE, table, merge_into_raw(target, batch, spec), tag=tag)
+    keys = list(spec.keys)
+    month = wh.month_of(table).alias("month")
+    target = wh.read(RAW_ZONE, table)
+    matched = target.join(batch.where(all_present(keys)).select(*keys), keys, "left_semi").select(month)
+    months = sorted({r["month"] for r in matched.unionByName(batch.select(month)).distinct().collect()},
+                    key=lambda m: (m is None, m or ""))
+    subset = wh.read(RAW_ZONE, table, months=months)
+    log.info("%s: rewriting %d month(s) of the raw table", table, len(months))
+    return wh.write(RAW_ZONE, table, merge_into_raw(subset, batch, spec), tag=tag, months=months)
+
+
 def load_raw_table(spark: SparkSession, wh: Warehouse, table: str, landing_path: str,
                    tag: str | None = None) -> DataFrame:
     """Load a landed CSV batch into the raw table: read it by position with the
@@ -147,9 +180,7 @@ def load_raw_table(spark: SparkSession, wh: Warehouse, table: str, landing_path:
     spec = RAW_TABLES[table]
     batch = read_landing(spark, landing_path, spec.schema)
     preview(spark, landing_path)
-    target = wh.read(RAW_ZONE, table) if wh.exists(RAW_ZONE, table) else spark.createDataFrame([], spec.schema)
-    merged = merge_into_raw(target, batch, spec)
-    wh.write(RAW_ZONE, table, merged, tag=tag)
+    merge_batch_into_raw(spark, wh, table, batch, tag=tag)
     return wh.read(RAW_ZONE, table)
 
 
@@ -339,7 +370,7 @@ def load_landed_run(spark: SparkSession, wh: Warehouse, run_id: str) -> None:
         else:
             spec = RAW_TABLES[table]
             batch = spark.read.schema(spec.schema).parquet(f"{run}/{table}")
-            path = wh.write(RAW_ZONE, table, merge_into_raw(wh.read(RAW_ZONE, table), batch, spec), tag=run_id)
+            path = merge_batch_into_raw(spark, wh, table, batch, tag=run_id)
             fs.touch(spark, f"{run}/_LOADED_{table}", path)
         batch_keys(spark, run, table)
 

@@ -1,6 +1,7 @@
 """A warehouse of zones and tables stored as versioned Parquet folders.
 
-Layout: ``<root>/<zone>/<table>/v<time>/``.  A write goes to a new version folder
+Layout: ``<root>/<zone>/<table>/v<time>[.full][_<tag>]/`` (month-partitioned tables
+hold ``<date>_month=YYYY-MM/`` folders inside a version).  A write goes to a new version folder
 and counts only once Spark's job commit has written ``_SUCCESS`` there; readers take
 the newest committed version.  So a write that fails halfway leaves the previous
 version current and no partial table is ever visible.  Older versions are kept
@@ -19,6 +20,7 @@ import time
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from wareflow.sources import fs
@@ -28,17 +30,60 @@ log = logging.getLogger(__name__)
 SUCCESS = "_SUCCESS"
 
 
+FULL = ".full"
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
+
 class Warehouse:
     """Versioned tables under ``root``; ``origins`` maps ``(zone, table)`` to a Parquet
-    path that stands for the table until it is first written."""
+    path that stands for the table until it is first written.
+
+    ``month_partitioned`` maps table names to a date column: such tables are stored by
+    month of that column, and a version may hold only some months.  A reader takes,
+    for every month, its newest committed copy, searching versions newest first and
+    stopping at the newest full version.  A write of only the months a change touched
+    then commits atomically (one ``_SUCCESS``) and leaves every other month in place."""
 
     def __init__(self, spark: SparkSession, root: str,
                  origins: Mapping[tuple[str, str], str] | None = None,
-                 schemas: Mapping[str, T.StructType] | None = None):
+                 schemas: Mapping[str, T.StructType] | None = None,
+                 month_partitioned: Mapping[str, str] | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
         self.origins = dict(origins or {})
         self.schemas = dict(schemas or {})
+        self.month_partitioned = dict(month_partitioned or {})
+
+    def month_column(self, table: str) -> str:
+        return f"{self.month_partitioned[table]}_month"
+
+    def month_of(self, table: str):
+        """The month (``YYYY-MM``, null for a null date) a row of ``table`` is stored under."""
+        return F.date_format(F.col(self.month_partitioned[table]), "yyyy-MM")
+
+    def _committed(self, zone: str, table: str) -> list[str]:
+        base = self.table_dir(zone, table)
+        return [f"{base}/{v}" for v in reversed(fs.list_names(self.spark, base))
+                if v.startswith("v") and fs.exists(self.spark, f"{base}/{v}/{SUCCESS}")]
+
+    def has_full_month_layout(self, zone: str, table: str) -> bool:
+        """True once a month-partitioned table has a full version (partial writes may follow)."""
+        return table in self.month_partitioned and any(
+            FULL in v.rsplit("/", 1)[-1] for v in self._committed(zone, table))
+
+    def month_paths(self, zone: str, table: str, months=None) -> list[str]:
+        """Newest committed copy of each month folder of a month-partitioned table,
+        restricted to ``months`` (``YYYY-MM`` strings, None for the null month) if given."""
+        prefix = f"{self.month_column(table)}="
+        wanted = None if months is None else {f"{prefix}{NULL_PARTITION if m is None else m}" for m in months}
+        found: dict[str, str] = {}
+        for version in self._committed(zone, table):
+            for name in fs.list_names(self.spark, version):
+                if name.startswith(prefix) and name not in found and (wanted is None or name in wanted):
+                    found[name] = f"{version}/{name}"
+            if FULL in version.rsplit("/", 1)[-1]:
+                break
+        return sorted(found.values())
 
     def table_dir(self, zone: str, table: str) -> str:
         return f"{self.root}/{zone}/{table}"
@@ -61,12 +106,19 @@ class Warehouse:
     def exists(self, zone: str, table: str) -> bool:
         return self.current_path(zone, table) is not None
 
-    def read(self, zone: str, table: str) -> DataFrame:
+    def read(self, zone: str, table: str, months=None) -> DataFrame:
+        """The table's current state; for a month-partitioned table, optionally only the
+        given months."""
+        schema = self.schemas.get(table)
+        reader = self.spark.read if schema is None else self.spark.read.schema(schema)
+        if self.has_full_month_layout(zone, table):
+            paths = self.month_paths(zone, table, months)
+            if not paths:
+                return self.spark.createDataFrame([], schema)
+            return reader.parquet(*paths)
         path = self.current_path(zone, table)
         if path is None:
             raise KeyError(f"{zone}.{table} has no committed version")
-        schema = self.schemas.get(table)
-        reader = self.spark.read if schema is None else self.spark.read.schema(schema)
         return reader.parquet(path)
 
     def current_tag(self, zone: str, table: str) -> str | None:
@@ -77,19 +129,37 @@ class Warehouse:
         name = path.rsplit("/", 1)[-1]
         return name.split("_", 1)[1] if "_" in name else None
 
-    def write(self, zone: str, table: str, df: DataFrame, tag: str | None = None) -> str:
+    def snapshot_paths(self, zone: str, table: str) -> list[str]:
+        """Paths that hold the table's current state (to read it again later as it is now)."""
+        if self.has_full_month_layout(zone, table):
+            return self.month_paths(zone, table)
+        path = self.current_path(zone, table)
+        return [] if path is None else [path]
+
+    def write(self, zone: str, table: str, df: DataFrame, tag: str | None = None, months=None) -> str:
         """Write ``df`` as the table's next version and return its path.
 
         The new version is computed fully (it may read the current one) before it is
         committed, so a table can be rewritten from itself.  ``tag`` (for example the
         id of the run writing it) becomes part of the version's name, so the commit
-        itself records who wrote it."""
-        version = f"v{time.time_ns():020d}" + (f"_{tag}" if tag else "")
+        itself records who wrote it.  For a month-partitioned table, ``months`` names
+        the months ``df`` replaces (``df`` must hold every row of them); without it the
+        version is a full one."""
+        partitioned = table in self.month_partitioned
+        if months is not None and not (partitioned and self.has_full_month_layout(zone, table)):
+            raise ValueError(f"{zone}.{table} has no full month layout to update in part")
+        version = f"v{time.time_ns():020d}" + (FULL if partitioned and months is None else "") \
+            + (f"_{tag}" if tag else "")
         path = f"{self.table_dir(zone, table)}/{version}"
-        df.write.mode("errorifexists").parquet(path)
+        if partitioned:
+            (df.withColumn(self.month_column(table), self.month_of(table))
+             .write.mode("errorifexists").partitionBy(self.month_column(table)).parquet(path))
+        else:
+            df.write.mode("errorifexists").parquet(path)
         if not fs.exists(self.spark, f"{path}/{SUCCESS}"):
             raise RuntimeError(f"write of {zone}.{table} did not commit")
-        self._repoint_catalog(zone, table, path)
+        if not partitioned:
+            self._repoint_catalog(zone, table, path)
         log.info("committed %s.%s at %s", zone, table, path)
         return path
 

@@ -24,6 +24,7 @@ once complete; a replayed batch whose output is already committed skips the writ
 from __future__ import annotations
 
 
+import json
 import logging
 from collections.abc import Sequence
 
@@ -85,7 +86,7 @@ def stream_upsert(spark: SparkSession, stream: DataFrame, wh: Warehouse, zone: s
                   checkpoint: str) -> DataFrame:
     """Apply a stream of staged rows to ``zone.<spec.name>`` and return the final table."""
     keys = list(spec.keys)
-    base = _remember(spark, f"{checkpoint}/_base", wh.current_path(zone, spec.name) or "")
+    base = json.loads(_remember(spark, f"{checkpoint}/_base", json.dumps(wh.snapshot_paths(zone, spec.name))))
     state_table = f"{spec.name}__staged_state"
     state_zone = f"{zone}__stream"
 
@@ -98,7 +99,7 @@ def stream_upsert(spark: SparkSession, stream: DataFrame, wh: Warehouse, zone: s
         state = keyed.unionByName(rows.where(any_missing(keys)))
         wh.write(state_zone, state_table, state)
         current = wh.read(state_zone, state_table).drop(BATCH)
-        target = spark.read.schema(spec.schema).parquet(base) if base else spark.createDataFrame([], spec.schema)
+        target = spark.read.schema(spec.schema).parquet(*base) if base else spark.createDataFrame([], spec.schema)
         wh.write(zone, spec.name, upsert(target, current, keys, spec.update_columns, spec.merge_order,
                                          on_duplicate="unique"))
         log.info("stream upsert %s: batch %d applied", spec.name, batch_id)
