@@ -32,7 +32,8 @@ def _jobs():
         for name in dir(module):
             fn = getattr(module, name)
             if callable(fn) and getattr(fn, "__module__", "") == module.__name__ and not name.startswith("_") \
-                    and fn.__code__.co_argcount == 2 and fn.__code__.co_varnames[:2] == ("spark", "folder"):
+                    and fn.__code__.co_argcount - len(fn.__defaults__ or ()) == 2 \
+                    and fn.__code__.co_varnames[:2] == ("spark", "folder"):
                 out[name] = fn
     return out
 
