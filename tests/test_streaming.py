@@ -92,3 +92,20 @@ def test_stream_extract_lands_each_row_once_and_keeps_mark_in_step(spark, small,
                    (SELECT CAST(last_extracted_value AS DATE) FROM load_marks WHERE table_name = 'order_headers'))
         SELECT r.*, (SELECT strftime(max(orderDate), '%Y-%m-%d') FROM r) FROM r""").fetchall()
     assert rows(out) == rows(expected)
+
+
+def test_month_partitioned_stream_upsert_across_batches_and_restart(spark, small, tmp_path):
+    staged = table(spark, small, "staged_orders")
+    split_into_files(spark, staged, str(tmp_path / "all"), 4)
+    src = str(tmp_path / "staged")
+    os.makedirs(src)
+    wh = open_warehouse(spark, work_dir(spark, "stream-monthly"), small, month_partitions=True)
+    wh.write(RAW_ZONE, "order_headers", table(spark, small, "order_headers"))
+    expected = rows(merge_into_raw(table(spark, small, "order_headers"), staged, ORDER_HEADERS))
+    ck = f"{wh.root}/ck"
+    for first, last in ((0, 2), (2, 4)):
+        for i in range(first, last):
+            os.rename(str(tmp_path / "all" / f"part{i}"), os.path.join(src, f"part{i}"))
+        out = jobs.stream_upsert(spark, file_stream(spark, src, STAGED_SCHEMAS["staged_orders"]), wh, RAW_ZONE,
+                                 ORDER_HEADERS, ck)
+    assert rows(out) == expected

@@ -100,8 +100,21 @@ def stream_upsert(spark: SparkSession, stream: DataFrame, wh: Warehouse, zone: s
         wh.write(state_zone, state_table, state)
         current = wh.read(state_zone, state_table).drop(BATCH)
         target = spark.read.schema(spec.schema).parquet(*base) if base else spark.createDataFrame([], spec.schema)
-        wh.write(zone, spec.name, upsert(target, current, keys, spec.update_columns, spec.merge_order,
-                                         on_duplicate="unique"))
+        if wh.has_full_month_layout(zone, spec.name):
+            # The state only grows, so rewriting the months it touches (months of base
+            # rows it matches and of its own rows) keeps every other month correct.
+            month = wh.month_of(spec.name).alias("month")
+            matched = target.join(current.where(all_present(keys)).select(*keys), keys, "left_semi").select(month)
+            months = sorted({r["month"] for r in matched.unionByName(current.select(month)).distinct().collect()},
+                            key=lambda m: (m is None, m or ""))
+            in_months = wh.month_of(spec.name).isin([m for m in months if m is not None])
+            if None in months:
+                in_months = in_months | wh.month_of(spec.name).isNull()
+            wh.write(zone, spec.name, upsert(target.where(in_months), current, keys, spec.update_columns,
+                                             spec.merge_order, on_duplicate="unique"), months=months)
+        else:
+            wh.write(zone, spec.name, upsert(target, current, keys, spec.update_columns, spec.merge_order,
+                                             on_duplicate="unique"))
         log.info("stream upsert %s: batch %d applied", spec.name, batch_id)
 
     _run(stream.writeStream.foreachBatch(apply), f"{checkpoint}/stream")
