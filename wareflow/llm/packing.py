@@ -13,16 +13,15 @@ from __future__ import annotations
 from collections.abc import Iterator
 from typing import NamedTuple
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wareflow.llm.shared import bounded_rows, list_array, running_offsets, stored
+from wareflow.llm.shared import bounded_rows, running_offsets, stored
 from wareflow.llm.token_files import encoded
 
 PIECES = ("doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, source string, "
-          "tokens array<int>")
+          "tokens binary")
 
 
 class Share(NamedTuple):
@@ -116,12 +115,12 @@ def pack(docs: DataFrame, tokenizer_file: str, end_id: int, sequence_tokens: int
 
     Returns a row per piece: ``doc_id``, ``start`` (ids of the document before it),
     ``length``, ``doc_tokens``, ``sequence_id``, ``offset`` in the sequence, ``source``
-    and ``tokens``.  Every sequence but the last is full.  A null or empty text still
+    and ``tokens``, the piece's ids as little-endian unsigned 32-bit integers.  Every sequence but the last is full.  A null or empty text still
     gives the end id; a null source is a source of its own; an empty table gives no row.
     The driver gets one row per source, and fails beyond ``most_sources``.
     """
     window = sequence_tokens * window_sequences
-    rows = stored(encoded(docs, tokenizer_file, end_id, source), "packing-tokens")
+    rows = stored(encoded(docs, tokenizer_file, end_id, source, lists=False), "packing-tokens")
     parts = stored(rows.groupBy("queue", "part").agg(F.sum("n_tokens").alias("total")), "packing-totals")
     totals = {r["queue"]: r["total"] for r in bounded_rows(
         parts.groupBy("queue").agg(F.sum("total").alias("total")), most_sources, "sources")}
@@ -134,8 +133,10 @@ def pack(docs: DataFrame, tokenizer_file: str, end_id: int, sequence_tokens: int
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             out: list[list] = [[], [], [], [], [], [], []]
+            pieces: list[memoryview] = []
             ids, queues, starts, sizes = (batch[c].to_pylist() for c in ("doc_id", "queue", "start", "n_tokens"))
-            for doc_id, queue, start, size in zip(ids, queues, starts, sizes):
+            for doc_id, queue, start, size, tokens in zip(ids, queues, starts, sizes, batch["tokens"]):
+                tokens = memoryview(tokens.as_buffer())
                 done = 0
                 for position, length in place(plan.value[queue], start, size, window):
                     while length:
@@ -143,11 +144,11 @@ def pack(docs: DataFrame, tokenizer_file: str, end_id: int, sequence_tokens: int
                         n = min(length, sequence_tokens - offset)
                         for column, value in zip(out, (doc_id, done, n, size, sequence, offset, queue)):
                             column.append(value)
+                        pieces.append(tokens[4 * done : 4 * (done + n)])
                         done, position, length = done + n, position + n, length - n
-            lengths = np.array(out[2], np.int64)
             yield pa.RecordBatch.from_arrays(
                 [*(pa.array(c, pa.int64()) for c in out[:6]), pa.array(out[6], pa.string()),
-                 list_array(np.asarray(batch["tokens"].flatten(), np.int32), lengths)],
+                 pa.array(pieces, pa.binary())],
                 ["doc_id", "start", "length", "doc_tokens", "sequence_id", "offset", "source", "tokens"])
 
     return placed.mapInArrow(cut, PIECES)

@@ -69,7 +69,7 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """All documents packed into sequences of 2048 tokens, in the corpus's mixture of sources."""
     pieces = pack(read(spark, folder, "documents"), tokenizer_file("word_bpe_49k.json"), end_id=1)
-    return with_checksums(pieces)
+    return pieces.withColumn("ids_crc32", F.crc32("tokens")).drop("tokens")
 
 
 def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:

@@ -21,11 +21,12 @@ from pyspark.sql import functions as F
 from wareflow.llm.shared import list_array, running_offsets, slices
 from wareflow.llm.text_encoder import encoder
 
-ENCODED = "doc_id long, queue string, part int, start_in_part long, n_tokens long, tokens array<int>"
+ENCODED = "doc_id long, queue string, part int, start_in_part long, n_tokens long, tokens "
 
 
-def encoded(docs: DataFrame, tokenizer_file: str, end_id: int, queue: str | None = None) -> DataFrame:
-    """Token ids of each document, followed by ``end_id``.
+def encoded(docs: DataFrame, tokenizer_file: str, end_id: int, queue: str | None = None, lists: bool = True) -> DataFrame:
+    """Token ids of each document, followed by ``end_id``, as lists or else, for less work,
+    as binary little-endian unsigned 32-bit integers.
 
     Rows keep the order of their partition; ``start_in_part`` counts the ids that the
     partition held before, in the same ``queue`` if a column is named.  Null texts count
@@ -45,13 +46,15 @@ def encoded(docs: DataFrame, tokenizer_file: str, end_id: int, queue: str | None
                 for i, (name, n) in enumerate(zip(batch["queue"].to_pylist(), lengths.tolist())):
                     starts[i] = done[name]
                     done[name] += n
+                tokens = list_array(np.frombuffer(b"".join(found), "<i4"), lengths) if lists else pa.array(found, pa.binary())
                 yield pa.RecordBatch.from_arrays(
                     [batch["doc_id"], batch["queue"], pa.array(np.full(len(found), part, np.int32)),
-                     pa.array(starts), pa.array(lengths), list_array(np.frombuffer(b"".join(found), "<i4"), lengths)],
+                     pa.array(starts), pa.array(lengths), tokens],
                     ["doc_id", "queue", "part", "start_in_part", "n_tokens", "tokens"])
 
     named = F.col(queue).cast("string") if queue else F.lit(None).cast("string")
-    return docs.select(F.col("doc_id").cast("long"), named.alias("queue"), "text").mapInArrow(encode, ENCODED)
+    return docs.select(F.col("doc_id").cast("long"), named.alias("queue"), "text").mapInArrow(
+        encode, ENCODED + ("array<int>" if lists else "binary"))
 
 
 def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: int,
