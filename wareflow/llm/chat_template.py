@@ -228,6 +228,7 @@ def _block(parts: list[tuple[str, str]], until: tuple[str, ...]) -> tuple[list,
     out: list = []
 
     def add(value: Any) -> None:
+        """Append an output, joined to a constant text before it if both are constant."""
         if isinstance(value, Constant) and out and isinstance(out[-1], Text) and isinstance(out[-1].value, Constant):
             out[-1] = Text(Constant(str(out[-1].value.value) + str(value.value)))
         elif value != Constant(""):
@@ -247,7 +248,11 @@ def _block(parts: list[tuple[str, str]], until: tuple[str, ...]) -> tuple[list,
         elif word == "generation":
             out.append(Generation(_block(parts, ("endgeneration",))[0]))
         elif word == "if":
-            out += _choice(parts, rest)
+            for node in _choice(parts, rest):
+                if isinstance(node, Text):
+                    add(node.value)
+                else:
+                    out.append(node)
         else:
             raise TemplateError(f"unexpected tag {source!r}")
     if until:

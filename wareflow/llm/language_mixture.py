@@ -9,7 +9,6 @@ for each language.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -22,7 +21,6 @@ from wareflow.llm.shared import bounded_rows, slices
 BITS = 16
 RUN = 4
 SEGMENT = 64
-LETTER = re.compile(r"[^\W\d_]")
 # Everything in ASCII but letters counts as a space.
 SPACED = bytes(c if c > 127 or chr(c).isalpha() else 32 for c in range(256))
 MIXTURE = "doc_id long, lang_pred string, score double, languages map<string,double>"
@@ -127,7 +125,7 @@ def identify_languages(docs: DataFrame, profiles: dict[str, np.ndarray]) -> Data
         for whole in batches:
             for batch in slices(whole, "text", 2_000_000):
                 texts = batch["text"].to_pylist()
-                real = [i for i, t in enumerate(texts) if names and t and LETTER.search(t)]
+                real = [i for i, t in enumerate(texts) if names and t and any(map(str.isalpha, t))]
                 lang, score, mixed = ["und"] * len(texts), [0.0] * len(texts), [[]] * len(texts)
                 if real:
                     lowered = [texts[i].lower().encode("utf-8", "surrogatepass") for i in real]
