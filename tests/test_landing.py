@@ -4,6 +4,7 @@ import datetime as dt
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import types as T
 
 from helpers import rows
 from wareflow.model import ORDER_HEADERS
@@ -102,3 +103,14 @@ def test_empty_text_can_stay_empty(spark, scratch):
     got = rows(read_landing(spark, f"{scratch}/keep", df.schema, empty_text_as_null=False))
     # Null and empty text land alike, so both come back as empty text.
     assert got == rows([(1, "", None, None, None), (2, "", "1.00", dt.date(2024, 1, 1), "01")])
+
+
+@pytest.mark.parametrize("day,price", [("2024", "1.20"), ("2024-01-05Tjunk", "1.20"), ("2024-01-05", "1.239"), ("2024-02-30", "1"), ("2024-01-05", "1e2")])
+def test_values_that_do_not_fit_are_neither_completed_nor_rounded(spark, scratch, day, price):
+    # Made-up records whose date or price is damaged.
+    schema = T.StructType([T.StructField("day", T.DateType()), T.StructField("price", T.DecimalType(10, 2))])
+    spark.createDataFrame([(day, price)], "day string, price string").write.option("header", True).option("quoteAll", True).csv(scratch)
+    with pytest.raises(Exception, match="malformed landing record"):
+        read_landing(spark, scratch, schema).collect()
+    accepted, rejected = read_landing_quarantine(spark, scratch, schema, (), f"{scratch}-rejected")
+    assert accepted.count() == 0 and rejected.count() == 1

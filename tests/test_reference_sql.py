@@ -3,7 +3,7 @@
 import pytest
 
 from helpers import rows
-from wareflow.queries import cleaning, extracts, landing, merges, quality, streams, warehouse
+from wareflow.queries import cleaning, extracts, landing, merges, quality, reports, streams, warehouse
 
 CASES = [
     (cleaning.filter_not_null_keys, cleaning.ORDER_LINES_WITH_KEYS_SQL),
@@ -48,6 +48,11 @@ CASES = [
     (landing.landing_write_csv, landing.ORDERS_LANDING_LINES_SQL),
     (landing.landing_read_csv, landing.CUSTOMERS_READ_BACK_SQL),
     (landing.landing_read_quarantine, landing.ORDERS_ACCEPTED_SQL),
+    (merges.load_raw_payments, merges.RAW_PAYMENTS_AFTER_LOAD_SQL),
+    (reports.build_dim_dates, reports.DIM_DATES_SQL),
+    (reports.build_customer_history, reports.CUSTOMER_HISTORY_SQL),
+    (reports.sales_by_month, reports.SALES_BY_MONTH_SQL),
+    (reports.customer_balances, reports.CUSTOMER_BALANCES_SQL),
     (merges.merge_upsert, merges.UPSERT_ALL_COLUMNS_SQL),
     (merges.merge_source_conflicts, merges.MERGE_CONFLICT_KEYS_SQL),
     (merges.load_raw_orders, merges.RAW_ORDERS_AFTER_LOAD_SQL),

@@ -1,13 +1,15 @@
 """Refresh runs on disk: recovery after a stop, reruns and empty extracts."""
 
 from helpers import rows
+from pyspark.sql import functions as F
+
 from wareflow.model import CONTROL_ZONE, PROCESSED_ZONE, RAW_ZONE, STAGED_BATCHES
 from wareflow.operators import watermarks
 from wareflow.plans.jobs import (
     extract_to_landing,
     land_staged_batches,
     open_warehouse,
-    pending_run,
+    pending_runs,
     refresh_warehouse,
 )
 from wareflow.queries.inputs import table
@@ -32,15 +34,15 @@ def test_resumed_refresh_equals_uninterrupted(spark, small):
 
     resumed = open_warehouse(spark, work_dir(spark, "resumed"), small)
     marks_before = rows(resumed.read(CONTROL_ZONE, "load_marks"))
-    run_id = land_staged_batches(spark, resumed, batches(spark, small))
+    run_id = land_staged_batches(spark, resumed, batches(spark, small), batch_id="day 1")
     # The attempt stops here: nothing but the landing is visible, marks unchanged.
-    assert pending_run(spark, resumed) == run_id
+    assert pending_runs(spark, resumed) == [run_id]
     assert rows(resumed.read(CONTROL_ZONE, "load_marks")) == marks_before
     assert not resumed.exists(PROCESSED_ZONE, "fact_sales")
-    result = refresh_warehouse(spark, resumed, batches(spark, small), resume=True)
+    result = refresh_warehouse(spark, resumed, batches(spark, small), batch_id="day 1")
     assert result.run_id == run_id
     assert snapshot(resumed) == expected
-    assert pending_run(spark, resumed) is None
+    assert pending_runs(spark, resumed) == []
 
 
 def test_marks_advance_to_greatest_staged_order_date(spark, small, duck):
@@ -146,7 +148,7 @@ def test_failure_during_raw_merges_then_resume_equals_uninterrupted(spark, small
 
     monkeypatch.setattr(jobs, "merge_into_raw", failing)
     try:
-        refresh_warehouse(spark, wh, batches(spark, small))
+        refresh_warehouse(spark, wh, batches(spark, small), batch_id="day 1")
         raise AssertionError("the refresh should have failed")
     except RuntimeError as exc:
         assert "simulated" in str(exc)
@@ -154,7 +156,7 @@ def test_failure_during_raw_merges_then_resume_equals_uninterrupted(spark, small
     # Marks have not moved and nothing was built.
     assert rows(wh.read(CONTROL_ZONE, "load_marks")) == rows(table(spark, small, "load_marks"))
     assert not wh.exists(PROCESSED_ZONE, "fact_sales")
-    refresh_warehouse(spark, wh, batches(spark, small))
+    refresh_warehouse(spark, wh, batches(spark, small), batch_id="day 1")
     assert snapshot(wh) == expected
 
 
@@ -196,13 +198,13 @@ def test_a_merge_committed_but_not_recorded_is_not_applied_twice(spark, small):
     expected = snapshot(straight)
 
     wh = open_warehouse(spark, work_dir(spark, "unrecorded"), small)
-    run_id = land_staged_batches(spark, wh, with_null_key())
+    run_id = land_staged_batches(spark, wh, with_null_key(), batch_id="day 1")
     # The customers merge commits, then the run stops before recording it.
     run = f"{wh.root}/landing/{run_id}"
     spec = RAW_TABLES["customers"]
     batch = spark.read.schema(spec.schema).parquet(f"{run}/customers")
     wh.write(RAW_ZONE, "customers", merge_into_raw(wh.read(RAW_ZONE, "customers"), batch, spec), tag=run_id)
-    refresh_warehouse(spark, wh, with_null_key(), resume=True)
+    refresh_warehouse(spark, wh, with_null_key(), batch_id="day 1")
     assert snapshot(wh) == expected
 
 
@@ -271,3 +273,18 @@ def test_month_partitioned_stream_load_matches(spark, small):
     expected = merge_into_raw(table(spark, small, "order_headers"), table(spark, small, "staged_orders"),
                               ORDER_HEADERS)
     assert rows(out) == rows(expected)
+
+
+def test_a_new_batch_is_loaded_after_an_unfinished_one(spark, small):
+    def day(status):
+        order = table(spark, small, "order_headers").where("orderNumber is not null").orderBy("orderNumber").limit(1)
+        return {"order_headers": order.withColumn("status", F.lit(status))}
+
+    wh = open_warehouse(spark, work_dir(spark, "two-days"), small)
+    land_staged_batches(spark, wh, day("day 1"), batch_id="day 1")  # the first day's run stops after landing
+    refresh_warehouse(spark, wh, day("day 2"), batch_id="day 2")
+    number = day("")["order_headers"].first()["orderNumber"]
+    status = lambda: {r["status"] for r in wh.read(RAW_ZONE, "order_headers").where(F.col("orderNumber") == number).collect()}
+    assert status() == {"day 2"}
+    refresh_warehouse(spark, wh, day("day 1"), batch_id="day 1")  # repeated later: already loaded
+    assert status() == {"day 2"}

@@ -3,10 +3,13 @@ batch jobs do."""
 
 import os
 
+from pyspark.sql import functions as F
+
 from helpers import rows
 from wareflow.model import CONTROL_ZONE, ORDER_HEADERS, ORDER_LINES, PROCESSED_ZONE, RAW_ZONE
 from wareflow.plans import star
-from wareflow.plans.jobs import merge_into_raw, open_warehouse
+from wareflow.plans.jobs import merge_batch_into_raw, merge_into_raw, open_warehouse
+from wareflow.queries import streams
 from wareflow.queries.inputs import STAGED_SCHEMAS, table
 from wareflow.session import work_dir
 from wareflow.streaming import jobs
@@ -109,3 +112,29 @@ def test_month_partitioned_stream_upsert_across_batches_and_restart(spark, small
         out = jobs.stream_upsert(spark, file_stream(spark, src, STAGED_SCHEMAS["staged_orders"]), wh, RAW_ZONE,
                                  ORDER_HEADERS, ck)
     assert rows(out) == expected
+
+
+def test_rows_of_other_jobs_survive_between_stream_runs(spark, small, tmp_path):
+    staged = table(spark, small, "staged_orders")
+    split_into_files(spark, staged, str(tmp_path / "all"), 2)
+    src = tmp_path / "staged"
+    os.makedirs(src)
+    wh = open_warehouse(spark, work_dir(spark, "stream-shared"), small)
+
+    def stream(part):
+        os.rename(tmp_path / "all" / part, src / part)
+        return jobs.stream_upsert(spark, file_stream(spark, str(src), STAGED_SCHEMAS["staged_orders"]), wh, RAW_ZONE,
+                                  ORDER_HEADERS, f"{wh.root}/ck")
+
+    stream("part0")
+    # A made-up order that a batch job loads while the stream is stopped.
+    other = wh.read(RAW_ZONE, "order_headers").limit(1).withColumn("orderNumber", F.lit(-5).cast("bigint"))
+    merge_batch_into_raw(spark, wh, "order_headers", other)
+    assert stream("part1").where("orderNumber = -5").count() == 1
+
+
+def test_streams_read_files_and_folders_of_files(spark, small, tmp_path):
+    single = streams.stream_dq_counts(spark, small).collect()
+    table(spark, small, "order_lines").repartition(3).write.parquet(str(tmp_path / "order_lines.parquet"))
+    assert streams.stream_dq_counts(spark, str(tmp_path)).collect() == single
+    assert single[0]["total_rows"] == table(spark, small, "order_lines").count()

@@ -45,6 +45,7 @@ def main(argv: list[str] | None = None) -> int:
     p.add_argument("--inputs", required=True)
     p.add_argument("--root", required=True)
     p.add_argument("--no-resume", action="store_true")
+    p.add_argument("--batch-id", help="name of the staged batches; a batch already loaded is not loaded again")
     p = sub.add_parser("build")
     p.add_argument("--inputs", required=True)
     p.add_argument("--root", required=True)
@@ -72,7 +73,7 @@ def main(argv: list[str] | None = None) -> int:
     if args.command == "refresh":
         wh = open_warehouse(spark, args.root, args.inputs, month_partitions=monthly)
         batches = {raw: table(spark, args.inputs, staged) for raw, staged in STAGED_BATCHES.items()}
-        result = refresh_warehouse(spark, wh, batches, resume=not args.no_resume)
+        result = refresh_warehouse(spark, wh, batches, resume=not args.no_resume, batch_id=args.batch_id)
         result.report.show(100, truncate=False)
     elif args.command == "build":
         wh = open_warehouse(spark, args.root, args.inputs, month_partitions=monthly)

@@ -52,7 +52,7 @@ def _run_one(spark: SparkSession, sql: str) -> tuple[int | None, bool, str | Non
         value = rows[0][0]
         return (None if value is None else int(value)), False, None
     except Exception as exc:  # a broken rule is reported, never raised
-        return None, True, f"{type(exc).__name__}: {str(exc).splitlines()[0][:500]}"
+        return None, True, f"{type(exc).__name__}: {exc}"
 
 
 def run_rules(
@@ -89,6 +89,8 @@ def run_rules(
             log.info("rule %s (%s) has no query; skipped", r["rule_id"], r["rule"])
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
         results = list(pool.map(lambda r: _run_one(spark, r["sql"]), runnable))
+    for name in tables:  # a later rule must not read this run's tables by accident
+        spark.catalog.dropTempView(name)
     rows = []
     for r, (count, failed, error) in zip(runnable, results):
         if failed:
@@ -176,12 +178,11 @@ def approx_distinct_keys(tables: Mapping[str, tuple[DataFrame, Sequence[str]]],
     Uses the DataSketches HLL aggregate: sketches merge map-side, so the cost is one
     scan of the key columns and a few kilobytes of shuffle per partition whatever the
     table size.  With ``lg_config_k`` = 16 (65,536 buckets) the relative standard error
-    is about 0.4%.  A single integer or text key is sketched as it is; a composite key
-    is first hashed to 64 bits (collisions are negligible below billions of keys)."""
+    is about 0.4%.  A single integer key is sketched as it is; others (the sketch
+    would skip empty text) are first hashed to 64 bits (collisions are negligible below billions of keys)."""
     frames = []
     for name, (df, keys) in tables.items():
-        single = len(keys) == 1 and isinstance(df.schema[keys[0]].dataType, (T.LongType, T.IntegerType,
-                                                                             T.StringType, T.BinaryType))
+        single = len(keys) == 1 and isinstance(df.schema[keys[0]].dataType, (T.LongType, T.IntegerType))
         key = F.col(keys[0]) if single else F.xxhash64(*keys)
         frames.append(df.where(all_present(keys))
                       .agg(F.hll_sketch_estimate(F.hll_sketch_agg(key, lg_config_k)).cast("double")

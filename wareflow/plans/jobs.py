@@ -22,6 +22,7 @@ import uuid
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,6 +35,7 @@ from wareflow.model import (
     PROCESSED_ZONE,
     QUALITY_RULES_SCHEMA,
     RAW_TABLES,
+    SOURCE_TABLES,
     RAW_ZONE,
     TableSpec,
 )
@@ -44,7 +46,7 @@ from wareflow.operators.merge import upsert
 from wareflow.operators.quality import RULE_REPORT_SCHEMA, run_rules
 from wareflow.plans import star
 from wareflow.sources import fs
-from wareflow.sources.landing import LandedBatch, preview, read_landing, write_exact, write_landing
+from wareflow.sources.landing import LandedBatch, landing_frame, preview, read_landing, write_exact, write_landing
 from wareflow.sources.tables import table_path
 from wareflow.sources.warehouse import Warehouse
 
@@ -68,11 +70,11 @@ def open_warehouse(spark: SparkSession, root: str, inputs: str | None = None,
     rewrites only the months its batch touches instead of the whole table."""
     origins = {}
     if inputs is not None:
-        for name in RAW_TABLES:
+        for name in SOURCE_TABLES:
             origins[(RAW_ZONE, name)] = table_path(inputs, name)
         origins[(CONTROL_ZONE, "load_marks")] = table_path(inputs, "load_marks")
         origins[(CONTROL_ZONE, "quality_rules")] = table_path(inputs, "quality_rules")
-    schemas = {**{n: s.schema for n, s in RAW_TABLES.items()},
+    schemas = {**{n: s.schema for n, s in SOURCE_TABLES.items()},
                **{n: s.schema for n, s in PROCESSED_TABLES.items()},
                "load_marks": LOAD_MARKS.schema, "quality_rules": QUALITY_RULES_SCHEMA}
     return Warehouse(spark, root, origins, schemas, MONTH_PARTITIONED_RAW if month_partitions else None)
@@ -157,7 +159,7 @@ def merge_batch_into_raw(spark: SparkSession, wh: Warehouse, table: str, batch:
     rewritten: the months of the target rows whose key the batch holds (the date is
     insert-only, so they stay in their month) and the months of the batch's own rows
     (where new rows land).  The list of months is small: at most one per month of data."""
-    spec = RAW_TABLES[table]
+    spec = SOURCE_TABLES[table]
     if not wh.has_full_month_layout(RAW_ZONE, table):
         target = wh.read(RAW_ZONE, table) if wh.exists(RAW_ZONE, table) else spark.createDataFrame([], spec.schema)
         return wh.write(RAW_ZONE, table, merge_into_raw(target, batch, spec), tag=tag)
@@ -177,7 +179,7 @@ def load_raw_table(spark: SparkSession, wh: Warehouse, table: str, landing_path:
     """Load a landed CSV batch into the raw table: read it by position with the
     table's schema (failing on a malformed record), log a preview, merge, commit
     (the new version tagged with ``tag``)."""
-    spec = RAW_TABLES[table]
+    spec = SOURCE_TABLES[table]
     batch = read_landing(spark, landing_path, spec.schema)
     preview(spark, landing_path)
     merge_batch_into_raw(spark, wh, table, batch, tag=tag)
@@ -322,9 +324,10 @@ class RefreshResult:
 
 
 def land_staged_batches(spark: SparkSession, wh: Warehouse, batches: Mapping[str, DataFrame],
-                        run_id: str | None = None) -> str:
+                        run_id: str | None = None, batch_id: str | None = None) -> str:
     """Land every staged batch (keyed by raw table name) in a new run folder as typed
     Parquet, recording each batch's greatest cursor value, then mark the run landed.
+    ``batch_id`` is the caller's name for these batches, kept with the run.
 
     Staged batches are already typed staging tables, so they land losslessly; the run
     folder is what a resumed refresh loads from."""
@@ -332,24 +335,47 @@ def land_staged_batches(spark: SparkSession, wh: Warehouse, batches: Mapping[str
     run = f"{wh.root}/landing/{run_id}"
 
     def land(table: str) -> tuple[str, dict]:
-        spec = RAW_TABLES[table]
+        spec = SOURCE_TABLES[table]
         landed = write_exact(batches[table].select(*spec.columns), f"{run}/{table}", spec.cursor)
         return table, {"rows": landed.rows, "max_cursor": mark_text(landed.max_cursor)}
 
     with ThreadPoolExecutor(max_workers=4) as pool:
         info = dict(pool.map(land, list(batches)))
+    for name, rows in landing_preview(spark, run, info).items():
+        log.info("refresh %s: first lines of %s: %s", run_id, name, rows)
+    if batch_id is not None:
+        fs.touch(spark, f"{wh.root}/batches/{quote(batch_id, safe='')}", run_id)
     fs.touch(spark, f"{run}/_LANDED", json.dumps(info))
     log.info("refresh %s: landed %s", run_id, info)
     return run_id
 
 
-def pending_run(spark: SparkSession, wh: Warehouse) -> str | None:
-    """The newest landing run that was landed but not completely loaded."""
+def landing_preview(spark: SparkSession, run: str, tables) -> dict[str, list]:
+    """A header and the first four records of each landed batch, as landing text."""
+    out = {}
+    for table in tables:
+        rows = landing_frame(spark.read.schema(SOURCE_TABLES[table].schema).parquet(f"{run}/{table}")).take(4)
+        out[table] = [SOURCE_TABLES[table].columns, *(list(r) for r in rows)]
+    return out
+
+
+def pending_runs(spark: SparkSession, wh: Warehouse) -> list[str]:
+    """Runs that were landed but not completely loaded, oldest first, without those that
+    a caller chose to leave behind."""
     base = f"{wh.root}/landing"
-    for run_id in reversed(fs.list_names(spark, base)):
-        if fs.exists(spark, f"{base}/{run_id}/_LANDED") and not fs.exists(spark, f"{base}/{run_id}/_LOADED"):
-            return run_id
-    return None
+    return [r for r in fs.list_names(spark, base)
+            if fs.exists(spark, f"{base}/{r}/_LANDED")
+            and not any(fs.exists(spark, f"{base}/{r}/{end}") for end in ("_LOADED", "_LEFT"))]
+
+
+def batch_run(spark: SparkSession, wh: Warehouse, batch_id: str | None) -> str | None:
+    """The run that landed the batches which the caller named ``batch_id``, if it got as
+    far as landing all of them."""
+    marker = f"{wh.root}/batches/{quote(batch_id or '', safe='')}"
+    if batch_id is None or not fs.exists(spark, marker):
+        return None
+    run_id = fs.read_text(spark, marker).strip()
+    return run_id if fs.exists(spark, f"{wh.root}/landing/{run_id}/_LANDED") else None
 
 
 def load_landed_run(spark: SparkSession, wh: Warehouse, run_id: str) -> None:
@@ -368,7 +394,7 @@ def load_landed_run(spark: SparkSession, wh: Warehouse, run_id: str) -> None:
             # The merge committed but the run stopped before recording it.
             fs.touch(spark, f"{run}/_LOADED_{table}", wh.current_path(RAW_ZONE, table))
         else:
-            spec = RAW_TABLES[table]
+            spec = SOURCE_TABLES[table]
             batch = spark.read.schema(spec.schema).parquet(f"{run}/{table}")
             path = merge_batch_into_raw(spark, wh, table, batch, tag=run_id)
             fs.touch(spark, f"{run}/_LOADED_{table}", path)
@@ -387,7 +413,7 @@ def load_landed_run(spark: SparkSession, wh: Warehouse, run_id: str) -> None:
 def batch_keys(spark: SparkSession, run: str, table: str) -> DataFrame:
     """The distinct keys of a landed batch, written once beside the run's markers so
     they outlive the batch itself."""
-    spec = RAW_TABLES[table]
+    spec = SOURCE_TABLES[table]
     path = fs.write_once(spark, f"{run}/_KEYS_{table}", f"{run}/_keys/{table}",
                          lambda p: spark.read.schema(spec.schema).parquet(f"{run}/{table}")
                          .select(*spec.keys).distinct().write.parquet(p))
@@ -497,21 +523,28 @@ def build_processed_zone(spark: SparkSession, wh: Warehouse,
 
 
 def refresh_warehouse(spark: SparkSession, wh: Warehouse, batches: Mapping[str, DataFrame],
-                      resume: bool = True) -> RefreshResult:
+                      resume: bool = True, batch_id: str | None = None) -> RefreshResult:
     """The whole refresh: land the staged batches, merge them into the raw zone,
     advance the marks, then build ``dim_customers``, ``dim_products`` and
     ``fact_sales`` with their quality checks.
 
-    With ``resume`` a run that was landed but not loaded is finished first from its
-    landed batches instead of landing the batches again."""
-    run_id = pending_run(spark, wh) if resume else None
-    landed_here = run_id is None
-    if landed_here:
-        run_id = land_staged_batches(spark, wh, batches)
+    With ``resume``, runs that were landed but not loaded are finished first, oldest
+    first, so an older batch never overwrites a newer one; without it they are left
+    behind for good.  Then the given batches are loaded, unless a finished run carries
+    the same ``batch_id``: name a batch to be able to repeat its refresh safely."""
+    for unfinished in pending_runs(spark, wh):
+        if resume:
+            log.info("refresh: finishing landed run %s", unfinished)
+            load_landed_run(spark, wh, unfinished)
+        else:
+            log.warning("refresh: leaving landed run %s behind", unfinished)
+            fs.touch(spark, f"{wh.root}/landing/{unfinished}/_LEFT")
+    run_id = batch_run(spark, wh, batch_id)
+    if run_id is not None and fs.exists(spark, f"{wh.root}/landing/{run_id}/_LOADED"):
+        log.info("refresh: batch %s was loaded by run %s", batch_id, run_id)
     else:
-        log.info("refresh: resuming landed run %s", run_id)
-    load_landed_run(spark, wh, run_id)
-    if landed_here:
+        run_id = land_staged_batches(spark, wh, batches, batch_id=batch_id)
+        load_landed_run(spark, wh, run_id)
         purge_staging(spark, wh, run_id)
     pending = unbuilt_runs(spark, wh)
     result = build_processed_zone(spark, wh, changed_keys(spark, wh, pending))

@@ -6,7 +6,10 @@ deterministic row per key), join, project.  The fact reads neither dimension.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from wareflow.model import CUSTOMERS, FACT_SALES, ORDER_HEADERS, ORDER_LINES, PRODUCT_LINES, PRODUCTS
 from wareflow.operators.clean import clean, clean_with_totals
@@ -30,3 +33,38 @@ def fact_sales(order_lines: DataFrame, order_headers: DataFrame) -> DataFrame:
     total; lines whose order is unknown keep null order columns."""
     out = lines_with_orders(clean_with_totals(order_lines, ORDER_LINES), clean(order_headers, ORDER_HEADERS))
     return out.select(*FACT_SALES.columns)
+
+
+def dim_dates(order_headers: DataFrame) -> DataFrame:
+    """One row per calendar day from the first to the last date of any order."""
+    dates = order_headers.select(F.explode(F.array("orderDate", "requiredDate", "shippedDate")).alias("day"))
+    span = dates.agg(F.min("day").alias("first"), F.max("day").alias("last")).where("first is not null")
+    days = span.select(F.explode(F.sequence("first", "last")).alias("calendarDate"))
+    day = F.col("calendarDate")
+    # The Thursday of a week is in the year that the week belongs to.
+    thursday = F.date_add(day, 3 - F.weekday(day))
+    return days.select(
+        "calendarDate", F.year(day).alias("year"), F.quarter(day).alias("quarter"), F.month(day).alias("month"),
+        F.dayofmonth(day).alias("dayOfMonth"), (F.weekday(day) + 1).alias("dayOfWeek"), F.weekofyear(day).alias("isoWeek"),
+        F.year(thursday).alias("isoYear"))
+
+
+def first_versions(dimension: DataFrame, day: str) -> DataFrame:
+    """The history of a dimension that begins on ``day``: one open version per row."""
+    return dimension.withColumns({"validFrom": F.lit(day).cast("date"), "validTo": F.lit(None).cast("date"), "isCurrent": F.lit(True)})
+
+
+def next_versions(history: DataFrame, state: DataFrame, keys: Sequence[str], day: str) -> DataFrame:
+    """``history`` after the dimension was seen as ``state`` on ``day``.
+
+    A row whose values differ closes its open version and opens another; equal rows, and
+    rows that ``state`` lacks, keep theirs.  Applying a state again changes nothing."""
+    keys = list(keys)
+    now = state.select(*keys, F.struct(*state.columns).alias("now"))
+    current = history.where("isCurrent").select(*keys, F.struct(*state.columns).alias("was"))
+    fresh = now.join(current, keys, "left").where(~F.col("now").eqNullSafe(F.col("was"))).select(*keys, "now")
+    changed = F.col("now").isNotNull() & F.col("isCurrent")
+    closed = history.join(fresh, keys, "left").withColumns({
+        "validTo": F.when(changed, F.lit(day).cast("date")).otherwise(F.col("validTo")),
+        "isCurrent": F.col("isCurrent") & ~changed})
+    return closed.select(*history.columns).unionByName(first_versions(fresh.select("now.*"), day))

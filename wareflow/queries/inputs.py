@@ -11,6 +11,7 @@ STAGED_SCHEMAS = {
     "staged_orders": SOURCE_TABLES["order_headers"].schema,
     "staged_order_lines": SOURCE_TABLES["order_lines"].schema,
     "staged_customers": SOURCE_TABLES["customers"].schema,
+    "staged_payments": SOURCE_TABLES["payments"].schema,
     "staged_products": SOURCE_TABLES["products"].schema,
 }
 

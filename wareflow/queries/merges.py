@@ -18,10 +18,8 @@ from wareflow.operators.merge import source_conflicts, upsert
 from wareflow.plans import star
 from wareflow.plans.jobs import (
     changed_keys,
-    extract_to_landing,
     land_staged_batches,
     load_landed_run,
-    load_raw_table,
     open_warehouse,
     purge_staging,
     update_processed_table,
@@ -167,6 +165,20 @@ UNION ALL
 SELECT * FROM product_lines WHERE productLine IS NULL
 """
 
+# Staged payments loaded into raw payments: date and amount updated.
+RAW_PAYMENTS_AFTER_LOAD_SQL = """
+WITH s AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY customerNumber, checkNumber ORDER BY
+      paymentDate ASC NULLS LAST, amount ASC NULLS LAST) AS rn FROM staged_payments) t WHERE rn = 1)
+SELECT t.customerNumber, t.checkNumber,
+       CASE WHEN s.checkNumber IS NULL THEN t.paymentDate ELSE s.paymentDate END AS paymentDate,
+       CASE WHEN s.checkNumber IS NULL THEN t.amount ELSE s.amount END AS amount
+FROM payments t LEFT JOIN s ON t.customerNumber = s.customerNumber AND t.checkNumber = s.checkNumber
+UNION ALL
+SELECT customerNumber, checkNumber, paymentDate, amount FROM s
+WHERE NOT EXISTS (SELECT 1 FROM payments t WHERE t.customerNumber = s.customerNumber AND t.checkNumber = s.checkNumber)
+"""
+
 # Raw order numbers matched by two or more staged rows.
 MERGE_CONFLICT_KEYS_SQL = """
 SELECT orderNumber, count(*) AS source_rows FROM staged_orders
@@ -192,15 +204,18 @@ def _warehouse(spark: SparkSession, folder: str, label: str) -> Warehouse:
     return open_warehouse(spark, work_dir(spark, label), folder)
 
 
-def _load_staged(spark: SparkSession, folder: str, raw_table: str) -> DataFrame:
+def _load(spark: SparkSession, folder: str, raw_table: str, batch: DataFrame) -> DataFrame:
     wh = _warehouse(spark, folder, f"load-{raw_table}")
-    batch = table(spark, folder, STAGED_BATCHES[raw_table])
     run_id = land_staged_batches(spark, wh, {raw_table: batch})
     load_landed_run(spark, wh, run_id)
     purge_staging(spark, wh, run_id)
     return wh.read(RAW_ZONE, raw_table)
 
 
+def _load_staged(spark: SparkSession, folder: str, raw_table: str) -> DataFrame:
+    return _load(spark, folder, raw_table, table(spark, folder, STAGED_BATCHES[raw_table]))
+
+
 def load_raw_orders(spark: SparkSession, folder: str) -> DataFrame:
     """The raw orders table after loading the staged orders batch."""
     return _load_staged(spark, folder, "order_headers")
@@ -221,12 +236,14 @@ def load_raw_products(spark: SparkSession, folder: str) -> DataFrame:
     return _load_staged(spark, folder, "products")
 
 
+def load_raw_payments(spark: SparkSession, folder: str) -> DataFrame:
+    """The raw payments table after loading the staged payments batch."""
+    return _load(spark, folder, "payments", table(spark, folder, "staged_payments"))
+
+
 def load_raw_product_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Product lines extracted in full to CSV landing (images as hex) and merged back."""
-    wh = _warehouse(spark, folder, "load-product_lines")
-    landed = extract_to_landing(spark, wh, "product_lines", {"product_lines": wh.read(RAW_ZONE, "product_lines")},
-                                load_type="full")
-    return load_raw_table(spark, wh, "product_lines", landed.landing.path)
+    """Product lines extracted in full, landed exactly and merged back into themselves."""
+    return _load(spark, folder, "product_lines", table(spark, folder, "product_lines"))
 
 
 def merge_dim_customers(spark: SparkSession, folder: str) -> DataFrame:

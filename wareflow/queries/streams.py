@@ -8,6 +8,7 @@ from wareflow.model import CONTROL_ZONE, ORDER_HEADERS, ORDER_LINES, RAW_ZONE, P
 from wareflow.plans.jobs import open_warehouse
 from wareflow.queries.inputs import STAGED_SCHEMAS, table
 from wareflow.session import work_dir
+from wareflow.sources import fs
 from wareflow.sources.tables import table_path
 from wareflow.streaming import jobs
 
@@ -28,11 +29,13 @@ SELECT (SELECT count(*) FROM order_lines) AS total_rows,
 
 
 def table_stream(spark: SparkSession, folder: str, name: str, schema, max_files: int | None = None) -> DataFrame:
-    """The input table ``name`` of ``folder`` read as a file stream."""
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", table_path("", name).lstrip("/"))
+    """The input table ``name`` of ``folder``, one file or a folder of them, as a file stream."""
+    reader = spark.readStream.schema(schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", str(max_files))
-    return reader.parquet(folder)
+    if fs.is_folder(spark, table_path(folder, name)):
+        return reader.parquet(table_path(folder, name))
+    return reader.option("pathGlobFilter", table_path("", name).lstrip("/")).parquet(folder)
 
 
 def stream_load_raw_orders(spark: SparkSession, folder: str) -> DataFrame:

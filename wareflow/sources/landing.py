@@ -20,7 +20,7 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -86,14 +86,6 @@ def write_exact(df: DataFrame, path: str, cursor: str | None = None) -> LandedBa
     return LandedBatch(path=path, rows=int(got.get("rows", 0) or 0), max_cursor=got.get("max_cursor"))
 
 
-def _text_schema(schema: T.StructType) -> T.StructType:
-    """The schema a landing file is read with: binary columns arrive as hex text."""
-    return T.StructType([
-        T.StructField(f.name, T.StringType() if isinstance(f.dataType, T.BinaryType) else f.dataType, True)
-        for f in schema.fields
-    ])
-
-
 # A null marker that landing text never holds, used when empty text must stay empty.
 NEVER_NULL = "\u0000"
 
@@ -106,28 +98,39 @@ def read_landing(spark: SparkSession, path: str, schema: T.StructType, empty_tex
     Null and empty text land alike; by default both read back as null.  With
     ``empty_text_as_null=False`` text columns keep ``""`` and other columns read an
     empty field as null."""
+    text = T.StructType([T.StructField(f.name, T.StringType(), True) for f in schema.fields])
+    options = {**CSV_OPTIONS, "mode": "FAILFAST", "enforceSchema": "true"}
     if not empty_text_as_null:
-        text = T.StructType([T.StructField(f.name, T.StringType(), True) for f in schema.fields])
-        raw = (spark.read.schema(text)
-               .options(mode="FAILFAST", enforceSchema="true", nullValue=NEVER_NULL, **CSV_OPTIONS)
-               .csv(path))
-        out = []
-        for f in schema.fields:
-            c = F.col(f.name)
-            if isinstance(f.dataType, T.StringType):
-                out.append(c)
-            elif isinstance(f.dataType, T.BinaryType):
-                out.append(F.unhex(F.when(c != "", c)).alias(f.name))
-            else:
-                out.append(F.when(c != "", c).cast(f.dataType).alias(f.name))
-        return raw.select(*out)
-    df = (spark.read.schema(_text_schema(schema))
-          .options(mode="FAILFAST", enforceSchema="true", **CSV_OPTIONS)
-          .csv(path))
-    return df.select(*[
-        F.unhex(F.col(f.name)).alias(f.name) if isinstance(f.dataType, T.BinaryType) else F.col(f.name)
-        for f in schema.fields
-    ])
+        options["nullValue"] = NEVER_NULL
+    out = []
+    for f in schema.fields:
+        c = F.col(f.name)
+        if not empty_text_as_null and not isinstance(f.dataType, T.StringType):
+            c = F.when(c != "", c)
+        fits, value, problem = typed_field(c, f)
+        message = F.concat(F.lit(f"malformed landing record: {problem}: "), F.col(f.name))
+        out.append(F.when(c.isNull() | fits, value).otherwise(F.raise_error(message)).cast(f.dataType).alias(f.name))
+    return spark.read.schema(text).options(**options).csv(path).select(*out)
+
+
+def typed_field(text: Column, field: T.StructField) -> tuple[Column, Column, str]:
+    """Whether a field's text is written as its type lands, its value, and what to say
+    if it is not.  Nothing is rounded, cut or completed."""
+    kind = field.dataType
+    value = text.try_cast(kind)
+    if isinstance(kind, T.StringType):
+        return F.lit(True), text, ""
+    if isinstance(kind, T.BinaryType):
+        return text.rlike(r"^([0-9a-fA-F]{2})*$"), F.unhex(text), f"{field.name} is not hexadecimal"
+    if isinstance(kind, T.IntegralType):
+        return text.rlike(INTEGER_TEXT) & value.isNotNull(), value, f"{field.name} is not an integer"
+    if isinstance(kind, T.DateType):
+        value = F.try_to_date(text, "yyyy-MM-dd")
+        return text.rlike(DATE_TEXT) & value.isNotNull(), value, f"{field.name} is not a YYYY-MM-DD date"
+    if isinstance(kind, T.DecimalType):
+        plain = rf"^-?[0-9]+(\.[0-9]{{1,{kind.scale}}})?$" if kind.scale else INTEGER_TEXT
+        return text.rlike(plain) & value.isNotNull(), value, f"{field.name} is not a {kind.simpleString()}"
+    return value.isNotNull(), value, f"{field.name} is not a {kind.simpleString()}"
 
 
 def numbered_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -190,7 +193,7 @@ def read_landing_quarantine(
     aside with a reason.
 
     A record is rejected when it does not hold exactly one field per column, when an
-    integer or date field does not parse (dates must be ``YYYY-MM-DD``), or when a
+    integer, date or decimal field is not written as it lands, or when a
     ``required`` field is empty.  Rejected records (line text, file, line number,
     reason) are written under ``quarantine_path``.  Returns ``(accepted, rejected)``,
     the accepted rows typed by ``schema``; the rejected set is read back from the
@@ -208,20 +211,9 @@ def read_landing_quarantine(
     typed = []
     for f in schema.fields:
         c = F.col(f"rec.{f.name}")
-        if isinstance(f.dataType, (T.LongType, T.IntegerType, T.ShortType)):
-            bad = c.isNotNull() & (~c.rlike(INTEGER_TEXT) | c.try_cast(f.dataType).isNull())
-            problems.append(F.when(bad, F.lit(f"{f.name} is not an integer")))
-            typed.append(c.try_cast(f.dataType).alias(f.name))
-        elif isinstance(f.dataType, T.DateType):
-            bad = c.isNotNull() & (~c.rlike(DATE_TEXT) | F.try_to_date(c, "yyyy-MM-dd").isNull())
-            problems.append(F.when(bad, F.lit(f"{f.name} is not a YYYY-MM-DD date")))
-            typed.append(F.try_to_date(c, "yyyy-MM-dd").alias(f.name))
-        elif isinstance(f.dataType, T.DecimalType):
-            bad = c.isNotNull() & c.try_cast(f.dataType).isNull()
-            problems.append(F.when(bad, F.lit(f"{f.name} is not a {f.dataType.simpleString()}")))
-            typed.append(c.try_cast(f.dataType).alias(f.name))
-        else:
-            typed.append(c.cast(f.dataType).alias(f.name))
+        fits, value, problem = typed_field(c, f)
+        problems.append(F.when(c.isNotNull() & ~fits, F.lit(problem)))
+        typed.append(value.alias(f.name))
         if f.name in required:
             problems.append(F.when(c.isNull(), F.lit(f"{f.name} is empty")))
     checked = parsed.withColumn("reason", F.concat_ws("; ", *problems))

@@ -129,12 +129,11 @@ class Warehouse:
         name = path.rsplit("/", 1)[-1]
         return name.split("_", 1)[1] if "_" in name else None
 
-    def snapshot_paths(self, zone: str, table: str) -> list[str]:
-        """Paths that hold the table's current state (to read it again later as it is now)."""
-        if self.has_full_month_layout(zone, table):
-            return self.month_paths(zone, table)
-        path = self.current_path(zone, table)
-        return [] if path is None else [path]
+    def has_tag(self, zone: str, table: str, tag: str) -> bool:
+        """Whether a committed version was written with ``tag``, however many followed."""
+        base = self.table_dir(zone, table)
+        return any(v.endswith(f"_{tag}") and fs.exists(self.spark, f"{base}/{v}/{SUCCESS}")
+                   for v in fs.list_names(self.spark, base))
 
     def write(self, zone: str, table: str, df: DataFrame, tag: str | None = None, months=None) -> str:
         """Write ``df`` as the table's next version and return its path.
@@ -152,7 +151,9 @@ class Warehouse:
             + (f"_{tag}" if tag else "")
         path = f"{self.table_dir(zone, table)}/{version}"
         if partitioned:
-            (df.withColumn(self.month_column(table), self.month_of(table))
+            # Grouping rows by month first keeps a version near one file per month; adaptive
+            # execution splits months that are too large for one task.
+            (df.withColumn(self.month_column(table), self.month_of(table)).hint("rebalance", self.month_column(table))
              .write.mode("errorifexists").partitionBy(self.month_column(table)).parquet(path))
         else:
             df.write.mode("errorifexists").parquet(path)

@@ -1,12 +1,11 @@
 """Streaming jobs.
 
-* :func:`stream_upsert` applies a stream of staged rows to a raw table.  Its state
-  is the staged rows seen so far, cut to the smallest row per key, plus every null-key
-  row, each tagged with its micro-batch; every micro-batch replaces its own rows in
-  that state (so a replay changes nothing) and rewrites the raw table as the upsert
-  of the state into the table as it was when the stream started.  The end state is
-  the one a single batch load of the whole stream would give, however the stream was
-  split, including insert-only columns of keys first inserted by an earlier batch.
+* :func:`stream_upsert` applies a stream of staged rows to a raw table.  Spark's state
+  store keeps the smallest row per key over the whole stream; each micro-batch merges
+  only the keys whose row changed into the table as it is then, so rows that other jobs
+  load meanwhile stay.  The keys that the stream inserted are recorded: their
+  insert-only columns still follow the smallest row, and the end state is the one a
+  single batch load would give, however the stream was split.
 * :func:`stream_extract` lands each micro-batch's rows past the mark as CSV in its
   own folder and advances the stored mark after each landing.  The filter keeps the
   mark the stream started with (recorded next to the checkpoint), so a restart never
@@ -23,17 +22,17 @@ once complete; a replayed batch whose output is already committed skips the writ
 
 from __future__ import annotations
 
-
-import json
 import logging
+import uuid
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wareflow.model import FACT_SALES, ORDER_HEADERS, TableSpec
 from wareflow.operators import watermarks
-from wareflow.operators.clean import all_present, any_missing, clean, dedup
+from wareflow.operators.clean import all_present, any_missing, clean
 from wareflow.operators.incremental import mark_text, parse_mark, past_mark
 from wareflow.operators.joins import lines_with_orders
 from wareflow.operators.merge import upsert
@@ -44,7 +43,6 @@ from wareflow.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
-BATCH = "__batch_id"
 COMMITTED = "_COMMITTED"
 
 
@@ -86,38 +84,42 @@ def stream_upsert(spark: SparkSession, stream: DataFrame, wh: Warehouse, zone: s
                   checkpoint: str) -> DataFrame:
     """Apply a stream of staged rows to ``zone.<spec.name>`` and return the final table."""
     keys = list(spec.keys)
-    base = json.loads(_remember(spark, f"{checkpoint}/_base", json.dumps(wh.snapshot_paths(zone, spec.name))))
-    state_table = f"{spec.name}__staged_state"
-    state_zone = f"{zone}__stream"
-
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.select(*spec.columns).withColumn(BATCH, F.lit(batch_id).cast("bigint"))
-        if wh.exists(state_zone, state_table):
-            prev = wh.read(state_zone, state_table).where(F.col(BATCH) != batch_id)
-            rows = prev.unionByName(rows)
-        keyed = dedup(rows.where(all_present(keys)), keys, list(spec.merge_order) + [BATCH])
-        state = keyed.unionByName(rows.where(any_missing(keys)))
-        wh.write(state_zone, state_table, state)
-        current = wh.read(state_zone, state_table).drop(BATCH)
-        target = spark.read.schema(spec.schema).parquet(*base) if base else spark.createDataFrame([], spec.schema)
+    run = _remember(spark, f"{checkpoint}/_stream_id", uuid.uuid4().hex[:12])
+    rank = [*spec.merge_order, *(c for c in spec.non_key_columns if c not in spec.merge_order)]
+    best = (stream.where(all_present(keys)).groupBy(*keys).agg(F.min(smallest_struct(rank)).alias("best"))
+            .select(*keys, *[F.col(f"best.{c}").alias(c) for c in rank]).select(*spec.columns))
+
+    def apply(kind: str, changed: DataFrame, batch_id: int) -> None:
+        tag = f"{run}-{kind}{batch_id}"
+        if wh.has_tag(zone, spec.name, tag):
+            log.info("stream upsert %s: batch %d was applied before", spec.name, batch_id)
+            return
+        path = commit_once(spark, f"{checkpoint}/{kind}", batch_id, lambda p: changed.select(*spec.columns).write.parquet(p))
+        rows = spark.read.schema(spec.schema).parquet(path)
+        target = wh.read(zone, spec.name) if wh.exists(zone, spec.name) else spark.createDataFrame([], spec.schema)
+        source = rows.where(all_present(keys)).select(*keys)
+        if kind == "keyed":
+            held = target.select(*keys).join(source, keys, "left_semi").distinct()
+            commit_once(spark, f"{checkpoint}/inserted", batch_id,
+                        lambda p: source.join(held, keys, "left_anti").write.parquet(p))
+        paths = committed_paths(spark, f"{checkpoint}/inserted")
+        own = spark.read.parquet(*paths) if paths else source.limit(0)
+        months = None
         if wh.has_full_month_layout(zone, spec.name):
-            # The state only grows, so rewriting the months it touches (months of base
-            # rows it matches and of its own rows) keeps every other month correct.
             month = wh.month_of(spec.name).alias("month")
-            matched = target.join(current.where(all_present(keys)).select(*keys), keys, "left_semi").select(month)
-            months = sorted({r["month"] for r in matched.unionByName(current.select(month)).distinct().collect()},
-                            key=lambda m: (m is None, m or ""))
-            in_months = wh.month_of(spec.name).isin([m for m in months if m is not None])
-            if None in months:
-                in_months = in_months | wh.month_of(spec.name).isNull()
-            wh.write(zone, spec.name, upsert(target.where(in_months), current, keys, spec.update_columns,
-                                             spec.merge_order, on_duplicate="unique"), months=months)
-        else:
-            wh.write(zone, spec.name, upsert(target, current, keys, spec.update_columns, spec.merge_order,
-                                             on_duplicate="unique"))
+            touched = target.join(source, keys, "left_semi").select(month).unionByName(rows.select(month))
+            months = sorted({r["month"] for r in touched.distinct().collect()}, key=lambda m: (m is None, m or ""))
+            target = wh.read(zone, spec.name, months=months)
+        # The stream's own insertions follow the smallest row in every column.
+        corrected = upsert(target, rows.join(own, keys, "left_semi"), keys, on_duplicate="unique")
+        merged = upsert(corrected, rows.join(own, keys, "left_anti"), keys, spec.update_columns, on_duplicate="unique")
+        wh.write(zone, spec.name, merged, tag=tag, months=months)
         log.info("stream upsert %s: batch %d applied", spec.name, batch_id)
 
-    _run(stream.writeStream.foreachBatch(apply), f"{checkpoint}/stream")
+    _run(best.writeStream.outputMode("update").foreachBatch(partial(apply, "keyed")), f"{checkpoint}/stream")
+    # Rows without a whole key match nothing and are all appended.
+    unkeyed = stream.where(any_missing(keys))
+    _run(unkeyed.writeStream.foreachBatch(partial(apply, "unkeyed")), f"{checkpoint}/unkeyed")
     return wh.read(zone, spec.name)
 
 
