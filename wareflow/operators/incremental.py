@@ -89,8 +89,3 @@ def cursor_rank(df: DataFrame, cursor: str, rank_column: str = "cursor_rank",
     if ranged.count() <= broadcast_limit:
         ranked = F.broadcast(ranked)
     return df.join(ranked, cursor, "left").select(*df.columns, rank_column)
-
-
-def newest_value(df: DataFrame, cursor: str):
-    """The greatest non-null ``cursor`` value of ``df`` (None when there is none)."""
-    return df.agg(F.max(F.col(cursor)).alias("m")).collect()[0]["m"]

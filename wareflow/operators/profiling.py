@@ -96,10 +96,6 @@ def change_summary(changes: DataFrame, count_name: str) -> DataFrame:
             .select("change", F.coalesce(F.col(count_name), F.lit(0)).cast("bigint").alias(count_name)))
 
 
-def keyed(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return df.where(all_present(keys))
-
-
 def missing_parents(child: DataFrame, child_column: str, parent: DataFrame, parent_column: str) -> DataFrame:
     """How many distinct non-null ``child_column`` values match no ``parent_column``
     value exactly, and how many child rows hold them: ``missing_keys, orphan_rows``.

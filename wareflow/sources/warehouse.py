@@ -167,6 +167,10 @@ class Warehouse:
     def _repoint_catalog(self, zone: str, table: str, path: str) -> None:
         if not self.spark.catalog.databaseExists(zone):
             return
+        # The database may belong to another warehouse, whose tables must not move.
+        own = fs.qualify(self.spark, f"{self.root}/{zone}").rstrip("/")
+        if self.spark.catalog.getDatabase(zone).locationUri.rstrip("/") != own:
+            return
         if not self.spark.catalog.tableExists(f"{zone}.{table}"):
             return
         self.spark.sql(f"ALTER TABLE `{zone}`.`{table}` SET LOCATION '{fs.qualify(self.spark, path)}'")
