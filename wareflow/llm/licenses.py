@@ -8,7 +8,7 @@ operations, and a notice that many files share is compared once.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wareflow.llm.shared import stored
@@ -54,12 +54,13 @@ def _vectors(lines: DataFrame, key: str, idf: DataFrame) -> DataFrame:
 def match_notices(lines: DataFrame, notices: list[tuple[str, str]], least: float) -> DataFrame:
     """The licence of each distinct line: ``line_key``, ``license`` and ``similarity`` for
     those of ``lines`` (``line_key``, ``line``) that reach ``least``."""
-    known = lines.sparkSession.createDataFrame(
-        [(f"notice {i}", name, line) for i, (name, line) in enumerate(notices)], "notice string, license string, line string")
+    known = lines.sparkSession.range(1).select(F.inline(F.array(*(
+        F.struct(F.lit(f"notice {i}").alias("notice"), F.lit(name).alias("license"), F.lit(line).alias("line"))
+        for i, (name, line) in enumerate(notices)))))
     every = lines.select("line_key", "line").union(known.select("notice", "line"))
     size = every.agg(F.count("*").alias("size"))
     seen = every.select(F.explode(F.array_distinct(_terms(F.col("line")))).alias("term")).groupBy("term").agg(F.count("*").alias("lines"))
-    # The benchmark of rarity is one row, so joining it adds no rows.
+    # The size is one row, so joining it adds no rows.
     idf = stored(seen.join(F.broadcast(size)).select("term", (F.log((1 + F.col("size")) / (1 + F.col("lines"))) + 1).alias("idf")),
                  "notice-terms")
     ours = _vectors(lines, "line_key", idf)
