@@ -58,11 +58,9 @@ def match_notices(lines: DataFrame, notices: list[tuple[str, str]], least: float
         F.struct(F.lit(f"notice {i}").alias("notice"), F.lit(name).alias("license"), F.lit(line).alias("line"))
         for i, (name, line) in enumerate(notices)))))
     every = lines.select("line_key", "line").union(known.select("notice", "line"))
-    size = every.agg(F.count("*").alias("size"))
+    size = every.count()
     seen = every.select(F.explode(F.array_distinct(_terms(F.col("line")))).alias("term")).groupBy("term").agg(F.count("*").alias("lines"))
-    # The size is one row, so joining it adds no rows.
-    idf = stored(seen.join(F.broadcast(size)).select("term", (F.log((1 + F.col("size")) / (1 + F.col("lines"))) + 1).alias("idf")),
-                 "notice-terms")
+    idf = stored(seen.select("term", (F.log(F.lit(1 + size) / (1 + F.col("lines"))) + 1).alias("idf")), "notice-terms")
     ours = _vectors(lines, "line_key", idf)
     theirs = _vectors(known, "notice", idf).withColumnRenamed("weight", "theirs")
     cosine = ours.join(F.broadcast(theirs), "term").groupBy("line_key", "notice").agg(
