@@ -60,17 +60,15 @@ def child_past_mark(child: DataFrame, parent: DataFrame, key: str, cursor: str,
     return c.join(p, key, "inner").select(*c.columns, cursor)
 
 
-def cursor_rank(df: DataFrame, cursor: str, rank_column: str = "cursor_rank",
-                broadcast_limit: int = 1_000_000) -> DataFrame:
+def cursor_rank(df: DataFrame, cursor: str, rank_column: str = "cursor_rank") -> DataFrame:
     """``df`` plus a dense rank of ``cursor``, newest first (rows sharing a value share
     a rank).
 
     Only the distinct cursor values are ranked, and never in one task: they are
     range-partitioned newest first (pinned with a reliable checkpoint so each value
     keeps its range), ranked within each range, and offset by the sizes of the ranges
-    before it, a table of one row per partition.  The ranked values are joined back,
-    broadcast when their counted number allows it and shuffled otherwise (a hot
-    value is then split by adaptive execution)."""
+    before it, a table of one row per partition.  How the ranked values are joined back
+    is Spark's choice; adaptive execution splits a hot value."""
     from wareflow.session import shared_dir
 
     spark = df.sparkSession
@@ -86,6 +84,4 @@ def cursor_rank(df: DataFrame, cursor: str, rank_column: str = "cursor_rank",
     offsets = sizes.select("__part", (F.sum("__n").over(Window.orderBy("__part")) - F.col("__n")).alias("__offset"))
     ranked = local.join(F.broadcast(offsets), "__part").select(
         cursor, (F.col("__offset") + F.col("__local")).cast(T.IntegerType()).alias(rank_column))
-    if ranged.count() <= broadcast_limit:
-        ranked = F.broadcast(ranked)
     return df.join(ranked, cursor, "left").select(*df.columns, rank_column)
