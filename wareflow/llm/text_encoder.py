@@ -37,7 +37,7 @@ class TextEncoder(dict):
     memory stays bounded whatever the texts hold.
     """
 
-    def __init__(self, tokenizer_json: str, most: int = 600_000):
+    def __init__(self, tokenizer_json: str, most: int = 450_000):
         super().__init__()
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.tokenizer.encode_special_tokens = True
