@@ -40,7 +40,7 @@ class WordHashes(dict):
     """Remembers the 64-bit hash of each lower-cased word.  It forgets everything when
     it holds ``most`` words, so its memory is bounded whatever the texts contain."""
 
-    def __init__(self, most: int = 300_000):
+    def __init__(self, most: int = 150_000):
         super().__init__()
         self.most = most
 

@@ -15,6 +15,8 @@ from array import array
 
 from tokenizers import Tokenizer
 
+from wareflow.llm.shared import WORD_HASHES
+
 # Letters whose encoding needs neither Unicode normalisation nor context.
 LATIN = string.ascii_letters + "".join(chr(c) for c in range(0xC0, 0x100) if chr(c).isalpha())
 
@@ -37,7 +39,7 @@ class TextEncoder(dict):
     memory stays bounded whatever the texts hold.
     """
 
-    def __init__(self, tokenizer_json: str, most: int = 450_000):
+    def __init__(self, tokenizer_json: str, most: int = 250_000):
         super().__init__()
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.tokenizer.encode_special_tokens = True
@@ -76,5 +78,6 @@ def encoder(tokenizer_json: str) -> TextEncoder:
     """The encoder of a tokenizer file's content, shared by all tasks of one worker."""
     key = hash(tokenizer_json)
     if key not in _ENCODERS:
+        WORD_HASHES.clear()  # a worker that goes on to encode needs that memory
         _ENCODERS[key] = TextEncoder(tokenizer_json)
     return _ENCODERS[key]
