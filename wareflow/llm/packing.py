@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wareflow.llm.shared import bounded_rows, running_offsets, stored
+from wareflow.llm.shared import bounded_rows, running_offsets, slices, stored
 from wareflow.llm.token_files import encoded
 
 PIECES = ("doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, source string, "
@@ -115,8 +115,9 @@ def pack(docs: DataFrame, tokenizer_file: str, end_id: int, sequence_tokens: int
 
     Returns a row per piece: ``doc_id``, ``start`` (ids of the document before it),
     ``length``, ``doc_tokens``, ``sequence_id``, ``offset`` in the sequence, ``source``
-    and ``tokens``, the piece's ids as little-endian unsigned 32-bit integers.  Every sequence but the last is full.  A null or empty text still
-    gives the end id; a null source is a source of its own; an empty table gives no row.
+    and ``tokens``, the piece's ids as little-endian unsigned 32-bit integers.  Every
+    sequence but the last is full.  A null or empty text still gives the end id; a null
+    source is a source of its own; an empty table gives no row.
     The driver gets one row per source, and fails beyond ``most_sources``.
     """
     window = sequence_tokens * window_sequences
@@ -131,7 +132,7 @@ def pack(docs: DataFrame, tokenizer_file: str, end_id: int, sequence_tokens: int
         "doc_id", "queue", (F.col("before") + F.col("start_in_part")).alias("start"), "n_tokens", "tokens")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (part for whole in batches for part in slices(whole, "tokens")):
             out: list[list] = [[], [], [], [], [], [], []]
             pieces: list[memoryview] = []
             ids, queues, starts, sizes = (batch[c].to_pylist() for c in ("doc_id", "queue", "start", "n_tokens"))
