@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
@@ -19,18 +20,33 @@ def read(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+@contextmanager
+def small_batches(spark: SparkSession, most_bytes: int = 4 << 20) -> Iterator[None]:
+    """Jobs run inside pass rows to Python in batches of about ``most_bytes``.  Both the
+    JVM and the worker hold a batch more than once, which long texts would make costly."""
+    name = "spark.sql.execution.arrow.maxBytesPerBatch"
+    before = spark.conf.get(name)
+    spark.conf.set(name, f"{most_bytes}b")
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def stored(df: DataFrame, label: str) -> DataFrame:
     """``df`` written once to a new folder under the cluster's shared folder and read
     back, so later steps neither recompute it nor depend on any executor's disk."""
     path = work_dir(df.sparkSession, label)
-    df.write.parquet(path)
+    with small_batches(df.sparkSession):
+        df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def bounded_rows(df: DataFrame, most: int, what: str) -> list:
     """The rows of a table that must be small, such as one row per language.  Fails
     beyond ``most`` rows instead of growing the Spark driver's memory or cutting rows."""
-    rows = df.limit(most + 1).collect()
+    with small_batches(df.sparkSession):
+        rows = df.limit(most + 1).collect()
     if len(rows) > most:
         raise ValueError(f"more than {most} {what}")
     return rows
@@ -85,7 +101,7 @@ def list_array(values: np.ndarray, lengths: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(offsets), pa.array(values))
 
 
-def slices(batch: pa.RecordBatch, column: str, most_bytes: int = 2_000_000) -> Iterator[pa.RecordBatch]:
+def slices(batch: pa.RecordBatch, column: str, most_bytes: int = 500_000) -> Iterator[pa.RecordBatch]:
     """Cut a batch where its texts pass ``most_bytes``, so what a task derives from one
     slice stays small even if many texts are very long."""
     texts = batch.column(column)
