@@ -18,7 +18,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wareflow.llm.shared import list_array, running_offsets, slices
+from wareflow.llm.shared import list_array, running_offsets, slices, small_batches
 from wareflow.llm.text_encoder import encoder
 
 ENCODED = "doc_id long, queue string, part int, start_in_part long, n_tokens long, tokens "
@@ -64,15 +64,16 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
     Rows with the same id all stay, in any order.  An empty table gives empty files.
     """
     ordered = docs.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id")
-    (encoded(ordered, tokenizer_file, end_id).drop("queue").write
-     .option("parquet.writer.version", "PARQUET_2_0")
-     .option("parquet.enable.dictionary", "true")
-     .option("parquet.enable.dictionary#doc_id", "false")
-     .option("parquet.enable.dictionary#start_in_part", "false")
-     .option("parquet.block.size", row_group_bytes)
-     .option("parquet.page.size", page_bytes)
-     .option("parquet.page.row.count.limit", page_rows)
-     .parquet(path))
+    with small_batches(docs.sparkSession):
+        (encoded(ordered, tokenizer_file, end_id).drop("queue").write
+         .option("parquet.writer.version", "PARQUET_2_0")
+         .option("parquet.enable.dictionary", "true")
+         .option("parquet.enable.dictionary#doc_id", "false")
+         .option("parquet.enable.dictionary#start_in_part", "false")
+         .option("parquet.block.size", row_group_bytes)
+         .option("parquet.page.size", page_bytes)
+         .option("parquet.page.row.count.limit", page_rows)
+         .parquet(path))
 
 
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:
