@@ -51,6 +51,7 @@ def encoded(docs: DataFrame, tokenizer_file: str, end_id: int, queue: str | None
                     [batch["doc_id"], batch["queue"], pa.array(np.full(len(found), part, np.int32)),
                      pa.array(starts), pa.array(lengths), tokens],
                     ["doc_id", "queue", "part", "start_in_part", "n_tokens", "tokens"])
+        ids.clear()  # the worker goes on to other tasks
 
     named = F.col(queue).cast("string") if queue else F.lit(None).cast("string")
     return docs.select(F.col("doc_id").cast("long"), named.alias("queue"), "text").mapInArrow(
