@@ -232,10 +232,19 @@ def test_initial_load_resumes_without_applying_a_batch_twice(spark, small, monke
             raise RuntimeError("simulated stop while loading order lines")
         return real(spark_, wh_, t, path, tag=tag)
 
+    touch = jobs.fs.touch
+
+    def stopping(spark_, path, text=""):
+        if path.endswith("_EXTRACTED_products"):
+            raise RuntimeError("simulated stop after landing products, before noting it")
+        touch(spark_, path, text)
+
     monkeypatch.setattr(jobs, "load_raw_table", failing)
+    monkeypatch.setattr(jobs.fs, "touch", stopping)
     with __import__("pytest").raises(RuntimeError):
         jobs.load_from_source(spark, wh, source)
     monkeypatch.setattr(jobs, "load_raw_table", real)
+    monkeypatch.setattr(jobs.fs, "touch", touch)
     assert rows(wh.read(CONTROL_ZONE, "load_marks")) == rows(marks.seed(None, marks.defaults(spark)))
     jobs.load_from_source(spark, wh, source)
     assert snapshot(wh) == expected

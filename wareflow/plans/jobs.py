@@ -130,8 +130,10 @@ def extract_to_landing(
     observed during the landing write (no second scan of a source that may change)."""
     control = wh.read(CONTROL_ZONE, "load_marks")
     rows, cursor, mark = extract_rows(table, source, control, load_type)
-    run_id = run_id or new_run_id()
-    landed = write_landing(rows, f"{wh.root}/landing/{run_id}/{table}", cursor)
+    folder = f"{wh.root}/landing/{run_id or new_run_id()}/{table}"
+    if run_id:  # a resumed run may hold what an attempt that stopped has landed
+        folder = f"{folder}/{new_run_id()}"
+    landed = write_landing(rows, folder, cursor)
     new_mark = None
     if load_type == "incremental" and landed.rows > 0:
         new_mark = mark_text(landed.max_cursor)
