@@ -5,6 +5,7 @@ from collections import Counter
 
 import numpy as np
 
+from wareflow.llm import near_duplicates
 from wareflow.llm.components import connected
 from wareflow.llm.near_duplicates import bag_signatures, near_duplicate_classes, without_near_duplicates
 
@@ -56,6 +57,24 @@ def test_large_group_of_copies_is_one_class(spark):
     assert {r["class_id"] for r in near_duplicate_classes(spark.createDataFrame(rows, SCHEMA)).collect()} == {0}
 
 
+def test_copies_linked_only_through_their_original_are_one_class(spark):
+    base = words(5, 500)
+    rows = [(0, " ".join(base), "x", "x")]
+    for i in range(1, 501):
+        changed = set(random.Random(i).sample(range(500), 8))
+        rows.append((i, " ".join(f"x{i}" if k in changed else w for k, w in enumerate(base)), "x", "x"))
+    bags = [Counter(zip(*(t.split()[k:] for k in range(5)))) for _, t, *_ in rows]
+    linked = {i for i, bag in enumerate(bags) if (both := (bags[0] & bag).total()) >= 0.8 * (bags[0].total() + bag.total() - both)}
+    got = {r["doc_id"]: r["class_id"] for r in near_duplicate_classes(spark.createDataFrame(rows, SCHEMA)).collect()}
+    lost = [i for i in linked if got[i] != 0]
+    assert len(linked) > 450 and len(lost) <= 5  # bands miss a few links at 0.8 to 0.9
+
+
+def test_blocks_find_the_links_of_all_pairs(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "BLOCK_RUNS", 2_000)
+    test_copies_linked_only_through_their_original_are_one_class(spark)
+
+
 def test_empty_table(spark):
     assert near_duplicate_classes(spark.createDataFrame([], SCHEMA)).count() == 0
 

@@ -8,7 +8,9 @@ to their weighted Jaccard similarity, and a run stops as soon as its next point
 too late for every component, so long documents cost little more than reading them.
 
 Signatures are cut into bands; documents that share a band are compared by their exact
-multiset overlap, and links are joined to groups.
+multiset overlap, and links are joined to groups.  Two documents of each band are compared
+with all of it first, which joins most large groups; only in bands that still hold several
+groups is every document compared with every other one outside its group.
 """
 
 from __future__ import annotations
@@ -26,6 +28,8 @@ from wareflow.llm.shared import WORD_HASHES, list_array, mix, slices, stored, wo
 
 COMPONENTS = 128
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
+# What a block of documents that are compared with each other holds at most, on average.
+BLOCK_RUNS, BLOCK_DOCUMENTS = 500_000, 500
 
 
 def bag_signatures(runs: np.ndarray, counts: np.ndarray, owner: np.ndarray, owners: int) -> np.ndarray:
@@ -119,6 +123,64 @@ def _overlap(least: float):
     return overlap
 
 
+def _links_between_groups(least: float):
+    """Links between the documents of two blocks, enough to join all groups that any pair
+    of them links.  Pairs that are already joined, directly or through others, are skipped."""
+    def links(table: pa.Table) -> pa.Table:
+        bags = [np.frombuffer(b.as_buffer(), "<u4") for b in table["bag"]]
+        sizes, ids = np.array([len(b) for b in bags]), table["doc_id"].to_numpy()
+        left, right = (table[side].to_numpy() for side in ("left", "right"))
+        group = np.unique(table["class_id"].to_numpy(), return_inverse=True)[1]
+        _, element, often = np.unique(np.concatenate(bags), return_inverse=True, return_counts=True)
+        owner, shared = np.repeat(np.arange(len(bags)), sizes), often[element] > 1
+        # What many edited copies come from shares most with the others, so it goes first.
+        common = np.bincount(owner, often[element], len(bags)) / sizes
+        ends = np.r_[0, np.cumsum(np.bincount(owner[shared], minlength=len(bags)))]
+        element, owner = element[shared], owner[shared]
+        theirs, its_owner = element[right[owner]], owner[right[owner]]
+        marked, out = np.zeros(len(often), bool), []
+        for one in sorted(np.flatnonzero(left), key=lambda i: -common[i]):
+            open_ = right & (group != group[one]) & (np.minimum(sizes, sizes[one]) >= least * np.maximum(sizes, sizes[one]))
+            if not open_.any():
+                continue
+            mine = element[ends[one] : ends[one + 1]]
+            marked[mine] = True
+            both = np.bincount(its_owner[marked[theirs]], minlength=len(bags))
+            marked[mine] = False
+            found = np.flatnonzero(open_ & (both >= least * (sizes + sizes[one] - both)))
+            found = found[np.unique(group[found], return_index=True)[1]]
+            out += [(ids[one], ids[other]) for other in found]
+            group[np.isin(group, group[found])] = group[one]
+        return pa.table({"a": pa.array([a for a, _ in out], pa.int64()), "b": pa.array([b for _, b in out], pa.int64())})
+    return links
+
+
+def _remaining_links(texts: DataFrame, banded: DataFrame, groups: DataFrame, words: int, similarity: float) -> DataFrame:
+    """Links between different ``groups`` (``doc_id``, ``class_id``) within the bands.
+
+    A band is cut into blocks of bounded size, and each pair of blocks is a task of its own.
+    Bands of three documents or fewer are left out: two compared with all are all pairs.
+    """
+    grouped = banded.join(groups, "doc_id", "left").withColumn("class_id", F.coalesce("class_id", "doc_id"))
+    mixed = grouped.groupBy("band").agg(
+        F.count("*").alias("members"), F.min("class_id").alias("least"), F.max("class_id").alias("most"),
+        F.sum("runs").alias("all_runs"), F.sum(F.xxhash64("doc_id").cast("decimal(38,0)")).alias("same"))
+    # Bands with the same documents need only one comparison.
+    mixed = mixed.where("members > 3 and least != most").groupBy("members", "same").agg(
+        F.min("band").alias("band"), F.any_value("all_runs").alias("all_runs"))
+    blocks = F.ceil(F.greatest(F.col("all_runs") / BLOCK_RUNS, F.col("members") / BLOCK_DOCUMENTS))
+    members = stored(grouped.join(mixed.select("band", blocks.alias("blocks")), "band"), "near-duplicates")
+    bags = stored(texts.join(members.select("doc_id").distinct(), "doc_id", "left_semi").mapInArrow(
+        _multisets(words), "doc_id long, bag binary"), "near-duplicates")
+    block = F.pmod(F.xxhash64("doc_id"), "blocks")
+    paired = members.withColumn("block", block).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    paired = paired.select("band", F.least("block", "other").alias("first"), F.greatest("block", "other").alias("second"),
+                           "doc_id", "class_id", (F.col("block") <= F.col("other")).alias("left"),
+                           (F.col("block") >= F.col("other")).alias("right"))
+    return paired.join(bags, "doc_id").groupBy("band", "first", "second").applyInArrow(
+        _links_between_groups(similarity), "a long, b long")
+
+
 def near_duplicate_classes(docs: DataFrame, words: int = 5, similarity: float = 0.8, band_rows: int = 6) -> DataFrame:
     """The class of near-duplicates of every document.
 
@@ -130,9 +192,10 @@ def near_duplicate_classes(docs: DataFrame, words: int = 5, similarity: float =
     matches texts with the same words.  Needs unique ``doc_id`` and ``text``; ignores
     other columns.
 
-    Each band's documents are compared with the first and the last of them, in an order
-    that is random in each band, instead of with each other: work grows with the number
-    of documents however large a group is, and close texts meet in several bands.
+    Each band's documents are first compared with two of them, chosen at random in each
+    band.  Where this leaves more than one group in a band, all pairs between its groups are
+    compared, so no link within a band is missed; that work grows with the square of the
+    band's documents, but not for groups of close copies, which are joined by then.
     """
     texts = docs.select(F.col("doc_id").cast("long"), "text")
     features = stored(texts.mapInArrow(_features(words, band_rows), "doc_id long, text_key binary, runs long, bands array<long>"),
@@ -157,7 +220,9 @@ def near_duplicate_classes(docs: DataFrame, words: int = 5, similarity: float =
                   "near-duplicates")
     links = (pairs.join(bags.toDF("a", "bag_a"), "a").join(bags.toDF("b", "bag_b"), "b")
              .select("a", "b", "bag_a", "bag_b").mapInArrow(_overlap(similarity), "a long, b long"))
-    groups = connected(links).toDF("copies_of", "class_id")
+    groups = connected(links).toDF("doc_id", "class_id")
+    rest = _remaining_links(texts, banded, groups, words, similarity)
+    groups = connected(groups.toDF("a", "b").union(rest)).toDF("copies_of", "class_id")
 
     copies = features.join(distinct.select("text_key", F.col("doc_id").alias("copies_of")), "text_key", "left")
     copies = copies.select("doc_id", F.coalesce("copies_of", "doc_id").alias("copies_of"))
