@@ -70,3 +70,16 @@ def test_leaks_copied_edited_and_hot(spark):
     assert (got[1, 1]["score"], got[1, 1]["first_word"], got[1, 1]["end_word"]) == (1.0, 40, 80)
     assert sorted(r["doc_id"] for r in without_contaminated(docs, benchmark).collect()) == [3, 4, 5, 6]
     assert contaminated(docs.limit(0), benchmark).count() == contaminated(docs, benchmark.limit(0)).count() == 0
+
+
+def test_copies_with_every_sixth_to_ninth_word_changed(spark):
+    items, rows = [], []
+    for item, (length, every) in enumerate((n, k) for n in (20, 38, 59) for k in (6, 7, 8, 9)):
+        text = [f"i{item}w{i}" for i in range(length)]
+        items.append((item, " ".join(text)))
+        rows.append((item, " ".join("other" if i % every == every - 1 else w for i, w in enumerate(text)), None, "x"))
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    exact = [(100 + item, text, None, "x") for item, text in items]
+    for docs in (rows, rows + exact):
+        got = {(r["doc_id"], r["item_id"]) for r in contaminated(spark.createDataFrame(docs, DOCS), benchmark).collect()}
+        assert got == {(doc_id, doc_id % 100) for doc_id, *_ in docs}

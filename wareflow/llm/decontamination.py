@@ -1,10 +1,9 @@
 """Finding training documents that hold benchmark items, copied or edited.
 
-Runs of a few words are counted over the whole corpus, and in every stretch of a
-benchmark item the rarest run becomes a seed.  Passages around seeds are joined to the
-items and scored by Smith-Waterman alignment, which tolerates replaced, dropped and
-inserted words.  Choosing seeds by rank rather than by a limit on their count also finds
-items that were copied into very many documents.
+Every run of a few words of a benchmark item is a seed.  Passages around seeds are joined
+to the items and scored by Smith-Waterman alignment, which tolerates replaced, dropped and
+inserted words.  A passage that lacks too many of an item's words to reach the least score
+is not aligned with it.
 """
 
 from __future__ import annotations
@@ -14,7 +13,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wareflow.llm.shared import WORD_HASHES, bounded_rows, slices, stored, word_grams
@@ -66,24 +65,10 @@ def _item_runs(run_words: int):
             for item, words in zip(batch["item_id"], batch["item_words"]):
                 found = word_grams(np.frombuffer(words.as_buffer(), np.uint64), run_words).view(np.int64)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array([item.as_py()] * len(found), pa.int64()), pa.array(np.arange(len(found))), pa.array(found)],
-                    ["item_id", "position", "run"])
+                    [pa.array([item.as_py()] * len(found), pa.int64()), pa.array(found)], ["item_id", "run"])
     return runs
 
 
-def _count(bitmap: Broadcast, run_words: int):
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for whole in batches:
-            for batch in slices(whole, "text"):
-                found = []
-                for text in batch["text"].to_pylist():
-                    runs = word_grams(WORD_HASHES.of(text), run_words)
-                    found.append(runs[_known(bitmap.value, runs)])
-                runs, n = np.unique(np.concatenate(found), return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(runs.view(np.int64)), pa.array(n)], ["run", "n"])
-    return count
-
-
 def _passages(bitmap: Broadcast, run_words: int, margin: int):
     """Stretches of documents around seeds, with ``margin`` words on either side; near
     seeds share a stretch."""
@@ -112,6 +97,8 @@ def _score(least: float):
             out = []
             for doc_id, first, item_id, passage, item in zip(*(batch[c] for c in ("doc_id", "first", "item_id", "words", "item_words"))):
                 passage, item = (np.frombuffer(x.as_buffer(), np.uint64) for x in (passage, item))
+                if np.isin(item, passage).sum() < least * len(item):
+                    continue  # no alignment scores more than the words in common
                 best, end = align(item, passage)
                 if best >= least * len(item):
                     _, back = align(item[::-1], passage[:end][::-1])
@@ -124,13 +111,13 @@ def _score(least: float):
     return score
 
 
-def contaminated(docs: DataFrame, benchmark: DataFrame, run_words: int = 4, stretch: int = 6, least: float = 0.5) -> DataFrame:
+def contaminated(docs: DataFrame, benchmark: DataFrame, run_words: int = 4, least: float = 0.5) -> DataFrame:
     """Documents that hold benchmark items, one row for each document and item.
 
     Returns ``doc_id``, ``item_id``, ``score`` (alignment score as a share of the item's
     words; 1 is an exact copy), and the words ``first_word`` up to ``end_word`` of the
-    document that it aligns with.  Pairs below ``least`` are no copies.  In each
-    ``stretch`` of neighbouring runs the rarest one is a seed.
+    document that it aligns with.  Pairs below ``least`` are no copies.  A copy is found if
+    it keeps ``run_words`` neighbouring words of the item anywhere.
 
     Words are compared in lower case, as separated by white space.  Null and empty texts
     match nothing, and neither do items of fewer than ``run_words`` words.  Needs ``doc_id``
@@ -139,12 +126,7 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, run_words: int = 4, stre
     texts = docs.select(F.col("doc_id").cast("long"), "text")
     items = stored(benchmark.select(F.col("item_id").cast("long"), "text").where("item_id is not null")
                    .mapInArrow(_item_words, "item_id long, item_words binary"), "benchmark-items")
-    runs = stored(items.mapInArrow(_item_runs(run_words), "item_id long, position long, run long"), "benchmark-runs")
-    counts = texts.mapInArrow(_count(_filter(runs), run_words), "run long, n long").groupBy("run").agg(F.sum("n").alias("n"))
-
-    around = Window.partitionBy("item_id").orderBy("position").rowsBetween(0, stretch - 1)
-    rarest = F.min(F.struct(F.coalesce("n", F.lit(0)), F.col("run"))).over(around)["run"]
-    seeds = stored(runs.join(counts, "run", "left").select("item_id", rarest.alias("run")).distinct(), "benchmark-seeds")
+    seeds = stored(items.mapInArrow(_item_runs(run_words), "item_id long, run long").distinct(), "benchmark-seeds")
 
     longest = items.agg(F.max(F.octet_length("item_words"))).first()[0] or 0
     found = stored(texts.mapInArrow(_passages(_filter(seeds), run_words, longest // 8),
