@@ -34,6 +34,14 @@ def test_mixtures_and_texts_without_language(spark):
     assert [got[i]["lang_pred"] for i in (3, 4, 5)] == ["und"] * 3 and got[6]["lang_pred"] in "xy"
 
 
+def test_all_languages_of_a_text_have_their_share(spark):
+    alphabets = ["abcd", "efgh", "ijkl", "mnop", "qrst", "uvwx"]
+    known = spark.createDataFrame([(i, made_up(a, 3000), a, "") for i, a in enumerate(alphabets)], DOCS)
+    mixed = spark.createDataFrame([(1, " ".join(made_up(a, 100, 1) for a in alphabets), None, "")], DOCS)
+    shares = identify_languages(mixed, language_profiles(known)).first()["languages"]
+    assert set(shares) == set(alphabets) and all(abs(share - 1 / 6) < 0.03 for share in shares.values())
+
+
 def test_nothing_learned_means_no_language(spark):
     docs = spark.createDataFrame([(1, "some text", None, "")], DOCS)
     assert [r["lang_pred"] for r in languages_of(docs).collect()] == ["und"]

@@ -84,14 +84,14 @@ def _shares(fit: np.ndarray, doc: np.ndarray, starts: np.ndarray, allowed: np.nd
     return share, np.add.reduceat(np.log((fit * share[doc]).sum(axis=1)), starts)
 
 
-def infer_mixtures(texts: list[bytes], logs: np.ndarray, most: int = 4, penalty: float = 3.0, rounds: int = 12) -> np.ndarray:
+def infer_mixtures(texts: list[bytes], logs: np.ndarray, penalty: float = 3.0, rounds: int = 12) -> np.ndarray:
     """The share of each language (a row of ``logs``) in each of ``texts``.
 
-    Languages are tried in the order of their share in the full mixture, up to ``most``;
-    each one after the first must raise the log-likelihood by more than ``penalty`` plus
-    half the logarithm of the number of segments.
+    Languages are tried in the order of their share in the full mixture; each one after
+    the first must raise the log-likelihood by more than ``penalty`` plus half the logarithm
+    of the number of segments.  A text is done when no larger set could make up for that.
     """
-    pieces = [-(-max(len(t), 1) // SEGMENT) for t in texts]
+    pieces = np.array([-(-max(len(t), 1) // SEGMENT) for t in texts])
     data = b"".join(t.ljust(n * SEGMENT) for t, n in zip(texts, pieces))
     buckets, cuts = run_buckets(data), np.arange(0, len(data), SEGMENT)
     # Neighbouring runs overlap, so each position adds a fraction of its run's evidence.
@@ -103,11 +103,17 @@ def infer_mixtures(texts: list[bytes], logs: np.ndarray, most: int = 4, penalty:
     share, _ = _shares(fit, doc, starts, everything, rounds)
     rank = np.argsort(np.argsort(-share, axis=1, kind="stable"), axis=1, kind="stable")
     best, worth = np.zeros_like(share), np.full(len(texts), -np.inf)
-    for k in range(1, min(most, len(logs)) + 1):
-        share, found = _shares(fit, doc, starts, (rank < k).astype(float), rounds if k > 1 else 1)
-        found -= (k - 1) * (penalty + 0.5 * np.log(pieces))
-        better = found > worth
-        best[better], worth[better] = share[better], found[better]
+    cost = penalty + 0.5 * np.log(pieces)
+    for k in range(1, len(logs) + 1):
+        # No segment fits better than its best language, whose fit is 1, so 0 is the highest log-likelihood.
+        left = np.flatnonzero(worth < -(k - 1) * cost)
+        if not len(left):
+            break
+        share, found = _shares(fit[np.isin(doc, left)], np.repeat(np.arange(len(left)), pieces[left]),
+                               np.r_[0, np.cumsum(pieces[left])[:-1]], (rank[left] < k).astype(float), rounds if k > 1 else 1)
+        found -= (k - 1) * cost[left]
+        better = found > worth[left]
+        best[left[better]], worth[left[better]] = share[better], found[better]
     return best
 
 
