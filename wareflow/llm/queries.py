@@ -15,6 +15,7 @@ from wareflow.llm.decontamination import contaminated
 from wareflow.llm.language_mixture import held_out, languages_of
 from wareflow.llm.near_duplicates import near_duplicate_classes
 from wareflow.llm.packing import pack
+from wareflow.llm.repeated_passages import without_repeated_passages
 from wareflow.llm.shard_tree import even_tree, read_shards, shard_of, write_shards
 from wareflow.llm.shared import read
 from wareflow.llm.token_files import read_token_files, with_checksums, write_token_files
@@ -72,6 +73,12 @@ def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     return pieces.withColumn("ids_crc32", F.crc32("tokens")).drop("tokens")
 
 
+def first_occurrences(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without passages of 50 words that earlier ones hold."""
+    kept = without_repeated_passages(read(spark, folder, "documents"))
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 nearest vectors of every twentieth vector."""
     return nearest_vectors(read(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0)
