@@ -1,26 +1,28 @@
 """Groups words that are spelled almost alike under their most frequent spelling.
 
 One edit changes a letter, drops one or adds one.  Of two disjoint chunks of a word, an edit
-leaves one as it was, moved by one place at most.  So each word contributes two chunks, half
-of its length each, and every other word all its grams of that size with their positions;
-words that share a chunk within a shift of one are compared exactly.
+leaves one as it was, moved by one place at most.  Each word contributes its two halves; since
+very many words share half of their letters, the half that may hold the edit is cut in two
+again, and one of these chunks must have stayed as well.  Every other word contributes its grams
+at the places where such chunks can be, unmoved before the edit and moved behind it by the
+difference in length.  Words that agree in both are compared exactly.
 """
 
 from __future__ import annotations
 
-import re
 from collections import Counter
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wareflow.llm.shared import slices, stored
 from wareflow.operators.hierarchy import chain_ends
 
-# Runs of the letters A to Z and U+00C0 to U+00FF in UTF-8, after A to Z were lower-cased.
-WORD = re.compile(rb"(?:[a-z]+|\xc3[\x80-\xbf])+")
+# What becomes of each Latin-1 character: A to Z are lower-cased, a to z and U+00C0 to U+00FF
+# stay, and all others separate words.
+LETTERS = bytes(c if chr(c).islower() and c < 128 or c >= 0xC0 else c + 32 if 65 <= c <= 90 else 32 for c in range(256))
 
 
 def word_counts(docs: DataFrame, least_length: int = 5, least_count: int = 3, most_words: int = 200_000) -> DataFrame:
@@ -31,14 +33,14 @@ def word_counts(docs: DataFrame, least_length: int = 5, least_count: int = 3, mo
     counts on when it holds ``most_words``, which bounds its memory but changes no result.
     """
     def rows(counts: Counter) -> pa.RecordBatch:
-        words = pa.array(list(counts), pa.binary()).cast(pa.string())
+        words = pa.array([word.decode("latin-1") for word in counts], pa.string())
         return pa.RecordBatch.from_arrays([words, pa.array(counts.values(), pa.int64())], ["word", "n"])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts: Counter = Counter()
         for batch in (part for whole in batches for part in slices(whole, "text")):
-            for text in batch["text"].drop_null().cast(pa.binary()).to_pylist():
-                counts.update(WORD.findall(text.lower()))
+            for text in batch["text"].drop_null().to_pylist():
+                counts.update(text.encode("latin-1", "replace").translate(LETTERS).split())
             if len(counts) > most_words:
                 yield rows(counts)
                 counts.clear()
@@ -48,21 +50,25 @@ def word_counts(docs: DataFrame, least_length: int = 5, least_count: int = 3, mo
     return found.groupBy("word").agg(F.sum("n").alias("n")).where(F.col("n") >= least_count)
 
 
+def _chunks(word: str, length: Column) -> Column:
+    """What ``word`` has in common with words of ``length`` letters that are one edit away:
+    for each quarter, a hash of the letters before it and those after it, counted from the end."""
+    half = F.floor(length / 2)
+    borders = [F.lit(0), F.floor(half / 2), half, half + F.floor((length - half + 1) / 2), length]
+    return F.array(*(F.xxhash64(
+        length.cast("int"), F.lit(quarter), F.substring(word, F.lit(1), start.cast("int")), F.right(F.col(word), (length - end).cast("int")))
+        for quarter, (start, end) in enumerate(zip(borders, borders[1:]))))
+
+
 def near_words(words: DataFrame) -> DataFrame:
     """All ordered pairs of different words one edit apart: ``word``, ``other`` and ``other_n``."""
     length = F.char_length("word")
-    chunks = words.withColumn("size", F.floor(length / 2).cast("int")).select("word", F.explode(F.array(
-        F.struct(F.lit(0).alias("place"), F.substring("word", F.lit(1), F.col("size")).alias("gram")),
-        F.struct(F.col("size").alias("place"), F.substring("word", F.col("size") + 1, F.col("size")).alias("gram")))).alias("chunk"))
-    # The other word is as long, or one letter shorter or longer, which gives two sizes of chunks.
-    sized = words.select(F.col("word").alias("other"), F.col("n").alias("other_n"), length.alias("length"), F.explode(F.array(
-        *(F.floor((length + by) / 2).cast("int") for by in (-1, 1)))).alias("size"))
-    grams = sized.withColumn("place", F.explode(F.array(F.lit(0), "size"))).withColumn(
-        "start", F.explode(F.sequence(F.greatest(F.lit(0), F.col("place") - 1), F.col("place") + 1)))
-    grams = grams.where("start + size <= length").select(
-        "other", "other_n", "place", F.substring("other", F.col("start") + 1, F.col("size")).alias("gram"))
+    chunks = words.select("word", F.explode(_chunks("word", length)).alias("chunk"))
+    grams = words.select(F.col("word").alias("other"), F.col("n").alias("other_n")).withColumn(
+        "length", F.explode(F.array(*(F.char_length("other") + shift for shift in (-1, 0, 1)))))
+    grams = grams.select("other", "other_n", F.explode(_chunks("other", F.col("length"))).alias("chunk"))
     one_edit = F.levenshtein("word", "other", 1) == 1
-    return chunks.select("word", "chunk.*").join(grams, ["place", "gram"]).where(one_edit).select("word", "other", "other_n").distinct()
+    return chunks.join(grams, "chunk").where(one_edit).select("word", "other", "other_n").distinct()
 
 
 def spelling_forms(docs: DataFrame, least_length: int = 5, least_count: int = 3, times: int = 2) -> DataFrame:
