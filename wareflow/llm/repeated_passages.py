@@ -76,7 +76,7 @@ def _later_windows(window: int):
                 ends = np.r_[begins[1:], True] if len(cut) else begins
                 out.append(np.stack([cut[begins], cut[ends] + window], axis=1).ravel())
             flat, sizes = np.concatenate([*out, np.empty(0, np.int64)]), np.array([len(x) for x in out], np.int64)
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], list_array(flat, sizes)], ["doc_id", "cuts"])
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], list_array(flat.astype(np.int32), sizes)], ["doc_id", "cuts"])
     return later
 
 
@@ -122,14 +122,16 @@ def without_repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
     keyed = found.where("text_key is not null")
     # A whole copy of an earlier text holds nothing new for others, however many there are.
     originals = stored(keyed.groupBy("text_key").agg(F.min("doc_id").alias("doc_id")).select("doc_id"), "repeated-passages")
-    halves = keyed.join(originals, "doc_id", "left_semi").select("doc_id", F.explode("halves").alias("value"))
-    alone = _reports(halves, lambda first, last: first == last)
-    nothing = F.array().cast("array<long>")
-    candidates = (texts.join(originals, "doc_id", "left_semi").join(alone, "doc_id", "left")
-                  .withColumn("reported", F.coalesce("reported", nothing)))
+    halves = keyed.join(originals, "doc_id", "left_semi").select("doc_id", F.array_distinct("halves").alias("halves"))
+    alone = _reports(halves.select("doc_id", F.explode("halves").alias("value")), lambda first, last: first == last)
+    reported = F.coalesce("reported", F.array().cast("array<long>"))
+    open_ = stored(halves.join(alone, "doc_id", "left").where(F.size("halves") > F.size(reported)).select("doc_id", reported.alias("reported")),
+                   "repeated-passages")
+    # The ids alone are small enough for Spark to send them to the texts, of which most go no further.
+    candidates = texts.join(open_.select("doc_id"), "doc_id", "left_semi").join(open_, "doc_id")
     shared = stored(candidates.mapInArrow(_shared_windows(window), "doc_id long, starts array<int>, windows array<long>"), "repeated-passages")
     first = _reports(shared.select("doc_id", F.explode("windows").alias("value")), lambda first, last: F.lit(True))
-    later = shared.join(first, "doc_id", "left").mapInArrow(_later_windows(window), "doc_id long, cuts array<long>").where(F.size("cuts") > 0)
-    copies = keyed.join(originals, "doc_id", "left_anti").select("doc_id", F.array(F.lit(0).cast("long"), "n_words").alias("cuts"))
+    later = shared.join(first, "doc_id", "left").mapInArrow(_later_windows(window), "doc_id long, cuts array<int>").where(F.size("cuts") > 0)
+    copies = keyed.join(originals, "doc_id", "left_anti").select("doc_id", F.array(F.lit(0), F.col("n_words").cast("int")).alias("cuts"))
     cuts = stored(later.union(copies), "repeated-passages")
     return texts.join(cuts, "doc_id", "left").mapInArrow(_cut, "doc_id long, n_words long, n_removed long, kept string")
