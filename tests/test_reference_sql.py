@@ -53,6 +53,8 @@ CASES = [
     (reports.build_customer_history, reports.CUSTOMER_HISTORY_SQL),
     (reports.sales_by_month, reports.SALES_BY_MONTH_SQL),
     (reports.customer_balances, reports.CUSTOMER_BALANCES_SQL),
+    (reports.build_dim_employees, reports.DIM_EMPLOYEES_SQL),
+    (reports.sales_by_team, reports.SALES_BY_TEAM_SQL),
     (merges.merge_upsert, merges.UPSERT_ALL_COLUMNS_SQL),
     (merges.merge_source_conflicts, merges.MERGE_CONFLICT_KEYS_SQL),
     (merges.load_raw_orders, merges.RAW_ORDERS_AFTER_LOAD_SQL),

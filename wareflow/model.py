@@ -189,6 +189,37 @@ PAYMENTS = TableSpec(
     text_limits={"checkNumber": 50},
 )
 
+_OFFICE_TEXTS = ("city", "phone", "addressLine1", "addressLine2", "state", "country", "postalCode", "territory")
+
+OFFICES = TableSpec(
+    name="offices",
+    schema=_schema(("officeCode", T.StringType()), *((c, T.StringType()) for c in _OFFICE_TEXTS)),
+    keys=("officeCode",),
+    merge_order=_OFFICE_TEXTS,
+    clean_order=_OFFICE_TEXTS,
+    update_columns=_OFFICE_TEXTS,
+    clean_columns=("officeCode", *_OFFICE_TEXTS),
+)
+
+EMPLOYEES = TableSpec(
+    name="employees",
+    schema=_schema(
+        ("employeeNumber", T.LongType()),
+        ("lastName", T.StringType()),
+        ("firstName", T.StringType()),
+        ("extension", T.StringType()),
+        ("email", T.StringType()),
+        ("officeCode", T.StringType()),
+        ("reportsTo", T.LongType()),
+        ("jobTitle", T.StringType()),
+    ),
+    keys=("employeeNumber",),
+    merge_order=("lastName", "firstName", "extension", "email", "officeCode", "reportsTo", "jobTitle"),
+    clean_order=("lastName", "firstName", "extension", "email", "officeCode", "reportsTo", "jobTitle"),
+    update_columns=("lastName", "firstName", "extension", "email", "officeCode", "reportsTo", "jobTitle"),
+    clean_columns=("employeeNumber", "lastName", "firstName", "extension", "email", "officeCode", "reportsTo", "jobTitle"),
+)
+
 DIM_CUSTOMERS = TableSpec(
     name="dim_customers",
     schema=T.StructType([f for f in CUSTOMERS.schema.fields if f.name != "salesRepEmployeeNumber"]),
@@ -249,7 +280,7 @@ RAW_TABLES: dict[str, TableSpec] = {
     s.name: s for s in (ORDER_HEADERS, ORDER_LINES, CUSTOMERS, PRODUCTS, PRODUCT_LINES)
 }
 PROCESSED_TABLES: dict[str, TableSpec] = {s.name: s for s in (DIM_CUSTOMERS, DIM_PRODUCTS, FACT_SALES)}
-SOURCE_TABLES: dict[str, TableSpec] = {**RAW_TABLES, PAYMENTS.name: PAYMENTS}
+SOURCE_TABLES: dict[str, TableSpec] = {**RAW_TABLES, **{s.name: s for s in (PAYMENTS, OFFICES, EMPLOYEES)}}
 
 # Staged batch table for each raw table a refresh loads (product lines are not reloaded).
 STAGED_BATCHES = {

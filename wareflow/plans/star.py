@@ -6,16 +6,32 @@ deterministic row per key), join, project.  The fact reads neither dimension.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wareflow.model import CUSTOMERS, FACT_SALES, ORDER_HEADERS, ORDER_LINES, PRODUCT_LINES, PRODUCTS
-from wareflow.operators.clean import clean, clean_with_totals
+from wareflow.model import CUSTOMERS, EMPLOYEES, FACT_SALES, OFFICES, ORDER_HEADERS, ORDER_LINES, PRODUCT_LINES, PRODUCTS, RAW_TABLES
+from wareflow.operators.clean import clean, clean_with_totals, dedup, drop_null_keys
+from wareflow.operators.hierarchy import chain_ends, team_totals
 from wareflow.operators.joins import lines_with_orders, products_with_line
 
 
+def cleaned(table: str, df: DataFrame) -> DataFrame:
+    """A raw table as the star schema takes it: null keys dropped, one row per key; order
+    lines with their totals."""
+    return clean_with_totals(df, ORDER_LINES) if table == ORDER_LINES.name else clean(df, RAW_TABLES[table])
+
+
+def assemble(name: str, tables: Mapping[str, DataFrame]) -> DataFrame:
+    """The processed table ``name`` from cleaned raw tables."""
+    if name == "dim_customers":
+        return tables["customers"]
+    if name == "dim_products":
+        return products_with_line(tables["products"], tables["product_lines"])
+    return lines_with_orders(tables["order_lines"], tables["order_headers"]).select(*FACT_SALES.columns)
+
+
 def dim_customers(customers: DataFrame) -> DataFrame:
     """One row per customer number: the smallest row by the customer's columns, the
     sales rep column dropped."""
@@ -25,14 +41,41 @@ def dim_customers(customers: DataFrame) -> DataFrame:
 def dim_products(products: DataFrame, product_lines: DataFrame) -> DataFrame:
     """One row per product code with its product line's text description (null when
     the line is unknown; names compare exactly)."""
-    return products_with_line(clean(products, PRODUCTS), clean(product_lines, PRODUCT_LINES))
+    return assemble("dim_products", {"products": clean(products, PRODUCTS), "product_lines": clean(product_lines, PRODUCT_LINES)})
 
 
 def fact_sales(order_lines: DataFrame, order_headers: DataFrame) -> DataFrame:
     """One row per cleaned order line with its cleaned order's attributes and the line
     total; lines whose order is unknown keep null order columns."""
-    out = lines_with_orders(clean_with_totals(order_lines, ORDER_LINES), clean(order_headers, ORDER_HEADERS))
-    return out.select(*FACT_SALES.columns)
+    return assemble("fact_sales", {"order_lines": clean_with_totals(order_lines, ORDER_LINES), "order_headers": clean(order_headers, ORDER_HEADERS)})
+
+
+def dim_employees(employees: DataFrame, offices: DataFrame) -> DataFrame:
+    """One row per employee with their office's place, the head of their chain of command
+    (``topManager``, themselves if they report to nobody known) and the steps up to it
+    (``level``).  Both are null for a chain that runs into a circle."""
+    people = clean(employees, EMPLOYEES)
+    places = clean(offices, OFFICES).select("officeCode", F.col("city").alias("officeCity"), F.col("country").alias("officeCountry"), "territory")
+    chains = chain_ends(people, "employeeNumber", "reportsTo").select(
+        F.col("node").alias("employeeNumber"), F.col("top").alias("topManager"), F.col("steps").cast("int").alias("level"))
+    return people.join(places, "officeCode", "left").join(chains, "employeeNumber").select(
+        *EMPLOYEES.columns, "officeCity", "officeCountry", "territory", "topManager", "level")
+
+
+def sales_by_team(employees: DataFrame, customers: DataFrame, sales: DataFrame) -> DataFrame:
+    """Sales to each employee's own customers (``ownSales``) and to those of their whole team
+    (``teamSales``): everyone below them at any depth and themselves, ``teamSize`` in all.
+
+    A customer's rep is that of the row the customer dimension keeps.  Sales without a
+    customer, rep or known employee count for nobody."""
+    money = "decimal(20,2)"
+    reps = dedup(drop_null_keys(customers, CUSTOMERS.keys), CUSTOMERS.keys, CUSTOMERS.clean_order).select("customerNumber", "salesRepEmployeeNumber")
+    own = sales.groupBy("customerNumber").agg(F.sum("totalPrices").alias("total")).join(reps, "customerNumber")
+    own = own.groupBy(F.col("salesRepEmployeeNumber").alias("employeeNumber")).agg(F.sum("total").alias("ownSales"))
+    people = clean(employees, EMPLOYEES).select("employeeNumber", "reportsTo").join(own, "employeeNumber", "left").select(
+        "employeeNumber", "reportsTo", F.coalesce("ownSales", F.lit(0)).cast(money).alias("ownSales"))
+    teams = team_totals(people, "employeeNumber", "reportsTo", ["ownSales"]).toDF("employeeNumber", "teamSize", "teamSales")
+    return people.join(teams, "employeeNumber").select("employeeNumber", "ownSales", "teamSize", "teamSales")
 
 
 def dim_dates(order_headers: DataFrame) -> DataFrame:

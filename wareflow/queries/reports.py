@@ -57,6 +57,55 @@ UNION ALL SELECT fresh.*, DATE '2025-01-31', NULL, true FROM fresh
 """
 
 
+# Employees cleaned to one row per number.
+KEPT_EMPLOYEES_SQL = """
+SELECT employeeNumber, lastName, firstName, extension, email, officeCode, reportsTo, jobTitle
+FROM (SELECT *, row_number() OVER (PARTITION BY employeeNumber ORDER BY lastName ASC NULLS LAST,
+        firstName ASC NULLS LAST, extension ASC NULLS LAST, email ASC NULLS LAST, officeCode ASC NULLS LAST,
+        reportsTo ASC NULLS LAST, jobTitle ASC NULLS LAST) AS rn FROM employees WHERE employeeNumber IS NOT NULL) t
+WHERE rn = 1
+"""
+
+# Every pair of an employee and someone on their way up the chain of command, themselves
+# included, with the steps between them; a circle is gone round once.
+_CHAINS_SQL = f"""
+e AS ({KEPT_EMPLOYEES_SQL}),
+up AS (
+  SELECT employeeNumber AS low, employeeNumber AS high, 0 AS steps, [employeeNumber] AS way FROM e
+  UNION ALL
+  SELECT up.low, m.employeeNumber, up.steps + 1, list_append(up.way, m.employeeNumber)
+  FROM up JOIN e ON e.employeeNumber = up.high JOIN e m ON m.employeeNumber = e.reportsTo
+  WHERE NOT list_contains(up.way, m.employeeNumber))
+"""
+
+# Employees with their office and the head of their chain of command.
+DIM_EMPLOYEES_SQL = f"""
+WITH RECURSIVE {_CHAINS_SQL},
+ends AS (SELECT up.low, up.high, up.steps FROM up JOIN e ON e.employeeNumber = up.high
+         WHERE e.reportsTo IS NULL OR e.reportsTo NOT IN (SELECT employeeNumber FROM e)),
+o AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY officeCode ORDER BY city ASC NULLS LAST, phone ASC NULLS LAST,
+        addressLine1 ASC NULLS LAST, addressLine2 ASC NULLS LAST, state ASC NULLS LAST, country ASC NULLS LAST,
+        postalCode ASC NULLS LAST, territory ASC NULLS LAST) AS rn FROM offices WHERE officeCode IS NOT NULL) t WHERE rn = 1)
+SELECT e.*, o.city, o.country, o.territory, ends.high, ends.steps
+FROM e LEFT JOIN o ON e.officeCode = o.officeCode LEFT JOIN ends ON ends.low = e.employeeNumber
+"""
+
+# Sales of every employee's own customers and of their whole team.
+SALES_BY_TEAM_SQL = f"""
+WITH RECURSIVE {_CHAINS_SQL},
+c AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY customerNumber ORDER BY
+        customerName ASC NULLS LAST, contactLastName ASC NULLS LAST, contactFirstName ASC NULLS LAST,
+        phone ASC NULLS LAST, addressLine1 ASC NULLS LAST, addressLine2 ASC NULLS LAST, city ASC NULLS LAST,
+        state ASC NULLS LAST, postalCode ASC NULLS LAST, country ASC NULLS LAST, creditLimit ASC NULLS LAST,
+        salesRepEmployeeNumber ASC NULLS LAST) AS rn FROM customers WHERE customerNumber IS NOT NULL) t WHERE rn = 1),
+own AS (SELECT e.employeeNumber, coalesce(sum(f.totalPrices), 0) AS n
+        FROM e LEFT JOIN c ON c.salesRepEmployeeNumber = e.employeeNumber
+        LEFT JOIN ({FACT_SALES_SQL}) f ON f.customerNumber = c.customerNumber GROUP BY 1)
+SELECT h.employeeNumber, CAST(h.n AS DECIMAL(20,2)), count(*), CAST(sum(own.n) AS DECIMAL(20,2))
+FROM own h JOIN up ON up.high = h.employeeNumber JOIN own ON own.employeeNumber = up.low GROUP BY 1, 2
+"""
+
+
 def _saved(spark: SparkSession, folder: str, name: str, df: DataFrame) -> DataFrame:
     """``df`` committed as processed table ``name`` of a new warehouse over ``folder``."""
     wh = open_warehouse(spark, work_dir(spark, f"build-{name}"), folder)
@@ -73,6 +122,16 @@ def build_dim_dates(spark: SparkSession, folder: str) -> DataFrame:
     return _saved(spark, folder, "dim_dates", star.dim_dates(table(spark, folder, "order_headers")))
 
 
+def build_dim_employees(spark: SparkSession, folder: str) -> DataFrame:
+    """The employee dimension: cleaned employees, their office and their chain of command."""
+    return _saved(spark, folder, "dim_employees", star.dim_employees(table(spark, folder, "employees"), table(spark, folder, "offices")))
+
+
+def sales_by_team(spark: SparkSession, folder: str) -> DataFrame:
+    """What each employee sold, and what their whole team sold, all levels below included."""
+    return star.sales_by_team(table(spark, folder, "employees"), table(spark, folder, "customers"), _fact(spark, folder))
+
+
 def sales_by_month(spark: SparkSession, folder: str) -> DataFrame:
     """Orders, lines, units and sales by order month, product line and country."""
     products = star.dim_products(table(spark, folder, "products"), table(spark, folder, "product_lines"))
