@@ -67,6 +67,7 @@ CASES = [
     (merges.merge_fact_sales, merges.FACT_SALES_AFTER_MERGE_SQL),
     (warehouse.build_dim_customers, warehouse.DIM_CUSTOMERS_SQL),
     (warehouse.build_dim_products, warehouse.DIM_PRODUCTS_SQL),
+    (warehouse.build_dim_products_custom_cleaning, warehouse.REPAIRED_DIM_PRODUCTS_SQL),
     (warehouse.build_fact_sales, warehouse.FACT_SALES_SQL),
     (warehouse.refresh_warehouse, warehouse.REFRESHED_FACT_SALES_SQL),
     (warehouse.refresh_after_failure, warehouse.REFRESHED_FACT_SALES_SQL),

@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from wareflow.model import PROCESSED_TABLES
 from wareflow.operators.clean import all_present, any_missing
 
 log = logging.getLogger(__name__)
@@ -39,6 +40,27 @@ RULE_REPORT_SCHEMA = T.StructType([
 _INTEGRAL = (T.ByteType, T.ShortType, T.IntegerType, T.LongType)
 
 
+def read_rules(spark: SparkSession, path: str) -> DataFrame:
+    """The rules of a JSON file as a rule table.
+
+    The file holds one object: each member is named for a table and lists its rules in
+    order, as objects with ``rule`` (a label) and ``sql`` (which may be missing).  Rules of
+    processed tables are checked after a build, all others before it.  Fails on a file that
+    is missing or holds anything else; warns about a table whose list is empty.
+    """
+    rules = "map<string, array<struct<rule: string, sql: string>>>"
+    text = spark.read.text(path, wholetext=True)
+    listed = text.select(F.explode(F.from_json("value", rules, {"mode": "FAILFAST"})).alias("table_name", "rules"))
+    placed = listed.select("table_name", F.posexplode_outer("rules").alias("place", "item"))
+    for row in placed.where("item is null").collect():  # a rule file is a small control file
+        log.warning("no rules for table %s", row["table_name"])
+    return placed.where("item is not null").select(
+        # One file is one partition, in which these ids count up.
+        (F.monotonically_increasing_id() + 1).alias("rule_id"), "table_name",
+        F.when(F.col("table_name").isin(list(PROCESSED_TABLES)), "after").otherwise("before").alias("stage"),
+        (F.col("place") + 1).alias("position"), "item.rule", "item.sql")
+
+
 def _run_one(spark: SparkSession, sql: str) -> tuple[int | None, bool, str | None]:
     """Issue count of one rule, or a failure with its reason."""
     try:
@@ -81,6 +103,8 @@ def run_rules(
         return spark.createDataFrame([], RULE_REPORT_SCHEMA)
     if not specs:
         log.warning("no quality rules to run")
+    for name in sorted(set(tables) - {r["table_name"] for r in specs}):
+        log.warning("no quality rules for table %s", name)
     for name, df in tables.items():
         df.createOrReplaceTempView(name)
     runnable = [r for r in specs if r["sql"] is not None]

@@ -43,7 +43,7 @@ from wareflow.operators import watermarks
 from wareflow.operators.incremental import child_past_mark, mark_text, past_mark
 from wareflow.operators.clean import all_present
 from wareflow.operators.merge import upsert
-from wareflow.operators.quality import RULE_REPORT_SCHEMA, run_rules
+from wareflow.operators.quality import RULE_REPORT_SCHEMA, read_rules, run_rules
 from wareflow.plans import star
 from wareflow.sources import fs
 from wareflow.sources.landing import LandedBatch, landing_frame, preview, read_landing, write_exact, write_landing
@@ -197,14 +197,28 @@ BUILD_INPUTS = {
 }
 
 
-def _builder(name: str) -> Callable[[Mapping[str, DataFrame]], DataFrame]:
-    if name == "dim_customers":
-        return lambda t: star.dim_customers(t["customers"])
-    if name == "dim_products":
-        return lambda t: star.dim_products(t["products"], t["product_lines"])
-    if name == "fact_sales":
-        return lambda t: star.fact_sales(t["order_lines"], t["order_headers"])
-    raise ValueError(f"unknown processed table {name!r}; expected one of {sorted(BUILD_INPUTS)}")
+def _build(spark: SparkSession, name: str, inputs: Mapping[str, DataFrame], cleaning: Mapping[str, str]) -> DataFrame:
+    """Processed table ``name`` from raw ``inputs``, each cleaned by its query in ``cleaning``
+    or else as usual."""
+    if name not in BUILD_INPUTS:
+        raise ValueError(f"unknown processed table {name!r}; expected one of {sorted(BUILD_INPUTS)}")
+    if unknown := set(cleaning) - set(inputs):
+        raise ValueError(f"{name} is not built from {sorted(unknown)}")
+    if cleaning:
+        for table, df in inputs.items():
+            df.createOrReplaceTempView(table)
+    cleaned = {t: spark.sql(cleaning[t]) if t in cleaning else star.cleaned(t, df) for t, df in inputs.items()}
+    # A query's columns may have narrower types than the table's, such as none for NULL.
+    return star.assemble(name, cleaned).select(*(F.col(f.name).cast(f.dataType) for f in PROCESSED_TABLES[name].schema))
+
+
+def in_own_session(wh: Warehouse) -> Warehouse:
+    """The same warehouse seen from a new session with the same settings but no views."""
+    own = wh.spark.newSession()
+    for name, value in wh.spark.conf.getAll.items():
+        if own.conf.isModifiable(name) and own.conf.get(name, None) != value:
+            own.conf.set(name, value)
+    return Warehouse(own, wh.root, wh.origins, wh.schemas, wh.month_partitioned)
 
 
 def rule_set(wh: Warehouse) -> DataFrame | None:
@@ -266,30 +280,32 @@ def affected_inputs(name: str, inputs: Mapping[str, DataFrame],
 
 def update_processed_table(spark: SparkSession, wh: Warehouse, name: str,
                            changed: Mapping[str, DataFrame] | None = None,
-                           inputs: Mapping[str, DataFrame] | None = None) -> DataFrame:
+                           inputs: Mapping[str, DataFrame] | None = None,
+                           cleaning: Mapping[str, str] | None = None) -> DataFrame:
     """Bring processed table ``name`` up to date with the raw zone and commit it.
 
     The first time (no table yet) it is built from the whole raw zone.  Afterwards,
     with ``changed`` (keys of the batches merged since the last build, by raw table),
     only the rows those keys can affect are rebuilt and upserted; without it the whole
     table is rebuilt and upserted by key.  Returns the committed table."""
+    cleaning = cleaning or {}
     spec = PROCESSED_TABLES[name]
     if inputs is None:
         inputs = {t: wh.read(RAW_ZONE, t) for t in BUILD_INPUTS[name]}
     exists = wh.exists(PROCESSED_ZONE, name)
-    narrowed = affected_inputs(name, inputs, changed) if (exists and changed is not None) else None
+    narrowed = affected_inputs(name, inputs, changed) if exists and changed is not None and not cleaning else None
     if narrowed == {}:
         log.info("%s: no input changed; kept as it is", name)
         built = None
     elif narrowed is not None:
         log.info("%s: rebuilding the rows the batches touched", name)
-        built = upsert(wh.read(PROCESSED_ZONE, name), _builder(name)(narrowed), spec.keys, spec.update_columns,
+        built = upsert(wh.read(PROCESSED_ZONE, name), _build(spark, name, narrowed, {}), spec.keys, spec.update_columns,
                        on_duplicate="unique")
     elif exists:
-        built = upsert(wh.read(PROCESSED_ZONE, name), _builder(name)(inputs), spec.keys, spec.update_columns,
+        built = upsert(wh.read(PROCESSED_ZONE, name), _build(spark, name, inputs, cleaning), spec.keys, spec.update_columns,
                        on_duplicate="unique", unique_target=True)
     else:
-        built = _builder(name)(inputs)
+        built = _build(spark, name, inputs, cleaning)
     if built is not None:
         wh.write(PROCESSED_ZONE, name, built)
     return wh.read(PROCESSED_ZONE, name)
@@ -297,7 +313,8 @@ def update_processed_table(spark: SparkSession, wh: Warehouse, name: str,
 
 def build_processed_table(spark: SparkSession, wh: Warehouse, name: str,
                           rules: DataFrame | None = None,
-                          changed: Mapping[str, DataFrame] | None = None) -> tuple[DataFrame, DataFrame]:
+                          changed: Mapping[str, DataFrame] | None = None,
+                          cleaning: Mapping[str, str] | None = None) -> tuple[DataFrame, DataFrame]:
     """Build one processed table from the current raw zone and upsert it into the
     processed zone by key (into an empty table the first time).
 
@@ -306,10 +323,19 @@ def build_processed_table(spark: SparkSession, wh: Warehouse, name: str,
     rebuilt and upserted: the work then follows the batch, not the warehouse.  The
     table's "before" rules run on its raw inputs and its "after" rules on the
     committed result; findings are reported, never raised.  Returns the committed
-    table and the report."""
+    table and the report.
+
+    ``cleaning`` maps raw tables to SQL that replaces their built-in cleaning.  It names raw
+    tables by their plain names and returns the columns that the built-in cleaning returns,
+    one row per key.  Such a build runs in a session of its own, so that these names cannot
+    meet the caller's views or those of another build."""
+    if cleaning:
+        wh = in_own_session(wh)
+        spark = wh.spark
+        rules = None if rules is None else rule_set(wh)
     inputs = {t: wh.read(RAW_ZONE, t) for t in BUILD_INPUTS[name]}
     before = _report(spark, _rules_for(rules, inputs, "before"), inputs)
-    result = update_processed_table(spark, wh, name, changed, inputs)
+    result = update_processed_table(spark, wh, name, changed, inputs, cleaning)
     after = _report(spark, _rules_for(rules, [name], "after"), {name: result})
     return result, before.unionByName(after)
 
@@ -511,11 +537,24 @@ def load_from_source(spark: SparkSession, wh: Warehouse, source: Mapping[str, Da
     return result
 
 
+def load_rules(spark: SparkSession, wh: Warehouse, path: str) -> DataFrame | None:
+    """Make the rules of a JSON file the warehouse's rule table and return it; None, with a
+    warning, if the file cannot be read.  The stored rules then stay as they are."""
+    try:
+        wh.write(CONTROL_ZONE, "quality_rules", read_rules(spark, path))
+    except Exception as exc:
+        log.warning("rule file %s is unreadable: %s", path, exc)
+        return None
+    return wh.read(CONTROL_ZONE, "quality_rules")
+
+
 def build_processed_zone(spark: SparkSession, wh: Warehouse,
-                         changed: Mapping[str, DataFrame] | None = None) -> RefreshResult:
+                         changed: Mapping[str, DataFrame] | None = None, rule_file: str | None = None) -> RefreshResult:
     """Build both dimensions (concurrently: they share nothing) and then the fact.
-    ``changed`` narrows rebuilds of existing tables to what the batches touched."""
-    rules = rule_set(wh)
+    ``changed`` narrows rebuilds of existing tables to what the batches touched.  Rules are
+    the stored ones, or those of ``rule_file``, which replace them; if that file cannot be
+    read, there are no checks."""
+    rules = rule_set(wh) if rule_file is None else load_rules(spark, wh, rule_file)
     with ThreadPoolExecutor(max_workers=2) as pool:
         cust = pool.submit(build_processed_table, spark, wh, "dim_customers", rules, changed)
         prod = pool.submit(build_processed_table, spark, wh, "dim_products", rules, changed)
