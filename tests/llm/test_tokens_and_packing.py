@@ -30,13 +30,11 @@ def path(name):
 def pair(request):
     with open(path(request.param), encoding="utf-8") as f:
         content = f.read()
-    library = Tokenizer.from_str(content)
-    library.encode_special_tokens = True
-    return TextEncoder(content, most=50), library
+    return TextEncoder(content, most=50), Tokenizer.from_str(content)
 
 
 @settings(max_examples=300, deadline=None)
-@given(text=st.text(alphabet=st.one_of(st.sampled_from(" \n\t.,!'sAaéÉß1½́\x1c\xa0日|_<>"), st.characters(codec="utf-8")), max_size=60))
+@given(text=st.lists(st.one_of(st.sampled_from([*" \n\t.,!'sAaéÉß1½́\x1c\xa0日|_<>", "<|endoftext|>"]), st.characters(codec="utf-8")), max_size=60).map("".join))
 def test_encoder_equals_the_library(pair, text):
     encoder, library = pair
     assert np.frombuffer(encoder.encode(text), "<u4").tolist() == library.encode(text, add_special_tokens=False).ids
@@ -44,7 +42,6 @@ def test_encoder_equals_the_library(pair, text):
 
 def expected(name, end):
     library = Tokenizer.from_file(path(name))
-    library.encode_special_tokens = True
     return {r[0]: np.array(library.encode(r[1] or "", add_special_tokens=False).ids + [end], "<u4") for r in ROWS}
 
 

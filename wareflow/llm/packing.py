@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wareflow.llm.shared import bounded_rows, running_offsets, slices, stored
+from wareflow.llm.shared import bounded_rows, release_memory, running_offsets, slices, stored
 from wareflow.llm.token_files import encoded
 
 PIECES = ("doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, source string, "
@@ -134,10 +134,9 @@ def pack(docs: DataFrame, tokenizer_file: str, end_id: int, sequence_tokens: int
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (part for whole in batches for part in slices(whole, "tokens")):
             out: list[list] = [[], [], [], [], [], [], []]
-            pieces: list[memoryview] = []
+            pieces: list[bytes] = []
             ids, queues, starts, sizes = (batch[c].to_pylist() for c in ("doc_id", "queue", "start", "n_tokens"))
-            for doc_id, queue, start, size, tokens in zip(ids, queues, starts, sizes, batch["tokens"]):
-                tokens = memoryview(tokens.as_buffer())
+            for doc_id, queue, start, size, tokens in zip(ids, queues, starts, sizes, batch["tokens"].to_pylist()):
                 done = 0
                 for position, length in place(plan.value[queue], start, size, window):
                     while length:
@@ -151,5 +150,6 @@ def pack(docs: DataFrame, tokenizer_file: str, end_id: int, sequence_tokens: int
                 [*(pa.array(c, pa.int64()) for c in out[:6]), pa.array(out[6], pa.string()),
                  pa.array(pieces, pa.binary())],
                 ["doc_id", "start", "length", "doc_tokens", "sequence_id", "offset", "source", "tokens"])
+        release_memory()
 
     return placed.mapInArrow(cut, PIECES)

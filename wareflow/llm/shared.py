@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 from contextlib import contextmanager
 
@@ -14,6 +15,8 @@ from pyspark.sql import functions as F
 
 from wareflow.session import work_dir
 
+LIBC = ctypes.CDLL(None)
+
 
 def read(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The input table ``name`` of ``folder``."""
@@ -52,6 +55,14 @@ def bounded_rows(df: DataFrame, most: int, what: str) -> list:
     return rows
 
 
+def release_memory() -> None:
+    """Give memory that a task freed back to the system.  Workers go on to other tasks, and
+    allocators would otherwise keep the most that any of them ever needed."""
+    pa.default_memory_pool().release_unused()
+    if hasattr(LIBC, "malloc_trim"):  # only the GNU library has it
+        LIBC.malloc_trim(0)
+
+
 class WordHashes(dict):
     """Remembers the 64-bit hash of each lower-cased word.  It forgets everything when
     it holds ``most`` words, so its memory is bounded whatever the texts contain."""

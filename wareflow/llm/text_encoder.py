@@ -8,10 +8,12 @@ their surroundings, so each such part is encoded once and remembered.
 
 from __future__ import annotations
 
+import hashlib
 import re
 import string
 import sys
 from array import array
+from collections.abc import Callable
 
 from tokenizers import Tokenizer
 
@@ -31,53 +33,99 @@ PART = re.compile(
 PLAIN_WORD = re.compile(f" ?[{LATIN}]+")
 
 
-class TextEncoder(dict):
-    """Maps the parts of texts to token ids as little-endian unsigned 32-bit integers.
+WHITE_SPACE_BEFORE_SPACE = re.compile(r"\s ")
 
-    Strings of special tokens inside a text are encoded as ordinary text.  At most
-    ``most`` parts of up to 64 characters are remembered; then all are forgotten, so
-    memory stays bounded whatever the texts hold.
-    """
 
-    def __init__(self, tokenizer_json: str, most: int = 250_000):
+class Remembered(dict):
+    """Maps texts to what ``work`` makes of them, and remembers up to ``most`` short ones.
+
+    When half as many are new since the last time, those that were not used since are
+    forgotten, so memory stays bounded and frequent texts stay."""
+
+    def __init__(self, work: Callable[[str], bytes], most: int):
         super().__init__()
+        self.work, self.most = work, most
+        self.older: dict[str, bytes] = {}
+
+    def clear(self) -> None:
+        super().clear()
+        self.older = {}
+
+    def __missing__(self, text: str) -> bytes:
+        found = self.older.pop(text, None) or self.work(text)
+        if len(text) <= 64:
+            if len(self) >= self.most // 2:
+                older = dict(self)
+                self.clear()
+                self.older = older
+            self[text] = found
+        return found
+
+
+class TextEncoder:
+    """Encodes texts to token ids as little-endian unsigned 32-bit integers.
+
+    As in the library's own calls, the strings of special tokens that a text holds become
+    those tokens.  What stands between two spaces is looked up as a whole, and in parts if it
+    is new; ``most`` bounds how many of either are remembered.
+    """
+
+    def __init__(self, tokenizer_json: str, most: int = 200_000):
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        self.tokenizer.encode_special_tokens = True
-        self.most = most
+        added = {token.content: number for number, token in self.tokenizer.get_added_tokens_decoder().items()}
+        self.special = re.compile("|".join(map(re.escape, added)) or r"(?!)")
+        self.special_ids = {text: number.to_bytes(4, "little") for text, number in added.items()}
+        self.parts, self.chunks = Remembered(self._part, most), Remembered(self._chunk, most)
         self.surface = str.maketrans({c: self._surface(c) for c in LATIN} | {" ": self._surface(" a")[:-1]})
 
+    def clear(self) -> None:
+        """Forget all parts."""
+        self.parts.clear()
+        self.chunks.clear()
+
     def _surface(self, text: str) -> str:
         """``text`` in the alphabet of the tokenizer's vocabulary."""
         if self.tokenizer.normalizer:
             text = self.tokenizer.normalizer.normalize_str(text)
         return "".join(part for part, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(text))
 
-    def __missing__(self, part: str) -> bytes:
+    def _part(self, part: str) -> bytes:
         if PLAIN_WORD.fullmatch(part):
             ids = array("I", [t.id for t in self.tokenizer.model.tokenize(part.translate(self.surface))])
         else:
             ids = array("I", self.tokenizer.encode(part, add_special_tokens=False).ids)
         if sys.byteorder == "big":
             ids.byteswap()
-        found = ids.tobytes()
-        if len(part) <= 64:
-            if len(self) >= self.most:
-                self.clear()
-            self[part] = found
-        return found
+        return ids.tobytes()
+
+    def _all_parts(self, text: str) -> bytes:
+        return b"".join(map(self.parts.__getitem__, PART.findall(text)))
+
+    def _chunk(self, chunk: str) -> bytes:
+        return self._all_parts(" " + chunk)
+
+    def _ordinary(self, text: str) -> bytes:
+        if WHITE_SPACE_BEFORE_SPACE.search(text):  # a run of white space is encoded as one
+            return self._all_parts(text)
+        first, *rest = text.split(" ")
+        return self._all_parts(first) + b"".join(map(self.chunks.__getitem__, rest))
 
     def encode(self, text: str | None) -> bytes:
         """Ids of ``text``; a null text is encoded as an empty one."""
-        return b"".join(map(self.__getitem__, PART.findall(text or "")))
+        out, start, text = [], 0, text or ""
+        for found in self.special.finditer(text):
+            out += [self._ordinary(text[start : found.start()]), self.special_ids[found[0]]]
+            start = found.end()
+        return b"".join([*out, self._ordinary(text[start:])])
 
 
-_ENCODERS: dict[int, TextEncoder] = {}
+_ENCODERS: dict[str, TextEncoder] = {}
 
 
 def encoder(tokenizer_json: str) -> TextEncoder:
     """The encoder of a tokenizer file's content, shared by all tasks of one worker."""
     WORD_HASHES.clear()  # a worker that goes on to encode needs that memory
-    key = hash(tokenizer_json)
+    key = hashlib.sha256(tokenizer_json.encode()).hexdigest()
     if key not in _ENCODERS:
         _ENCODERS[key] = TextEncoder(tokenizer_json)
     return _ENCODERS[key]

@@ -18,7 +18,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wareflow.llm.shared import list_array, running_offsets, slices, small_batches
+from wareflow.llm.shared import list_array, release_memory, running_offsets, slices, small_batches
 from wareflow.llm.text_encoder import encoder
 
 ENCODED = "doc_id long, queue string, part int, start_in_part long, n_tokens long, tokens "
@@ -51,7 +51,8 @@ def encoded(docs: DataFrame, tokenizer_file: str, end_id: int, queue: str | None
                     [batch["doc_id"], batch["queue"], pa.array(np.full(len(found), part, np.int32)),
                      pa.array(starts), pa.array(lengths), tokens],
                     ["doc_id", "queue", "part", "start_in_part", "n_tokens", "tokens"])
-        ids.clear()  # the worker goes on to other tasks
+        ids.clear()
+        release_memory()
 
     named = F.col(queue).cast("string") if queue else F.lit(None).cast("string")
     return docs.select(F.col("doc_id").cast("long"), named.alias("queue"), "text").mapInArrow(
