@@ -36,6 +36,13 @@ PLAIN_WORD = re.compile(f" ?[{LATIN}]+")
 WHITE_SPACE_BEFORE_SPACE = re.compile(r"\s ")
 
 
+def _packed(ids: list[int]) -> bytes:
+    packed = array("I", ids)
+    if sys.byteorder == "big":
+        packed.byteswap()
+    return packed.tobytes()
+
+
 class Remembered(dict):
     """Maps texts to what ``work`` makes of them, and remembers up to ``most`` short ones.
 
@@ -72,6 +79,7 @@ class TextEncoder:
 
     def __init__(self, tokenizer_json: str, most: int = 200_000):
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
+        self.model = self.tokenizer.model
         added = {token.content: number for number, token in self.tokenizer.get_added_tokens_decoder().items()}
         self.special = re.compile("|".join(map(re.escape, added)) or r"(?!)")
         self.special_ids = {text: number.to_bytes(4, "little") for text, number in added.items()}
@@ -89,20 +97,20 @@ class TextEncoder:
             text = self.tokenizer.normalizer.normalize_str(text)
         return "".join(part for part, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(text))
 
+    def _word(self, word: str) -> bytes:
+        return _packed([t.id for t in self.model.tokenize(word.translate(self.surface))])
+
     def _part(self, part: str) -> bytes:
         if PLAIN_WORD.fullmatch(part):
-            ids = array("I", [t.id for t in self.tokenizer.model.tokenize(part.translate(self.surface))])
-        else:
-            ids = array("I", self.tokenizer.encode(part, add_special_tokens=False).ids)
-        if sys.byteorder == "big":
-            ids.byteswap()
-        return ids.tobytes()
+            return self._word(part)
+        return _packed(self.tokenizer.encode(part, add_special_tokens=False).ids)
 
     def _all_parts(self, text: str) -> bytes:
         return b"".join(map(self.parts.__getitem__, PART.findall(text)))
 
     def _chunk(self, chunk: str) -> bytes:
-        return self._all_parts(" " + chunk)
+        chunk = " " + chunk
+        return self._word(chunk) if PLAIN_WORD.fullmatch(chunk) else self._all_parts(chunk)
 
     def _ordinary(self, text: str) -> bytes:
         if WHITE_SPACE_BEFORE_SPACE.search(text):  # a run of white space is encoded as one
