@@ -371,9 +371,12 @@ def land_staged_batches(spark: SparkSession, wh: Warehouse, batches: Mapping[str
         info = dict(pool.map(land, list(batches)))
     for name, rows in landing_preview(spark, run, info).items():
         log.info("refresh %s: first lines of %s: %s", run_id, name, rows)
+    earlier = batch_run(spark, wh, batch_id)
     if batch_id is not None:
         fs.touch(spark, f"{wh.root}/batches/{quote(batch_id, safe='')}", run_id)
     fs.touch(spark, f"{run}/_LANDED", json.dumps(info))
+    if earlier is not None and not fs.exists(spark, f"{wh.root}/landing/{earlier}/_LOADED"):
+        leave(spark, wh, earlier)  # the same batch was landed before, and must be loaded once
     log.info("refresh %s: landed %s", run_id, info)
     return run_id
 
@@ -387,6 +390,12 @@ def landing_preview(spark: SparkSession, run: str, tables) -> dict[str, list]:
     return out
 
 
+def leave(spark: SparkSession, wh: Warehouse, run_id: str) -> None:
+    """Never load what is left of this run."""
+    log.warning("leaving landed run %s behind", run_id)
+    fs.touch(spark, f"{wh.root}/landing/{run_id}/_LEFT")
+
+
 def pending_runs(spark: SparkSession, wh: Warehouse) -> list[str]:
     """Runs that were landed but not completely loaded, oldest first, without those that
     a caller chose to leave behind."""
@@ -418,7 +427,7 @@ def load_landed_run(spark: SparkSession, wh: Warehouse, run_id: str) -> None:
     def merge_one(table: str) -> None:
         if fs.exists(spark, f"{run}/_LOADED_{table}"):
             log.info("refresh %s: %s already merged", run_id, table)
-        elif wh.current_tag(RAW_ZONE, table) == run_id:
+        elif wh.has_tag(RAW_ZONE, table, run_id):
             # The merge committed but the run stopped before recording it.
             fs.touch(spark, f"{run}/_LOADED_{table}", wh.current_path(RAW_ZONE, table))
         else:
@@ -494,18 +503,20 @@ def load_from_source(spark: SparkSession, wh: Warehouse, source: Mapping[str, Da
     ``source`` maps raw table names (and ``order_headers`` for the order-lines child
     extract) to the source DataFrames.  With ``resume``, a run that stopped before its
     marks were stored is finished from what it already landed: landed batches are
-    loaded rather than extracted again, and raw tables it already merged are skipped."""
+    loaded rather than extracted again, and raw tables it already merged are skipped.
+    Only the newest run is resumed; older ones are never loaded after a newer one."""
     base = f"{wh.root}/landing"
-    run_id = None
-    if resume:
-        for r in reversed(fs.list_names(spark, base)):
-            if fs.exists(spark, f"{base}/{r}/_FROM_SOURCE") and not fs.exists(spark, f"{base}/{r}/_LOADED"):
-                run_id = r
-                log.info("load from source: resuming run %s", run_id)
-                break
-    if run_id is None:
+    stopped = [r for r in fs.list_names(spark, base) if fs.exists(spark, f"{base}/{r}/_FROM_SOURCE")
+               and not any(fs.exists(spark, f"{base}/{r}/{end}") for end in ("_LOADED", "_LEFT"))]
+    if resume and stopped:
+        run_id = stopped.pop()
+        log.info("load from source: resuming run %s", run_id)
+    else:
         run_id = new_run_id()
         fs.touch(spark, f"{base}/{run_id}/_FROM_SOURCE")
+    # Marks had not moved, so this run extracts all that older ones did, in a newer state.
+    for older in stopped:
+        leave(spark, wh, older)
     run = f"{base}/{run_id}"
     control = wh.read(CONTROL_ZONE, "load_marks")
     incremental = {r["table_name"] for r in control.where(F.col("load_column").isNotNull()).collect()}
@@ -519,7 +530,7 @@ def load_from_source(spark: SparkSession, wh: Warehouse, source: Mapping[str, Da
             ex = extract_to_landing(spark, wh, table, source, load_type, run_id=run_id, store_mark=False)
             info = {"path": ex.landing.path, "new_mark": ex.new_mark}
             fs.touch(spark, marker, json.dumps(info))
-        if not fs.exists(spark, f"{run}/_LOADED_{table}") and wh.current_tag(RAW_ZONE, table) != run_id:
+        if not fs.exists(spark, f"{run}/_LOADED_{table}") and not wh.has_tag(RAW_ZONE, table, run_id):
             load_raw_table(spark, wh, table, info["path"], tag=run_id)
         fs.touch(spark, f"{run}/_LOADED_{table}")
         return info["new_mark"]
@@ -578,8 +589,7 @@ def refresh_warehouse(spark: SparkSession, wh: Warehouse, batches: Mapping[str,
             log.info("refresh: finishing landed run %s", unfinished)
             load_landed_run(spark, wh, unfinished)
         else:
-            log.warning("refresh: leaving landed run %s behind", unfinished)
-            fs.touch(spark, f"{wh.root}/landing/{unfinished}/_LEFT")
+            leave(spark, wh, unfinished)
     run_id = batch_run(spark, wh, batch_id)
     if run_id is not None and fs.exists(spark, f"{wh.root}/landing/{run_id}/_LOADED"):
         log.info("refresh: batch %s was loaded by run %s", batch_id, run_id)
