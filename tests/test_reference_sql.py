@@ -55,6 +55,10 @@ CASES = [
     (reports.customer_balances, reports.CUSTOMER_BALANCES_SQL),
     (reports.build_dim_employees, reports.DIM_EMPLOYEES_SQL),
     (reports.sales_by_team, reports.SALES_BY_TEAM_SQL),
+    (reports.settle_orders, reports.SETTLED_ORDERS_SQL),
+    (extracts.extract_changed_months, extracts.CHANGED_MONTHS_LANDED_SQL),
+    (merges.publish_fact_changes, merges.FACT_CHANGES_SQL),
+    (merges.update_fact_by_month, merges.FACT_MONTHS_UPDATED_SQL),
     (merges.merge_upsert, merges.UPSERT_ALL_COLUMNS_SQL),
     (merges.merge_source_conflicts, merges.MERGE_CONFLICT_KEYS_SQL),
     (merges.load_raw_orders, merges.RAW_ORDERS_AFTER_LOAD_SQL),

@@ -257,16 +257,19 @@ def test_month_partitioned_raw_tables_match_and_rewrite_only_touched_months(spar
     part = {t: df.where(F.hash(*df.columns[:1]) % 3 == 0) for t, df in full.items()}
     plain = open_warehouse(spark, work_dir(spark, "plain"), small)
     monthly = open_warehouse(spark, work_dir(spark, "monthly"), small, month_partitions=True)
-    for wh in (plain, monthly):
-        refresh_warehouse(spark, wh, part, resume=False)
-        refresh_warehouse(spark, wh, full, resume=False)
+
+    def files(name):
+        months = monthly.monthly(RAW_ZONE, name).rows
+        return {(m, f) for m in fs.list_names(spark, months) if "=" in m for f in fs.list_names(spark, f"{months}/{m}")}
+
+    before = {}
+    for batch in (part, full):
+        refresh_warehouse(spark, plain, batch, resume=False)
+        before = {name: files(name) for name in ("order_headers", "order_lines")}
+        refresh_warehouse(spark, monthly, batch, resume=False)
     assert snapshot(monthly) == snapshot(plain)
-    for name in ("order_headers", "order_lines"):
-        base = monthly.table_dir(RAW_ZONE, name)
-        versions = [v for v in fs.list_names(spark, base) if v.startswith("v")]
-        assert ".full" in versions[0] and all(".full" not in v for v in versions[1:])
-        months = [len([m for m in fs.list_names(spark, f"{base}/{v}") if "=" in m]) for v in versions]
-        assert months[-1] < months[0]
+    for name, earlier in before.items():
+        assert earlier & files(name) and earlier - files(name)
 
 
 def test_month_partitioned_stream_load_matches(spark, small):

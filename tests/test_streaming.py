@@ -11,6 +11,7 @@ from wareflow.plans import star
 from wareflow.plans.jobs import merge_batch_into_raw, merge_into_raw, open_warehouse
 from wareflow.queries import streams
 from wareflow.queries.inputs import STAGED_SCHEMAS, table
+from wareflow.queries.streams import ORDERS_STREAMED_PAST_MARK_SQL
 from wareflow.session import work_dir
 from wareflow.streaming import jobs
 
@@ -90,13 +91,23 @@ def test_stream_extract_lands_each_row_once_and_keeps_mark_in_step(spark, small,
     for i in (1, 2):
         os.rename(str(tmp_path / "all" / f"part{i}"), os.path.join(src, f"part{i}"))
     out = jobs.stream_extract(spark, file_stream(spark, src, ORDER_HEADERS.schema), *args)
-    expected = duck.execute("""
-        WITH r AS (SELECT * FROM order_headers WHERE orderDate >
-                   (SELECT CAST(last_extracted_value AS DATE) FROM load_marks WHERE table_name = 'order_headers'))
-        SELECT r.*, (SELECT strftime(max(orderDate), '%Y-%m-%d') FROM r) FROM r""").fetchall()
+    expected = duck.execute(ORDERS_STREAMED_PAST_MARK_SQL).fetchall()
     assert rows(out) == rows(expected)
 
 
+def test_streamed_rows_are_what_their_landing_holds(spark, small, tmp_path):
+    # A made-up order with line breaks and one with an empty comment.
+    order = table(spark, small, "order_headers").limit(1).withColumn("orderDate", F.lit("2999-01-31").cast("date"))
+    odd = order.withColumns({"orderNumber": F.lit(-1).cast("bigint"), "comments": F.lit("a\r\nb")}).unionByName(
+        order.withColumns({"orderNumber": F.lit(-2).cast("bigint"), "comments": F.lit("")}))
+    odd.coalesce(1).write.parquet(str(tmp_path / "orders" / "part0"))
+    wh = open_warehouse(spark, work_dir(spark, "stream-odd"), small)
+    out = jobs.stream_extract(spark, file_stream(spark, str(tmp_path / "orders"), ORDER_HEADERS.schema), wh, CONTROL_ZONE,
+                              "order_headers", "orderDate", f"{wh.root}/landing", f"{wh.root}/ck")
+    got = {r["orderNumber"]: (r["comments"], r["final_mark"]) for r in out.collect()}
+    assert got == {-1: ("a  b", "2999-01-31"), -2: (None, "2999-01-31")}
+
+
 def test_month_partitioned_stream_upsert_across_batches_and_restart(spark, small, tmp_path):
     staged = table(spark, small, "staged_orders")
     split_into_files(spark, staged, str(tmp_path / "all"), 4)

@@ -40,13 +40,15 @@ from wareflow.model import (
     TableSpec,
 )
 from wareflow.operators import watermarks
+from wareflow.operators.changes import changed_rows, differing_months, in_months
 from wareflow.operators.incremental import child_past_mark, mark_text, past_mark
 from wareflow.operators.clean import all_present
 from wareflow.operators.merge import upsert
 from wareflow.operators.quality import RULE_REPORT_SCHEMA, read_rules, run_rules
 from wareflow.plans import star
 from wareflow.sources import fs
-from wareflow.sources.landing import LandedBatch, landing_frame, preview, read_landing, write_exact, write_landing
+from wareflow.sources.landing import LandedBatch, landing_frame, preview, read_exact, read_landing, write_exact, write_landing
+from wareflow.sources.monthly import month_of
 from wareflow.sources.tables import table_path
 from wareflow.sources.warehouse import Warehouse
 
@@ -57,17 +59,17 @@ def new_run_id() -> str:
     return time.strftime("%Y%m%dT%H%M%S", time.gmtime()) + "-" + uuid.uuid4().hex[:8]
 
 
-# Raw tables that can be stored by month of an insert-only date: a row never changes
-# month, so a merge only rewrites the months its batch touches.
-MONTH_PARTITIONED_RAW = {"order_headers": "orderDate", "order_lines": "orderDate"}
+# Tables that can be stored by month, and their date.  That of the raw tables is insert-only,
+# so a row never changes month.
+MONTH_PARTITIONED = {"order_headers": "orderDate", "order_lines": "orderDate", "fact_sales": "orderDate"}
 
 
 def open_warehouse(spark: SparkSession, root: str, inputs: str | None = None,
                    month_partitions: bool = False) -> Warehouse:
     """A warehouse under ``root`` whose raw and control tables start, until first
     written, from the Parquet tables in the ``inputs`` folder.  With
-    ``month_partitions`` the raw order tables are stored by order month, so each merge
-    rewrites only the months its batch touches instead of the whole table."""
+    ``month_partitions`` the raw order tables and the sales fact are stored by order month,
+    so each merge rewrites only the months its batch touches instead of the whole table."""
     origins = {}
     if inputs is not None:
         for name in SOURCE_TABLES:
@@ -77,7 +79,7 @@ def open_warehouse(spark: SparkSession, root: str, inputs: str | None = None,
     schemas = {**{n: s.schema for n, s in SOURCE_TABLES.items()},
                **{n: s.schema for n, s in PROCESSED_TABLES.items()},
                "load_marks": LOAD_MARKS.schema, "quality_rules": QUALITY_RULES_SCHEMA}
-    return Warehouse(spark, root, origins, schemas, MONTH_PARTITIONED_RAW if month_partitions else None)
+    return Warehouse(spark, root, origins, schemas, MONTH_PARTITIONED if month_partitions else None)
 
 
 # ---------------------------------------------------------------- extract
@@ -144,6 +146,19 @@ def extract_to_landing(
     return Extract(table, landed, cursor, mark, new_mark)
 
 
+def extract_changed_months(spark: SparkSession, wh: Warehouse, table: str, source: DataFrame) -> Extract:
+    """Land every month of ``source`` that differs from the raw table, unchanged rows of
+    these months included.  Finds changes of old rows, which no mark on dates can show;
+    stored marks stay as they are.  The landed batch loads like any other."""
+    spec = SOURCE_TABLES[table]
+    months = differing_months(source.select(*spec.columns), wh.read(RAW_ZONE, table), spec.cursor)
+    log.info("extract %s: %d month(s) differ from the raw table", table, len(months))
+    rows = source.select(*spec.columns).where(in_months(spec.cursor, months))
+    _, mark = watermarks.lookup(wh.read(CONTROL_ZONE, "load_marks"), table, "incremental")
+    landed = write_landing(rows, f"{wh.root}/landing/{new_run_id()}/{table}", spec.cursor)
+    return Extract(table, landed, spec.cursor, mark, None)
+
+
 # ---------------------------------------------------------------- load
 
 def merge_into_raw(target: DataFrame, batch: DataFrame, spec: TableSpec) -> DataFrame:
@@ -162,11 +177,11 @@ def merge_batch_into_raw(spark: SparkSession, wh: Warehouse, table: str, batch:
     insert-only, so they stay in their month) and the months of the batch's own rows
     (where new rows land).  The list of months is small: at most one per month of data."""
     spec = SOURCE_TABLES[table]
-    if not wh.has_full_month_layout(RAW_ZONE, table):
+    if not wh.stored_by_month(RAW_ZONE, table):
         target = wh.read(RAW_ZONE, table) if wh.exists(RAW_ZONE, table) else spark.createDataFrame([], spec.schema)
         return wh.write(RAW_ZONE, table, merge_into_raw(target, batch, spec), tag=tag)
     keys = list(spec.keys)
-    month = wh.month_of(table).alias("month")
+    month = month_of(wh.month_partitioned[table]).alias("month")
     target = wh.read(RAW_ZONE, table)
     matched = target.join(batch.where(all_present(keys)).select(*keys), keys, "left_semi").select(month)
     months = sorted({r["month"] for r in matched.unionByName(batch.select(month)).distinct().collect()},
@@ -278,6 +293,34 @@ def affected_inputs(name: str, inputs: Mapping[str, DataFrame],
     return {t: df.join(keys, column, "left_semi") if column in df.columns else df for t, df in inputs.items()}
 
 
+def replace_changed_months(spark: SparkSession, wh: Warehouse, name: str, built: DataFrame) -> None:
+    """Upsert ``built`` into a processed table stored by month, writing again only months with
+    rows that change.  A row whose date changed leaves its old month.  The changed rows are
+    kept apart, see :func:`published_changes`."""
+    spec = PROCESSED_TABLES[name]
+    date = wh.month_partitioned[name]
+    path = f"{wh.root}/changes/{name}/{new_run_id()}"
+    changed_rows(wh.read(PROCESSED_ZONE, name), built.select(*spec.columns), spec.keys, [date]).write.parquet(path)
+    changes = spark.read.parquet(path)
+    moved_from = changes.where("change = 'changed'").select(month_of(f"previous_{date}"))
+    months = [r[0] for r in changes.select(month_of(date)).union(moved_from).distinct().collect()]
+    log.info("%s: rewriting %d month(s)", name, len(months))
+    if months:
+        kept = wh.read(PROCESSED_ZONE, name, months).join(changes.select(*spec.keys), list(spec.keys), "left_anti")
+        wh.write(PROCESSED_ZONE, name, kept.select(*spec.columns).unionByName(changes.select(*spec.columns)), months=months)
+
+
+def published_changes(spark: SparkSession, wh: Warehouse, name: str) -> DataFrame | None:
+    """What the last update of a processed table stored by month added or changed: its rows
+    with ``change`` and their previous date.  None before the first update.
+
+    Putting these rows into the table as it was, by key, gives the table as it is.  An update
+    that stopped and was repeated may publish the same rows twice."""
+    base = f"{wh.root}/changes/{name}"
+    complete = [r for r in fs.list_names(spark, base) if fs.exists(spark, f"{base}/{r}/_SUCCESS")]
+    return spark.read.parquet(f"{base}/{complete[-1]}") if complete else None
+
+
 def update_processed_table(spark: SparkSession, wh: Warehouse, name: str,
                            changed: Mapping[str, DataFrame] | None = None,
                            inputs: Mapping[str, DataFrame] | None = None,
@@ -297,6 +340,9 @@ def update_processed_table(spark: SparkSession, wh: Warehouse, name: str,
     if narrowed == {}:
         log.info("%s: no input changed; kept as it is", name)
         built = None
+    elif wh.stored_by_month(PROCESSED_ZONE, name):
+        built = None
+        replace_changed_months(spark, wh, name, _build(spark, name, inputs if narrowed is None else narrowed, cleaning))
     elif narrowed is not None:
         log.info("%s: rebuilding the rows the batches touched", name)
         built = upsert(wh.read(PROCESSED_ZONE, name), _build(spark, name, narrowed, {}), spec.keys, spec.update_columns,
@@ -385,7 +431,7 @@ def landing_preview(spark: SparkSession, run: str, tables) -> dict[str, list]:
     """A header and the first four records of each landed batch, as landing text."""
     out = {}
     for table in tables:
-        rows = landing_frame(spark.read.schema(SOURCE_TABLES[table].schema).parquet(f"{run}/{table}")).take(4)
+        rows = landing_frame(read_exact(spark, f"{run}/{table}", SOURCE_TABLES[table].schema)).take(4)
         out[table] = [SOURCE_TABLES[table].columns, *(list(r) for r in rows)]
     return out
 
@@ -432,7 +478,7 @@ def load_landed_run(spark: SparkSession, wh: Warehouse, run_id: str) -> None:
             fs.touch(spark, f"{run}/_LOADED_{table}", wh.current_path(RAW_ZONE, table))
         else:
             spec = SOURCE_TABLES[table]
-            batch = spark.read.schema(spec.schema).parquet(f"{run}/{table}")
+            batch = read_exact(spark, f"{run}/{table}", spec.schema)
             path = merge_batch_into_raw(spark, wh, table, batch, tag=run_id)
             fs.touch(spark, f"{run}/_LOADED_{table}", path)
         batch_keys(spark, run, table)
@@ -452,7 +498,7 @@ def batch_keys(spark: SparkSession, run: str, table: str) -> DataFrame:
     they outlive the batch itself."""
     spec = SOURCE_TABLES[table]
     path = fs.write_once(spark, f"{run}/_KEYS_{table}", f"{run}/_keys/{table}",
-                         lambda p: spark.read.schema(spec.schema).parquet(f"{run}/{table}")
+                         lambda p: read_exact(spark, f"{run}/{table}", spec.schema)
                          .select(*spec.keys).distinct().write.parquet(p))
     return spark.read.parquet(path)
 

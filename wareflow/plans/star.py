@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wareflow.model import CUSTOMERS, EMPLOYEES, FACT_SALES, OFFICES, ORDER_HEADERS, ORDER_LINES, PRODUCT_LINES, PRODUCTS, RAW_TABLES
@@ -78,6 +78,42 @@ def sales_by_team(employees: DataFrame, customers: DataFrame, sales: DataFrame)
     return people.join(teams, "employeeNumber").select("employeeNumber", "ownSales", "teamSize", "teamSales")
 
 
+def not_cancelled():
+    return ~F.coalesce(F.lower(F.trim("status")) == "cancelled", F.lit(False))
+
+
+def settled_orders(sales: DataFrame, payments: DataFrame) -> DataFrame:
+    """What is paid of each order and when it was paid in full, if a customer's payments (one
+    row each) cover their orders from the oldest on, each in full before the next.
+
+    Sums run over a customer's orders within a month, then over months, and payments are
+    summed by day, so the orders of one large customer spread over many tasks."""
+    money = "decimal(20,2)"
+    orders = (sales.where(not_cancelled() & F.col("customerNumber").isNotNull()).groupBy("orderNumber", "customerNumber", "orderDate")
+              .agg(F.sum("totalPrices").cast(money).alias("total")).where("total > 0")
+              .withColumn("month", F.coalesce(F.trunc("orderDate", "month"), F.lit("9999-12-01").cast("date"))))
+    in_month = Window.partitionBy("customerNumber", "month").orderBy("orderDate", "orderNumber").rowsBetween(Window.unboundedPreceding, 0)
+    by_month = Window.partitionBy("customerNumber").orderBy("month").rowsBetween(Window.unboundedPreceding, -1)
+    months = orders.groupBy("customerNumber", "month").agg(F.sum("total").alias("in_month")).select(
+        "customerNumber", "month", F.coalesce(F.sum("in_month").over(by_month), F.lit(0)).alias("earlier"))
+    due = orders.withColumn("due", F.sum("total").over(in_month)).join(months, ["customerNumber", "month"]).withColumn(
+        "due", (F.col("due") + F.col("earlier")).cast(money))
+
+    by_day = Window.partitionBy("customerNumber").orderBy("paymentDate").rowsBetween(Window.unboundedPreceding, 0)
+    days = payments.groupBy("customerNumber", "paymentDate").agg(F.sum(F.coalesce("amount", F.lit(0))).alias("amount"))
+    dated = days.where("paymentDate is not null").withColumn("sum", F.sum("amount").over(by_day).cast(money))
+    dated = dated.groupBy("customerNumber").agg(F.collect_list(F.struct("sum", "paymentDate")).alias("days"))
+    paid = days.groupBy("customerNumber").agg(F.sum("amount").cast(money).alias("all_paid")).join(dated, "customerNumber", "left")
+
+    covered = F.coalesce("all_paid", F.lit(0)) - (F.col("due") - F.col("total"))
+    reached = F.filter("days", lambda d: d["sum"] >= F.col("due"))
+    return (due.join(paid, "customerNumber", "left")
+            .withColumn("paid", F.greatest(F.lit(0), F.least("total", covered)).cast(money))
+            .withColumn("owed", (F.col("total") - F.col("paid")).cast(money))
+            .withColumn("settledOn", F.when(F.col("owed") == 0, F.array_min(F.transform(reached, lambda d: d["paymentDate"]))))
+            .select("orderNumber", "customerNumber", "orderDate", "total", "paid", "owed", "settledOn"))
+
+
 def dim_dates(order_headers: DataFrame) -> DataFrame:
     """One row per calendar day from the first to the last date of any order."""
     dates = order_headers.select(F.explode(F.array("orderDate", "requiredDate", "shippedDate")).alias("day"))

@@ -12,8 +12,10 @@ from pyspark.sql import types as T
 from wareflow.model import CONTROL_ZONE, CUSTOMERS, ORDER_HEADERS, ORDER_LINES, PRODUCT_LINES, SOURCE_TABLES
 from wareflow.operators import watermarks
 from wareflow.operators.incremental import cursor_rank, mark_text, past_mark, up_to
+from wareflow.plans.jobs import extract_changed_months as land_changed_months
 from wareflow.plans.jobs import extract_rows, extract_to_landing, open_warehouse
 from wareflow.queries.inputs import table
+from wareflow.queries.merges import UPSERT_ALL_COLUMNS_SQL, merge_upsert
 from wareflow.session import work_dir
 from wareflow.sources.landing import read_landing, write_exact
 
@@ -163,6 +165,21 @@ FROM order_headers WHERE orderDate IS NOT NULL AND orderDate <= DATE '2024-12-31
 """
 
 
+# Orders after all staged changes, in the months in which they differ from the raw table, as landed.
+CHANGED_MONTHS_LANDED_SQL = f"""
+WITH s AS ({UPSERT_ALL_COLUMNS_SQL}),
+counted_source AS (SELECT *, count(*) AS n FROM s GROUP BY ALL),
+counted_raw AS (SELECT *, count(*) AS n FROM order_headers GROUP BY ALL),
+m AS (SELECT DISTINCT date_trunc('month', orderDate) AS month FROM (
+        (SELECT * FROM counted_source EXCEPT SELECT * FROM counted_raw)
+        UNION ALL (SELECT * FROM counted_raw EXCEPT SELECT * FROM counted_source)) d)
+SELECT orderNumber, orderDate, requiredDate, shippedDate,
+       nullif(replace(replace(status, chr(13), ' '), chr(10), ' '), '') AS status,
+       nullif(replace(replace(comments, chr(13), ' '), chr(10), ' '), '') AS comments, customerNumber
+FROM s WHERE EXISTS (SELECT 1 FROM m WHERE m.month IS NOT DISTINCT FROM date_trunc('month', s.orderDate))
+"""
+
+
 def extract_full(spark: SparkSession, folder: str) -> DataFrame:
     """Every products row and column as stored (a full load)."""
     return table(spark, folder, "products")
@@ -286,6 +303,14 @@ def extract_product_lines_to_landing(spark: SparkSession, folder: str) -> DataFr
     return read_landing(spark, ex.landing.path, text).withColumnRenamed("image", "image_hex")
 
 
+def extract_changed_months(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders of every month in which the source, here the raw orders with all staged changes,
+    differs from the raw table; landed as CSV and read back."""
+    wh = open_warehouse(spark, work_dir(spark, "extract-changed-months"), folder)
+    landed = land_changed_months(spark, wh, "order_headers", merge_upsert(spark, folder)).landing
+    return read_landing(spark, landed.path, ORDER_HEADERS.schema)
+
+
 def quarter_ends(first_year: int, last_year: int) -> list[dt.date]:
     """Last day of every calendar quarter from ``first_year`` Q1 to ``last_year`` Q4."""
     ends = []

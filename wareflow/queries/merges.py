@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wareflow.model import (
     CUSTOMERS,
     DIM_CUSTOMERS,
     DIM_PRODUCTS,
+    FACT_SALES,
     ORDER_HEADERS,
     PROCESSED_ZONE,
     RAW_ZONE,
@@ -21,6 +23,7 @@ from wareflow.plans.jobs import (
     land_staged_batches,
     load_landed_run,
     open_warehouse,
+    published_changes,
     purge_staging,
     update_processed_table,
 )
@@ -242,7 +245,7 @@ def load_raw_payments(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def load_raw_product_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Product lines extracted in full, landed exactly and merged back into themselves."""
+    """Product lines extracted in full, landed with their images as hex text, and merged back into themselves."""
     return _load(spark, folder, "product_lines", table(spark, folder, "product_lines"))
 
 
@@ -270,11 +273,9 @@ def merge_dim_products(spark: SparkSession, folder: str) -> DataFrame:
     return wh.read(PROCESSED_ZONE, "dim_products")
 
 
-def merge_fact_sales(spark: SparkSession, folder: str) -> DataFrame:
-    """The fact rebuilt after loading the staged order batches, upserted into the fact
-    built before the load; lines whose order arrived late get its attributes."""
-    wh = _warehouse(spark, folder, "merge-fact_sales")
-    update_processed_table(spark, wh, "fact_sales")  # the fact before the load
+def _load_into_fact(spark: SparkSession, folder: str, wh: Warehouse) -> DataFrame:
+    """The fact after the staged order batches, brought up to date from the fact before them."""
+    update_processed_table(spark, wh, "fact_sales")
     run_id = land_staged_batches(spark, wh, {
         "order_headers": table(spark, folder, "staged_orders"),
         "order_lines": table(spark, folder, "staged_order_lines"),
@@ -285,6 +286,39 @@ def merge_fact_sales(spark: SparkSession, folder: str) -> DataFrame:
     return update_processed_table(spark, wh, "fact_sales", changed_keys(spark, wh, [run_id]))
 
 
+def merge_fact_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """The fact rebuilt after loading the staged order batches, upserted into the fact
+    built before the load; lines whose order arrived late get its attributes."""
+    return _load_into_fact(spark, folder, _warehouse(spark, folder, "merge-fact_sales"))
+
+
+def _monthly_warehouse(spark: SparkSession, folder: str, label: str) -> Warehouse:
+    return open_warehouse(spark, work_dir(spark, label), folder, month_partitions=True)
+
+
+def publish_fact_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """The fact rows that loading the staged order batches added or changed, for systems that
+    keep a copy of the fact."""
+    wh = _monthly_warehouse(spark, folder, "publish-fact_sales")
+    _load_into_fact(spark, folder, wh)
+    return published_changes(spark, wh, "fact_sales").select(*FACT_SALES.columns, "change")
+
+
+def update_fact_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Bring the fact, stored by order month, up to date with the staged order batches, and
+    report each month's rows before and after, and whether its files were written again."""
+    wh = _monthly_warehouse(spark, folder, "months-fact_sales")
+    fact = _load_into_fact(spark, folder, wh)
+    changes = published_changes(spark, wh, "fact_sales")
+    month = lambda date: F.trunc(date, "month").alias("orderMonth")
+    # Rows before are rows after, less those that came, plus those that left.
+    moves = (fact.groupBy(month("orderDate")).agg(F.count("*").alias("after")).withColumns({"came": F.lit(0), "changed": F.lit(False)})
+             .union(changes.select(month("orderDate"), F.lit(0), F.lit(1), F.lit(True)))
+             .union(changes.where("change = 'changed'").select(month("previous_orderDate"), F.lit(0), F.lit(-1), F.lit(True))))
+    return moves.groupBy("orderMonth").agg((F.sum("after") - F.sum("came")).alias("rowsBefore"), F.sum("after").alias("rowsAfter"),
+                                           F.bool_or("changed").alias("rewritten"))
+
+
 # The customer dimension from raw customers, upserted with cleaned staged customers.
 DIM_CUSTOMERS_AFTER_MERGE_SQL = """
 WITH d AS (""" + CLEANED_STAGED_CUSTOMERS_SQL.replace("FROM staged_customers", "FROM customers") + """),
@@ -344,3 +378,27 @@ UNION ALL
 SELECT * FROM before b WHERE NOT EXISTS (
   SELECT 1 FROM after a WHERE a.orderNumber = b.orderNumber AND a.productCode = b.productCode)
 """
+
+_FACT_BEFORE_AND_AFTER = """
+WITH merged_orders AS (""" + RAW_ORDERS_AFTER_LOAD_SQL + """),
+merged_lines AS (""" + RAW_ORDER_LINES_AFTER_LOAD_SQL + """),
+before AS (""" + fact_sales_over("order_headers", "order_lines") + """),
+after AS (""" + fact_sales_over("merged_orders", "merged_lines") + """)"""
+
+# Fact rows that the staged order batches added or changed.
+FACT_CHANGES_SQL = _FACT_BEFORE_AND_AFTER + """
+SELECT a.*, CASE WHEN EXISTS (SELECT 1 FROM before b WHERE b.orderNumber = a.orderNumber AND b.productCode = a.productCode)
+                 THEN 'changed' ELSE 'added' END AS change
+FROM (SELECT * FROM after EXCEPT SELECT * FROM before) a
+"""
+
+# Rows of each order month in the fact before and after the staged batches, and whether they differ.
+FACT_MONTHS_UPDATED_SQL = _FACT_BEFORE_AND_AFTER + """,
+r AS (SELECT orderDate, 1 AS old, 0 AS new, false AS differs FROM before
+      UNION ALL SELECT orderDate, 0, 1, false FROM after
+      UNION ALL SELECT orderDate, 0, 0, true FROM (SELECT * FROM before EXCEPT SELECT * FROM after) x
+      UNION ALL SELECT orderDate, 0, 0, true FROM (SELECT * FROM after EXCEPT SELECT * FROM before) y)
+SELECT CAST(date_trunc('month', orderDate) AS DATE) AS orderMonth, CAST(sum(old) AS BIGINT) AS rowsBefore,
+       CAST(sum(new) AS BIGINT) AS rowsAfter, bool_or(differs) AS rewritten
+FROM r GROUP BY 1
+"""

@@ -57,6 +57,28 @@ UNION ALL SELECT fresh.*, DATE '2025-01-31', NULL, true FROM fresh
 """
 
 
+# Each order's paid and owed parts and the day it was paid in full, oldest orders first.
+SETTLED_ORDERS_SQL = f"""
+WITH o AS (SELECT orderNumber, customerNumber, orderDate, CAST(sum(totalPrices) AS DECIMAL(20,2)) AS total
+           FROM ({FACT_SALES_SQL}) f
+           WHERE customerNumber IS NOT NULL AND lower(trim(status)) IS DISTINCT FROM 'cancelled' GROUP BY 1, 2, 3
+           HAVING sum(totalPrices) > 0),
+d AS (SELECT *, sum(total) OVER (PARTITION BY customerNumber ORDER BY orderDate ASC NULLS LAST, orderNumber) AS due FROM o),
+p AS (SELECT customerNumber, paymentDate, coalesce(amount, 0) AS amount FROM (
+        SELECT *, row_number() OVER (PARTITION BY customerNumber, checkNumber ORDER BY paymentDate ASC NULLS LAST,
+          amount ASC NULLS LAST) AS rn FROM payments) t WHERE rn = 1),
+days AS (SELECT DISTINCT customerNumber, paymentDate,
+                sum(amount) OVER (PARTITION BY customerNumber ORDER BY paymentDate) AS reached
+         FROM p WHERE paymentDate IS NOT NULL),
+s AS (SELECT d.*, CAST(greatest(0, least(total, coalesce(a.n, 0) - (due - total))) AS DECIMAL(20,2)) AS paid
+      FROM d LEFT JOIN (SELECT customerNumber, sum(amount) AS n FROM p GROUP BY 1) a USING (customerNumber)),
+f AS (SELECT s.orderNumber, min(days.paymentDate) AS day
+      FROM s JOIN days ON days.customerNumber = s.customerNumber AND days.reached >= s.due GROUP BY 1)
+SELECT orderNumber, customerNumber, orderDate, total, paid, CAST(total - paid AS DECIMAL(20,2)) AS owed,
+       CASE WHEN total = paid THEN f.day END AS settledOn
+FROM s LEFT JOIN f USING (orderNumber)
+"""
+
 # Employees cleaned to one row per number.
 KEPT_EMPLOYEES_SQL = """
 SELECT employeeNumber, lastName, firstName, extension, email, officeCode, reportsTo, jobTitle
@@ -150,8 +172,7 @@ def sales_by_month(spark: SparkSession, folder: str) -> DataFrame:
 def customer_balances(spark: SparkSession, folder: str) -> DataFrame:
     """What each customer has ordered, paid and still owes, and whether that exceeds the
     credit limit.  Cancelled orders do not count."""
-    counted = ~F.coalesce(F.lower(F.trim("status")) == "cancelled", F.lit(False))
-    ordered = _fact(spark, folder).where(counted).groupBy("customerNumber").agg(F.sum("totalPrices").alias("ordered"))
+    ordered = _fact(spark, folder).where(star.not_cancelled()).groupBy("customerNumber").agg(F.sum("totalPrices").alias("ordered"))
     kept = dedup(table(spark, folder, "payments"), list(PAYMENTS.keys), PAYMENTS.merge_order)
     paid = kept.groupBy("customerNumber").agg(F.sum("amount").alias("paid"))
     customers = star.dim_customers(table(spark, folder, "customers")).select("customerNumber", "customerName", "creditLimit")
@@ -161,6 +182,12 @@ def customer_balances(spark: SparkSession, folder: str) -> DataFrame:
     return sums.withColumns({"balance": balance, "overLimit": balance > F.col("creditLimit")})
 
 
+def settle_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """What each order still owes and when it was paid in full, payments covering a customer's
+    oldest orders first."""
+    return star.settled_orders(_fact(spark, folder), dedup(table(spark, folder, "payments"), list(PAYMENTS.keys), PAYMENTS.merge_order))
+
+
 def build_customer_history(spark: SparkSession, folder: str) -> DataFrame:
     """The customer dimension of 2024-12-31 with the changes of the full extract of
     2025-01-31 as new versions."""

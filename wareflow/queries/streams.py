@@ -6,18 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wareflow.model import CONTROL_ZONE, ORDER_HEADERS, ORDER_LINES, RAW_ZONE, PROCESSED_ZONE
 from wareflow.plans.jobs import open_warehouse
+from wareflow.queries.extracts import ORDERS_LANDED_SQL
 from wareflow.queries.inputs import STAGED_SCHEMAS, table
 from wareflow.session import work_dir
 from wareflow.sources import fs
 from wareflow.sources.tables import table_path
 from wareflow.streaming import jobs
 
-# Orders past the mark as landed by the stream, with the final mark.
-ORDERS_STREAMED_PAST_MARK_SQL = """
-WITH r AS (SELECT * FROM order_headers
-  WHERE orderDate > (SELECT CAST(last_extracted_value AS DATE) FROM load_marks WHERE table_name = 'order_headers'))
-SELECT r.*, (SELECT strftime(max(orderDate), '%Y-%m-%d') FROM r) AS final_mark FROM r
-"""
+# Orders past the mark as read back from their landing, with the final mark.
+ORDERS_STREAMED_PAST_MARK_SQL = ORDERS_LANDED_SQL.replace("new_mark", "final_mark")
 
 # Running counts of order lines: rows, rows with a null key part, repeated keys.
 STREAMED_LINE_COUNTS_SQL = """

@@ -72,7 +72,8 @@ def write_landing(df: DataFrame, path: str, cursor: str | None = None) -> Landed
 
 
 def write_exact(df: DataFrame, path: str, cursor: str | None = None) -> LandedBatch:
-    """Land ``df`` losslessly as typed Parquet under the new folder ``path``.
+    """Land ``df`` losslessly as typed Parquet under the new folder ``path``, binary as
+    lowercase hex text; :func:`read_exact` restores it.
 
     Used for batches that are already typed (staging tables, backfill runs) where
     the CSV dialect's text rules would change values.  Count and greatest cursor
@@ -81,16 +82,28 @@ def write_exact(df: DataFrame, path: str, cursor: str | None = None) -> LandedBa
     metrics = [F.count(F.lit(1)).alias("rows")]
     if cursor is not None:
         metrics.append(F.max(F.col(cursor)).alias("max_cursor"))
-    df.observe(obs, *metrics).write.mode("errorifexists").parquet(path)
+    hexed = {f.name: F.lower(F.hex(f.name)) for f in binary_fields(df.schema)}
+    df.observe(obs, *metrics).withColumns(hexed).write.mode("errorifexists").parquet(path)
     got = obs.get
     return LandedBatch(path=path, rows=int(got.get("rows", 0) or 0), max_cursor=got.get("max_cursor"))
 
 
+def binary_fields(schema: T.StructType) -> list[T.StructField]:
+    return [f for f in schema.fields if isinstance(f.dataType, T.BinaryType)]
+
+
+def read_exact(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """The rows that :func:`write_exact` landed under ``path``."""
+    binary = binary_fields(schema)
+    landed = T.StructType([T.StructField(f.name, T.StringType()) if f in binary else f for f in schema.fields])
+    return spark.read.schema(landed).parquet(path).withColumns({f.name: F.unhex(f.name) for f in binary})
+
+
 # A null marker that landing text never holds, used when empty text must stay empty.
 NEVER_NULL = "\u0000"
 
 
-def read_landing(spark: SparkSession, path: str, schema: T.StructType, empty_text_as_null: bool = True) -> DataFrame:
+def read_landing(spark: SparkSession, path: str | list[str], schema: T.StructType, empty_text_as_null: bool = True) -> DataFrame:
     """Typed rows of the landing files under ``path``, matched to ``schema`` by column
     position (the header is skipped, never used to infer anything).  A record that
     does not fit the schema fails the read.

@@ -1,12 +1,12 @@
 """A warehouse of zones and tables stored as versioned Parquet folders.
 
-Layout: ``<root>/<zone>/<table>/v<time>[.full][_<tag>]/`` (month-partitioned tables
-hold ``<date>_month=YYYY-MM/`` folders inside a version).  A write goes to a new version folder
+Layout: ``<root>/<zone>/<table>/v<time>[_<tag>]/``.  A write goes to a new version folder
 and counts only once Spark's job commit has written ``_SUCCESS`` there; readers take
 the newest committed version.  So a write that fails halfway leaves the previous
 version current and no partial table is ever visible.  Older versions are kept
 (retention belongs to operations, not to a load).  A table may start from an
-existing dataset (its *origin*), read in place until the first write.
+existing dataset (its *origin*), read in place until the first write.  Large tables can
+be stored by month instead (:mod:`wareflow.sources.monthly`).
 
 When the zone exists as a database in Spark's catalog and the table is registered
 there, each commit also repoints the catalog table at the new version, so SQL users
@@ -20,29 +20,22 @@ import time
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from wareflow.sources import fs
+from wareflow.sources.monthly import MonthlyTable
 
 log = logging.getLogger(__name__)
 
 SUCCESS = "_SUCCESS"
 
 
-FULL = ".full"
-NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
-
-
 class Warehouse:
     """Versioned tables under ``root``; ``origins`` maps ``(zone, table)`` to a Parquet
     path that stands for the table until it is first written.
 
-    ``month_partitioned`` maps table names to a date column: such tables are stored by
-    month of that column, and a version may hold only some months.  A reader takes,
-    for every month, its newest committed copy, searching versions newest first and
-    stopping at the newest full version.  A write of only the months a change touched
-    then commits atomically (one ``_SUCCESS``) and leaves every other month in place."""
+    ``month_partitioned`` maps table names to a date column: once written, such tables are
+    stored by month of that column, and a write may replace only some months."""
 
     def __init__(self, spark: SparkSession, root: str,
                  origins: Mapping[tuple[str, str], str] | None = None,
@@ -53,50 +46,28 @@ class Warehouse:
         self.origins = dict(origins or {})
         self.schemas = dict(schemas or {})
         self.month_partitioned = dict(month_partitioned or {})
+        self._monthly: dict[tuple[str, str], MonthlyTable] = {}
 
-    def month_column(self, table: str) -> str:
-        return f"{self.month_partitioned[table]}_month"
-
-    def month_of(self, table: str):
-        """The month (``YYYY-MM``, null for a null date) a row of ``table`` is stored under."""
-        return F.date_format(F.col(self.month_partitioned[table]), "yyyy-MM")
+    def monthly(self, zone: str, table: str) -> MonthlyTable | None:
+        """The month storage of ``table``, if it has one."""
+        if table not in self.month_partitioned:
+            return None
+        stored = MonthlyTable(self.spark, self.table_dir(zone, table), self.schemas[table], self.month_partitioned[table])
+        return self._monthly.setdefault((zone, table), stored)
 
-    def _committed(self, zone: str, table: str) -> list[str]:
-        base = self.table_dir(zone, table)
-        return [f"{base}/{v}" for v in reversed(fs.list_names(self.spark, base))
-                if v.startswith("v") and fs.exists(self.spark, f"{base}/{v}/{SUCCESS}")]
-
-    def has_full_month_layout(self, zone: str, table: str) -> bool:
-        """True once a month-partitioned table has a full version (partial writes may follow)."""
-        return table in self.month_partitioned and any(
-            FULL in v.rsplit("/", 1)[-1] for v in self._committed(zone, table))
-
-    def month_paths(self, zone: str, table: str, months=None) -> list[str]:
-        """Newest committed copy of each month folder of a month-partitioned table,
-        restricted to ``months`` (``YYYY-MM`` strings, None for the null month) if given."""
-        prefix = f"{self.month_column(table)}="
-        wanted = None if months is None else {f"{prefix}{NULL_PARTITION if m is None else m}" for m in months}
-        found: dict[str, str] = {}
-        for version in self._committed(zone, table):
-            for name in fs.list_names(self.spark, version):
-                if name.startswith(prefix) and name not in found and (wanted is None or name in wanted):
-                    found[name] = f"{version}/{name}"
-            if FULL in version.rsplit("/", 1)[-1]:
-                break
-        return sorted(found.values())
+    def stored_by_month(self, zone: str, table: str) -> bool:
+        """Whether ``table`` has month storage and was written to it."""
+        monthly = self.monthly(zone, table)
+        return monthly is not None and bool(monthly.updates())
 
     def table_dir(self, zone: str, table: str) -> str:
         return f"{self.root}/{zone}/{table}"
 
-    def versions(self, zone: str, table: str) -> list[str]:
-        """Committed versions, oldest first."""
-        base = self.table_dir(zone, table)
-        return [v for v in fs.list_names(self.spark, base)
-                if v.startswith("v") and fs.exists(self.spark, f"{base}/{v}/{SUCCESS}")]
-
     def current_path(self, zone: str, table: str) -> str | None:
         """The newest committed version (newest first, stopping at the first commit
         found, so reads stay cheap however many versions are kept), else the origin."""
+        if self.stored_by_month(zone, table):
+            return self.monthly(zone, table).rows
         base = self.table_dir(zone, table)
         for v in reversed(fs.list_names(self.spark, base)):
             if v.startswith("v") and fs.exists(self.spark, f"{base}/{v}/{SUCCESS}"):
@@ -109,28 +80,19 @@ class Warehouse:
     def read(self, zone: str, table: str, months=None) -> DataFrame:
         """The table's current state; for a month-partitioned table, optionally only the
         given months."""
+        if self.stored_by_month(zone, table):
+            return self.monthly(zone, table).read(months)
         schema = self.schemas.get(table)
         reader = self.spark.read if schema is None else self.spark.read.schema(schema)
-        if self.has_full_month_layout(zone, table):
-            paths = self.month_paths(zone, table, months)
-            if not paths:
-                return self.spark.createDataFrame([], schema)
-            return reader.parquet(*paths)
         path = self.current_path(zone, table)
         if path is None:
             raise KeyError(f"{zone}.{table} has no committed version")
         return reader.parquet(path)
 
-    def current_tag(self, zone: str, table: str) -> str | None:
-        """The tag the current version was written with (see :meth:`write`)."""
-        path = self.current_path(zone, table)
-        if path is None or path == self.origins.get((zone, table)):
-            return None
-        name = path.rsplit("/", 1)[-1]
-        return name.split("_", 1)[1] if "_" in name else None
-
     def has_tag(self, zone: str, table: str, tag: str) -> bool:
-        """Whether a committed version was written with ``tag``, however many followed."""
+        """Whether a committed write carried ``tag``, however many followed."""
+        if self.stored_by_month(zone, table):
+            return any(u.endswith(f"_{tag}") for u in self.monthly(zone, table).updates())
         base = self.table_dir(zone, table)
         return any(v.endswith(f"_{tag}") and fs.exists(self.spark, f"{base}/{v}/{SUCCESS}")
                    for v in fs.list_names(self.spark, base))
@@ -141,26 +103,19 @@ class Warehouse:
         The new version is computed fully (it may read the current one) before it is
         committed, so a table can be rewritten from itself.  ``tag`` (for example the
         id of the run writing it) becomes part of the version's name, so the commit
-        itself records who wrote it.  For a month-partitioned table, ``months`` names
+        itself records who wrote it.  For a table stored by month, ``months`` names
         the months ``df`` replaces (``df`` must hold every row of them); without it the
-        version is a full one."""
-        partitioned = table in self.month_partitioned
-        if months is not None and not (partitioned and self.has_full_month_layout(zone, table)):
-            raise ValueError(f"{zone}.{table} has no full month layout to update in part")
-        version = f"v{time.time_ns():020d}" + (FULL if partitioned and months is None else "") \
-            + (f"_{tag}" if tag else "")
-        path = f"{self.table_dir(zone, table)}/{version}"
-        if partitioned:
-            # Grouping rows by month first keeps a version near one file per month; adaptive
-            # execution splits months that are too large for one task.
-            (df.withColumn(self.month_column(table), self.month_of(table)).hint("rebalance", self.month_column(table))
-             .write.mode("errorifexists").partitionBy(self.month_column(table)).parquet(path))
-        else:
-            df.write.mode("errorifexists").parquet(path)
+        whole table is replaced."""
+        if months is not None and not self.stored_by_month(zone, table):
+            raise ValueError(f"{zone}.{table} is not stored by month and cannot be updated in part")
+        if table in self.month_partitioned:
+            self.monthly(zone, table).replace(df, months, tag)
+            return self.monthly(zone, table).rows
+        path = f"{self.table_dir(zone, table)}/v{time.time_ns():020d}" + (f"_{tag}" if tag else "")
+        df.write.mode("errorifexists").parquet(path)
         if not fs.exists(self.spark, f"{path}/{SUCCESS}"):
             raise RuntimeError(f"write of {zone}.{table} did not commit")
-        if not partitioned:
-            self._repoint_catalog(zone, table, path)
+        self._repoint_catalog(zone, table, path)
         log.info("committed %s.%s at %s", zone, table, path)
         return path
 

@@ -38,7 +38,8 @@ from wareflow.operators.joins import lines_with_orders
 from wareflow.operators.merge import upsert
 from wareflow.functions.scalars import line_total
 from wareflow.sources import fs
-from wareflow.sources.landing import write_exact, write_landing
+from wareflow.sources.landing import read_landing, write_landing
+from wareflow.sources.monthly import month_of
 from wareflow.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -105,8 +106,8 @@ def stream_upsert(spark: SparkSession, stream: DataFrame, wh: Warehouse, zone: s
         paths = committed_paths(spark, f"{checkpoint}/inserted")
         own = spark.read.parquet(*paths) if paths else source.limit(0)
         months = None
-        if wh.has_full_month_layout(zone, spec.name):
-            month = wh.month_of(spec.name).alias("month")
+        if wh.stored_by_month(zone, spec.name):
+            month = month_of(wh.month_partitioned[spec.name]).alias("month")
             touched = target.join(source, keys, "left_semi").select(month).unionByName(rows.select(month))
             months = sorted({r["month"] for r in touched.distinct().collect()}, key=lambda m: (m is None, m or ""))
             target = wh.read(zone, spec.name, months=months)
@@ -128,30 +129,25 @@ def stream_upsert(spark: SparkSession, stream: DataFrame, wh: Warehouse, zone: s
 def stream_extract(spark: SparkSession, stream: DataFrame, wh: Warehouse, control_zone: str, table: str,
                    cursor: str, landing: str, checkpoint: str) -> DataFrame:
     """Land each micro-batch's rows past the stored mark as CSV (one folder per batch)
-    and advance the mark after each landing.  Returns every landed row, unchanged, with
-    ``final_mark``, the greatest landed cursor value."""
+    and advance the mark after each landing.  Returns every row as read back from its
+    landing, with ``final_mark``, the greatest landed cursor value."""
     _, stored = watermarks.lookup(wh.read(control_zone, "load_marks"), table, "incremental")
     start = parse_mark(_remember(spark, f"{checkpoint}/_start_mark", mark_text(stored) or ""))
 
     def land(batch: DataFrame, batch_id: int) -> None:
-        rows = past_mark(batch, cursor, start).persist()
-        try:
-            csv = commit_once(spark, f"{landing}/csv", batch_id, lambda p: write_landing(rows, p, cursor))
-            exact_path = commit_once(spark, f"{landing}/rows", batch_id, lambda p: write_exact(rows, p, cursor))
-            newest = spark.read.parquet(exact_path).agg(F.max(cursor)).collect()[0][0]
-        finally:
-            rows.unpersist()
+        csv = commit_once(spark, f"{landing}/csv", batch_id, lambda p: write_landing(past_mark(batch, cursor, start), p))
+        newest = read_landing(spark, csv, batch.schema).agg(F.max(cursor)).collect()[0][0]
         if newest is not None:
             control = wh.read(control_zone, "load_marks")
             wh.write(control_zone, "load_marks", watermarks.advance(control, {table: mark_text(newest)}))
         log.info("stream extract %s: batch %d landed at %s, newest %s", table, batch_id, csv, newest)
 
     _run(stream.writeStream.foreachBatch(land), f"{checkpoint}/stream")
-    paths = committed_paths(spark, f"{landing}/rows")
+    paths = committed_paths(spark, f"{landing}/csv")
     schema = stream.schema
     if not paths:
         return spark.createDataFrame([], schema).withColumn("final_mark", F.lit(None).cast("string"))
-    landed = spark.read.schema(schema).parquet(*paths)
+    landed = read_landing(spark, paths, schema)
     _, final = watermarks.lookup(wh.read(control_zone, "load_marks"), table, "incremental")
     return landed.withColumn("final_mark", F.lit(mark_text(final)).cast("string"))
 
