@@ -9,6 +9,7 @@ trust is blocked.  All steps are DataFrame operations.
 from __future__ import annotations
 
 import string
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -75,11 +76,12 @@ def host_edges(pages: DataFrame) -> DataFrame:
         F.sum("pages").alias("links"))
 
 
-def spread_trust(edges: DataFrame, seeds: DataFrame, damping: float = 0.85, rounds: int = 8) -> DataFrame:
+def spread_trust(edges: DataFrame, seeds: DataFrame, damping: float = 0.85, tolerance: float = 0.01) -> DataFrame:
     """``trust`` and ``distrust`` of every ``host`` that either reaches.
 
     ``seeds`` has ``host``, ``allowed`` and ``blocked`` (numbers of pages).  Each kind of
-    seed starts with a total of 1; both walks run in the same joins.
+    seed starts with a total of 1; both walks run in the same joins.  They go on until less
+    than ``tolerance`` of either total is left to pass on, however long the chains of links.
     """
     ways = edges.select(F.lit("allowed").alias("kind"), "source", "target", "links").union(
         edges.select(F.lit("blocked"), "target", "source", "links"))
@@ -90,12 +92,18 @@ def spread_trust(edges: DataFrame, seeds: DataFrame, damping: float = 0.85, roun
     totals = start.groupBy("kind").agg(F.sum("pages").alias("total"))
     start = stored(start.join(F.broadcast(totals), "kind").select("kind", "host", (F.col("pages") / F.col("total")).alias("score")),
                    "host-seeds")
-    scores = start
-    for _ in range(rounds):
-        moved = scores.join(ways, (scores["kind"] == ways["kind"]) & (scores["host"] == ways["source"])).select(
+    step = start.select("kind", "host", (F.col("score") * (1 - damping)).alias("score"))
+    steps, left = [step], 1.0
+    while left >= tolerance:
+        moved = step.join(ways, (step["kind"] == ways["kind"]) & (step["host"] == ways["source"])).select(
             ways["kind"], F.col("target").alias("host"), (F.col("score") * F.col("part") * damping).alias("score"))
-        back = start.select("kind", "host", (F.col("score") * (1 - damping)).alias("score"))
-        scores = stored(moved.union(back).groupBy("kind", "host").agg(F.sum("score").alias("score")), "host-trust")
+        step = stored(moved.groupBy("kind", "host").agg(F.sum("score").alias("score")), "host-trust")
+        steps.append(step)
+        # What the next steps will still bring, all of them together.
+        totals = step.groupBy("kind").agg(F.sum("score").alias("total")).agg(F.max("total"))
+        left = (totals.first()[0] or 0.0) * damping / (1 - damping)
+    scores = reduce(DataFrame.union, steps)
+
     def total(kind: str) -> Column:
         return F.sum(F.when(F.col("kind") == kind, F.col("score")).otherwise(0.0))
     return scores.groupBy("host").agg(total("allowed").alias("trust"), total("blocked").alias("distrust"))
@@ -107,7 +115,8 @@ def judge_pages(pages: DataFrame, rules: list[Rule], threshold: float = 0.5) ->
     Returns ``page_id``, ``host``, ``path``, ``rule`` (the longest rule that fits, or null),
     ``verdict`` (the rule's; else block if distrust makes up more than ``threshold`` of
     what reached the host, else allow), ``trust`` and ``distrust`` of the host.  A host
-    that neither reaches, and a page without a host, is allowed.
+    that neither reaches, and a page without a host, is allowed.  Repeated rows are judged
+    each, an empty table gives an empty result, and other columns are ignored.
     """
     placed = pages.select("page_id", host_of(F.col("url")).alias("host"), path_of(F.col("url")).alias("path"), "html")
     ruled = placed.withColumns({"rule": _longest(rules, "name"), "by_rule": _longest(rules, "verdict")})
