@@ -145,3 +145,14 @@ def test_payments_settle_the_oldest_orders_first(spark):
         "customerNumber long, paymentDate date, amount decimal(10,2)")
     got = {r["orderNumber"]: (int(r["paid"]), int(r["owed"]), r["settledOn"]) for r in star.settled_orders(sales, payments).collect()}
     assert got == {1: (100, 0, MAY), 2: (50, 0, JUNE), 3: (20, 10, None), 5: (0, 5, None)}
+
+
+def test_a_refund_never_unsettles_an_order(spark):
+    sales = spark.createDataFrame([(n, 1, day, "Shipped", Decimal(10)) for n, day in ((1, MAY), (2, JUNE), (3, JULY), (4, None))],
+                                  "orderNumber long, customerNumber long, orderDate date, status string, totalPrices decimal(10,2)")
+    paid = [(MAY, 12), (JUNE, -5), (JULY, 3), (dt.date(2024, 8, 1), 20), (None, 10)]
+    payments = spark.createDataFrame([(1, day, Decimal(n)) for day, n in paid], "customerNumber long, paymentDate date, amount decimal(10,2)")
+    settled = star.settled_orders(sales, payments)
+    assert {r["orderNumber"]: r["settledOn"] for r in settled.collect()} == {1: MAY, 2: dt.date(2024, 8, 1), 3: dt.date(2024, 8, 1), 4: None}
+    # No order carries the list of all days on which its customer paid.
+    assert "collect_list" not in settled._jdf.queryExecution().optimizedPlan().toString()
