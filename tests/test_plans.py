@@ -34,3 +34,11 @@ def test_small_batch_merge_does_not_shuffle_the_target(spark, small):
     assert "BroadcastHashJoin" in text and "LeftSemi" in text
     # The only shuffles are of the batch (its deduplication) and of matched batch keys.
     assert "SortMergeJoin" not in text
+
+
+def test_customers_join_monthly_sums_not_orders(spark, small):
+    from wareflow.queries import reports
+    text = reports.sales_by_month(spark, small)._jdf.queryExecution().optimizedPlan().toString()
+    below = text[text.index("Join LeftOuter, (customerNumber"):]
+    group = below[below.index("Aggregate ["):].split("]")[0]
+    assert "customerNumber" in group and "orderNumber" not in group

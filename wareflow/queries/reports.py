@@ -158,14 +158,16 @@ def sales_by_month(spark: SparkSession, folder: str) -> DataFrame:
     """Orders, lines, units and sales by order month, product line and country."""
     products = star.dim_products(table(spark, folder, "products"), table(spark, folder, "product_lines"))
     customers = star.dim_customers(table(spark, folder, "customers"))
-    sales = (_fact(spark, folder).join(products.select("productCode", "productLine"), "productCode", "left")
-             .join(customers.select("customerNumber", "country"), "customerNumber", "left"))
-    # Lines are summed per order first, so counting orders needs no second pass over them.
-    group = [F.trunc("orderDate", "month").alias("orderMonth"), "productLine", "country"]
-    orders = sales.groupBy(*group, "orderNumber").agg(
+    sales = _fact(spark, folder).join(products.select("productCode", "productLine"), "productCode", "left")
+    # Lines are summed per order first, so counting orders needs no second pass over them, then
+    # per customer: so the lines of one large customer never meet in one task.
+    group = [F.trunc("orderDate", "month").alias("orderMonth"), "productLine", "customerNumber"]
+    orders = sales.groupBy("orderNumber", *group).agg(
         F.count("*").alias("lines"), F.sum("quantityOrdered").alias("units"), F.sum("totalPrices").alias("sales"))
-    return orders.groupBy("orderMonth", "productLine", "country").agg(
-        F.count("*").alias("orders"), F.sum("lines").alias("lines"), F.coalesce(F.sum("units"), F.lit(0)).alias("units"),
+    buyers = orders.groupBy("orderMonth", "productLine", "customerNumber").agg(
+        F.count("*").alias("orders"), *(F.sum(c).alias(c) for c in ("lines", "units", "sales")))
+    return buyers.join(customers.select("customerNumber", "country"), "customerNumber", "left").groupBy("orderMonth", "productLine", "country").agg(
+        F.sum("orders").alias("orders"), F.sum("lines").alias("lines"), F.coalesce(F.sum("units"), F.lit(0)).alias("units"),
         F.coalesce(F.sum("sales"), F.lit(0)).cast(TOTAL).alias("sales"))
 
 
