@@ -80,6 +80,20 @@ def test_an_update_replaces_its_months_alone(spark, monthly):
     assert monthly.read().count() == 0
 
 
+def test_first_rows_are_written_once(spark, monthly):
+    assert not fs.exists(spark, f"{monthly.path}/staged") and len(monthly.updates()) == 1
+
+
+def test_a_failed_first_write_can_be_repeated(spark, scratch):
+    stored = MonthlyTable(spark, f"{scratch}/t", frame(spark, []).schema, "day")
+    good = frame(spark, [(1, MAY, "x", "y"), (2, JUNE, "x", "y")])
+    with pytest.raises(Exception, match="made-up failure"):
+        stored.replace(good.withColumn("a", F.when(F.col("id") == 2, F.raise_error(F.lit("made-up failure"))).otherwise(F.col("a"))))
+    assert not stored.updates()
+    stored.replace(good)
+    assert rows(stored.read()) == rows(good)
+
+
 def test_a_failed_write_keeps_the_table(spark, monthly):
     before = rows(monthly.read())
     bad = monthly.read().withColumn("a", F.when(F.col("id") == 2, F.raise_error(F.lit("made-up failure"))).otherwise(F.col("a")))

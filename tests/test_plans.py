@@ -36,6 +36,13 @@ def test_small_batch_merge_does_not_shuffle_the_target(spark, small):
     assert "SortMergeJoin" not in text
 
 
+def test_order_lines_move_once_for_the_fact(spark, small):
+    from wareflow.plans import star
+    from wareflow.queries.inputs import table
+    fact = star.fact_sales(table(spark, small, "order_lines").hint("merge"), table(spark, small, "order_headers"))
+    assert plan(fact).count("Exchange hashpartitioning") == 2  # lines and orders
+
+
 def test_customers_join_monthly_sums_not_orders(spark, small):
     from wareflow.queries import reports
     text = reports.sales_by_month(spark, small)._jdf.queryExecution().optimizedPlan().toString()
