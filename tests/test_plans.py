@@ -49,3 +49,13 @@ def test_customers_join_monthly_sums_not_orders(spark, small):
     below = text[text.index("Join LeftOuter, (customerNumber"):]
     group = below[below.index("Aggregate ["):].split("]")[0]
     assert "customerNumber" in group and "orderNumber" not in group
+
+
+def test_upsert_of_whole_rows_reads_a_unique_target_once(spark):
+    from wareflow.operators.merge import upsert
+    target = spark.range(5).selectExpr("id", "id AS v")
+    batch = spark.createDataFrame([(4, 40), (9, 90), (None, 1)], "id bigint, v bigint")
+    merged = upsert(target, batch, ["id"], unique_target=True)
+    assert {tuple(r) for r in merged.collect()} == {(0, 0), (1, 1), (2, 2), (3, 3), (4, 40), (9, 90), (None, 1)}
+    optimized = merged._jdf.queryExecution().optimizedPlan().toString()
+    assert "FullOuter" not in optimized and optimized.count("Range (0, 5") == 1
