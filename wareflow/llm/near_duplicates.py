@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from wareflow.llm.components import connected
 from wareflow.llm.shared import WORD_HASHES, list_array, mix, slices, stored, word_grams
+from wareflow.operators.joins import split_by_keys
 
 COMPONENTS = 128
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
@@ -111,6 +112,12 @@ def _multisets(words: int):
     return multisets
 
 
+def _bags(texts: DataFrame, wanted: DataFrame, words: int) -> DataFrame:
+    """The multisets of the ``wanted`` documents; the texts of others are not shuffled."""
+    found = split_by_keys(texts, wanted, ["doc_id"])[0].join(wanted, "doc_id", "left_semi")
+    return stored(found.mapInArrow(_multisets(words), "doc_id long, bag binary"), "near-duplicates")
+
+
 def _overlap(least: float):
     def overlap(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -170,8 +177,7 @@ def _remaining_links(texts: DataFrame, banded: DataFrame, groups: DataFrame, wor
         F.min("band").alias("band"), F.any_value("all_runs").alias("all_runs"))
     blocks = F.ceil(F.greatest(F.col("all_runs") / BLOCK_RUNS, F.col("members") / BLOCK_DOCUMENTS))
     members = stored(grouped.join(mixed.select("band", blocks.alias("blocks")), "band"), "near-duplicates")
-    bags = stored(texts.join(members.select("doc_id").distinct(), "doc_id", "left_semi").mapInArrow(
-        _multisets(words), "doc_id long, bag binary"), "near-duplicates")
+    bags = _bags(texts, members.select("doc_id").distinct(), words)
     block = F.pmod(F.xxhash64("doc_id"), "blocks")
     paired = members.withColumn("block", block).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     paired = paired.select("band", F.least("block", "other").alias("first"), F.greatest("block", "other").alias("second"),
@@ -215,9 +221,7 @@ def near_duplicate_classes(docs: DataFrame, words: int = 5, similarity: float =
     pairs = stored(pairs.where(near & (F.col("doc_id") != F.col("end.doc_id"))).select(
         F.least("doc_id", "end.doc_id").alias("a"), F.greatest("doc_id", "end.doc_id").alias("b")).distinct(), "near-duplicates")
 
-    compared = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    bags = stored(texts.join(compared, "doc_id", "left_semi").mapInArrow(_multisets(words), "doc_id long, bag binary"),
-                  "near-duplicates")
+    bags = _bags(texts, pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), words)
     links = (pairs.join(bags.toDF("a", "bag_a"), "a").join(bags.toDF("b", "bag_b"), "b")
              .select("a", "b", "bag_a", "bag_b").mapInArrow(_overlap(similarity), "a long, b long"))
     groups = connected(links).toDF("doc_id", "class_id")
@@ -234,4 +238,5 @@ def without_near_duplicates(docs: DataFrame, **options) -> DataFrame:
     """``docs`` with only the document of least ``doc_id`` of each class."""
     classes = near_duplicate_classes(docs, **options)
     extra = stored(classes.where("doc_id != class_id").select("doc_id"), "near-duplicates")
-    return docs.join(extra, "doc_id", "left_anti").select(docs.columns)
+    some, others = split_by_keys(docs, extra, ["doc_id"])
+    return some.join(extra, "doc_id", "left_anti").select(docs.columns).unionByName(others)

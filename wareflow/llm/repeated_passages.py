@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from wareflow.llm.shared import list_array, mix, slices, stored
 from wareflow.llm.word_windows import least_of, split_texts, widen, word_hashes
+from wareflow.operators.joins import split_by_keys
 
 
 def _windows(texts: pa.Array, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -127,11 +128,13 @@ def without_repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
     reported = F.coalesce("reported", F.array().cast("array<long>"))
     open_ = stored(halves.join(alone, "doc_id", "left").where(F.size("halves") > F.size(reported)).select("doc_id", reported.alias("reported")),
                    "repeated-passages")
-    # The ids alone are small enough for Spark to send them to the texts, of which most go no further.
-    candidates = texts.join(open_.select("doc_id"), "doc_id", "left_semi").join(open_, "doc_id")
+    # Most texts go no further, and are not shuffled.
+    candidates = split_by_keys(texts, open_, ["doc_id"])[0].join(open_, "doc_id")
     shared = stored(candidates.mapInArrow(_shared_windows(window), "doc_id long, starts array<int>, windows array<long>"), "repeated-passages")
     first = _reports(shared.select("doc_id", F.explode("windows").alias("value")), lambda first, last: F.lit(True))
     later = shared.join(first, "doc_id", "left").mapInArrow(_later_windows(window), "doc_id long, cuts array<int>").where(F.size("cuts") > 0)
     copies = keyed.join(originals, "doc_id", "left_anti").select("doc_id", F.array(F.lit(0), F.col("n_words").cast("int")).alias("cuts"))
     cuts = stored(later.union(copies), "repeated-passages")
-    return texts.join(cuts, "doc_id", "left").mapInArrow(_cut, "doc_id long, n_words long, n_removed long, kept string")
+    some, whole = split_by_keys(texts, cuts, ["doc_id"])
+    known = some.join(cuts, "doc_id", "left").unionByName(whole.withColumn("cuts", F.lit(None).cast("array<int>")))
+    return known.mapInArrow(_cut, "doc_id long, n_words long, n_removed long, kept string")
