@@ -50,3 +50,13 @@ def test_rows_that_stay_in_their_months_are_not_shuffled(spark, scratch, monkeyp
     monkeypatch.setattr(monthly, "UPDATES_PER_MERGE", 1)
     stored.replace(new(4), ["2024-05"], staying=stored.read())
     assert rows(stored.read().select("id")) == [(1,), (2,), (3,), (4,)] and len(files()) == 1
+
+
+def test_only_the_first_rows_of_a_table_are_not_grouped_by_month(spark, scratch):
+    many = spark.range(60).select("id", F.lit("2024-05-03").cast("date").alias("day")).repartition(3)
+    stored = MonthlyTable(spark, f"{scratch}/first", many.schema, "day")
+    files = lambda: [f for f in fs.list_names(spark, f"{stored.rows}/day_month=2024-05") if f.startswith("part-")]
+    stored.replace(many)
+    assert len(files()) == 3 and stored.read().count() == 60
+    stored.replace(many, ["2024-05"])
+    assert len(files()) == 1 and stored.read().count() == 60
