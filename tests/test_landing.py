@@ -8,7 +8,7 @@ from pyspark.sql import types as T
 
 from helpers import rows
 from wareflow.model import ORDER_HEADERS
-from wareflow.sources import fs
+from wareflow.sources import fs, landing
 from wareflow.sources.landing import preview, read_landing, read_landing_quarantine, write_landing
 
 SCHEMA = "id bigint, s string, m decimal(10,2), d date, b binary"
@@ -39,6 +39,16 @@ def test_round_trip_keeps_text_except_line_breaks_and_empty(spark, scratch):
     assert rows(back) == rows(expected)
 
 
+def test_a_compressed_landing_reads_as_a_plain_one(spark, scratch, monkeypatch):
+    monkeypatch.setattr(landing, "COMPRESSED_RECORDS", 3)  # such files cannot be split, so none may be large
+    df = spark.createDataFrame(TRICKY, SCHEMA).coalesce(1)
+    write_landing(df, f"{scratch}/plain")
+    assert write_landing(df, f"{scratch}/gz", cursor="d", compressed=True).rows == 7
+    assert len([f for f in fs.list_names(spark, f"{scratch}/gz") if f.endswith(".csv.gz")]) == 3
+    assert rows(read_landing(spark, f"{scratch}/gz", df.schema)) == rows(read_landing(spark, f"{scratch}/plain", df.schema))
+    assert preview(spark, f"{scratch}/gz", 4).collect() == preview(spark, f"{scratch}/plain", 4).collect()
+
+
 def test_lines_are_fully_quoted_with_header(spark, scratch):
     df = spark.createDataFrame([(1, 'a"b', Decimal("2.50"), dt.date(2024, 5, 6), None)], SCHEMA)
     write_landing(df, f"{scratch}/q")

@@ -54,8 +54,13 @@ def landing_frame(df: DataFrame) -> DataFrame:
     return df.select(*[landing_text(f) for f in df.schema.fields])
 
 
-def write_landing(df: DataFrame, path: str, cursor: str | None = None) -> LandedBatch:
-    """Land ``df`` as CSV under the new folder ``path`` (which must not exist).
+# Compressed files cannot be split, so they hold at most this many records.
+COMPRESSED_RECORDS = 1_000_000
+
+
+def write_landing(df: DataFrame, path: str, cursor: str | None = None, compressed: bool = False) -> LandedBatch:
+    """Land ``df`` as CSV under the new folder ``path`` (which must not exist), with
+    ``compressed`` as gzip files, which all readers here take as they are.
 
     The row count and the greatest ``cursor`` value are observed during the write
     itself, so the batch is scanned once.  An empty batch still leaves a folder."""
@@ -64,8 +69,9 @@ def write_landing(df: DataFrame, path: str, cursor: str | None = None) -> Landed
     if cursor is not None:
         metrics.append(F.max(F.col(cursor)).alias("max_cursor"))
     observed = df.observe(obs, *metrics)
+    files = {"compression": "gzip", "maxRecordsPerFile": COMPRESSED_RECORDS} if compressed else {}
     (landing_frame(observed).write.mode("errorifexists")
-     .options(quoteAll="true", **CSV_OPTIONS).csv(path))
+     .options(quoteAll="true", **CSV_OPTIONS, **files).csv(path))
     fs.mkdirs(df.sparkSession, path)
     got = obs.get
     return LandedBatch(path=path, rows=int(got.get("rows", 0) or 0), max_cursor=got.get("max_cursor"))
