@@ -2,6 +2,7 @@
 
 import datetime as dt
 from decimal import Decimal
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -94,6 +95,16 @@ def test_a_failed_first_write_can_be_repeated(spark, scratch):
     assert rows(stored.read()) == rows(good)
 
 
+def test_stored_tables_are_smaller_than_files_written_for_speed(spark, scratch):
+    many = spark.range(50_000).selectExpr("id * 7919 % 50000 AS id", "date'2024-05-03' AS day", "concat('S', id * 31 % 9973) AS code").coalesce(1)
+    many.write.parquet(f"{scratch}/fast", compression="snappy")
+    stored = MonthlyTable(spark, f"{scratch}/small", many.schema, "day")
+    stored.replace(many)
+    size = lambda folder: sum(f.stat().st_size for f in Path(folder.removeprefix("file:")).rglob("*.parquet"))
+    assert 0 < size(stored.rows) < 0.9 * size(f"{scratch}/fast")
+    assert stored.read().exceptAll(many).isEmpty() and stored.read().count() == 50_000
+
+
 def test_a_failed_write_keeps_the_table(spark, monthly):
     before = rows(monthly.read())
     bad = monthly.read().withColumn("a", F.when(F.col("id") == 2, F.raise_error(F.lit("made-up failure"))).otherwise(F.col("a")))
